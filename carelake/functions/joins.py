@@ -1,0 +1,23 @@
+"""Join helpers that broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are shipped to every task instead of
+# shuffling the fact side. Providers, the only dimension, has a few hundred.
+DIMENSION_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops reading as soon
+    as the bound is exceeded, so it stays cheap on a large input. Beyond the
+    bound the plain DataFrame is returned and the join shuffles both sides
+    (adaptive execution may still pick a broadcast from runtime sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
