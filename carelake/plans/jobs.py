@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import reports
+from . import integrity, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports,)
+_MODULES = (reports, integrity)
 
 
 def _collect() -> dict[str, Job]:
