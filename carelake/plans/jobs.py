@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import integrity, reports
+from . import analytics, integrity, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, integrity)
+_MODULES = (reports, integrity, analytics)
 
 
 def _collect() -> dict[str, Job]:
