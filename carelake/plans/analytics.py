@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as A
 from ..operators import care as C
+from ..operators import identity, risk, sketches
 from ..sources.tables import scan_table
 from .common import reporting_moment
 
@@ -25,6 +26,11 @@ __all__ = [
     "completed_future_appointments",
     "patient_visit_sequence",
     "patient_diagnosis_history",
+    "approx_distinct_records_per_user",
+    "approx_provider_panel_size",
+    "approx_patient_age_quantiles",
+    "patient_identity_clusters",
+    "no_show_risk_scores",
 ]
 
 
@@ -93,3 +99,25 @@ def patient_visit_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_diagnosis_history(spark: SparkSession, root: str) -> DataFrame:
     return C.patient_diagnosis_history(scan_table(spark, root, "medical_records"))
+
+
+def approx_distinct_records_per_user(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_records_per_user(scan_table(spark, root, "audit_logs"))
+
+
+def approx_provider_panel_size(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_provider_panel_size(scan_table(spark, root, "providers"),
+                                               scan_table(spark, root, "appointments"))
+
+
+def approx_patient_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_patient_age_quantiles(scan_table(spark, root, "patients"), reporting_moment(spark))
+
+
+def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return identity.patient_identity_clusters(scan_table(spark, root, "patients"))
+
+
+def no_show_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    return risk.no_show_risk_scores(scan_table(spark, root, "appointments"), scan_table(spark, root, "patients"),
+                                    reporting_moment(spark))
