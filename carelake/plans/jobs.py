@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import analytics, integrity, reports
+from . import analytics, integrity, reports, storage
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, integrity, analytics)
+_MODULES = (reports, integrity, analytics, storage)
 
 
 def _collect() -> dict[str, Job]:
