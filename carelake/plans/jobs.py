@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import analytics, integrity, reports, storage
+from . import analytics, integrity, reports, storage, synthetic
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, integrity, analytics, storage)
+_MODULES = (reports, integrity, analytics, storage, synthetic)
 
 
 def _collect() -> dict[str, Job]:
