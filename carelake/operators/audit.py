@@ -79,7 +79,14 @@ def audit_access_bursts(audit_logs: DataFrame, min_accesses: int = 50) -> DataFr
 
 def access_targets(patients: DataFrame, appointments: DataFrame, medical_records: DataFrame,
                    prescriptions: DataFrame) -> DataFrame:
-    """(table_name, key, patient_id) for every row an audit entry can point at."""
+    """(table_name, record_id, patients) for every row an audit entry can point at.
+
+    Grouping on the join key collapses re-delivered copies map-side and
+    leaves this side partitioned for the join, so copies of one row cannot
+    multiply the join output and no separate deduplication pass is needed.
+    ``patients`` is the set of patient ids on rows with that key (one id
+    unless keys are reused).
+    """
     def part(df: DataFrame, table: str, key: str) -> DataFrame:
         return df.where(F.col(key).isNotNull() & F.col("patient_id").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col(key).alias("record_id"), "patient_id"
@@ -90,7 +97,8 @@ def access_targets(patients: DataFrame, appointments: DataFrame, medical_records
         .unionByName(part(appointments, "appointments", "appointment_id"))
         .unionByName(part(medical_records, "medical_records", "record_id"))
         .unionByName(part(prescriptions, "prescriptions", "prescription_id"))
-        .distinct()
+        .groupBy("table_name", "record_id")
+        .agg(F.collect_set("patient_id").alias("patients"))
     )
 
 
@@ -98,17 +106,17 @@ def patient_access_trail(audit_logs: DataFrame, patients: DataFrame, appointment
                          medical_records: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Resolve each audit entry to the patient whose row it touched.
 
-    One equi-join on (table_name, record_id) against the union of the four
-    targetable tables; adaptive execution splits a hot record's partition.
+    Audit rows are first reduced to one per log_id (copies arrive again), then
+    joined on (table_name, record_id) to the grouped targets; adaptive
+    execution splits the partition of a record that is read very often.
     """
     targets = access_targets(patients, appointments, medical_records, prescriptions)
-    entries = audit_logs.where(
-        F.col("log_id").isNotNull()
-        & F.col("record_id").isNotNull()
-        & F.col("table_name").isin("patients", "appointments", "medical_records", "prescriptions")
-    ).select("log_id", "user_id", "action", "table_name", "record_id", "accessed_at")
-    return (
-        entries.join(targets, ["table_name", "record_id"])
-        .select("patient_id", "log_id", "user_id", "action", "table_name", "accessed_at")
-        .dropDuplicates(["log_id", "patient_id"])
+    entries = distinct_log_rows(
+        audit_logs.where(
+            F.col("record_id").isNotNull()
+            & F.col("table_name").isin("patients", "appointments", "medical_records", "prescriptions")
+        )
+    )
+    return entries.join(targets, ["table_name", "record_id"]).select(
+        F.explode("patients").alias("patient_id"), "log_id", "user_id", "action", "table_name", "accessed_at"
     )

@@ -196,15 +196,19 @@ def quarantine_index(collapsed: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def split_quarantine(collapsed: Mapping[str, DataFrame], index: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """For each table: (clean rows, quarantined rows with a ``rules`` column)."""
+def label_rows(collapsed: Mapping[str, DataFrame], index: DataFrame) -> dict[str, DataFrame]:
+    """Each collapsed table with ``rules`` (NULL when clean) and ``row_status``
+    ('clean' or 'quarantined'), in one join per table, so clean and quarantined
+    rows are produced by a single pass over the table."""
     out = {}
     for name, df in collapsed.items():
         key = S.PRIMARY_KEYS[name]
         flagged = index.where(F.col("table_name") == name).select(F.col("row_key").alias(key), "rules")
-        clean = df.join(flagged.select(key), key, "left_anti")
-        held = df.join(flagged, key)
-        out[name] = (clean, held)
+        out[name] = df.join(flagged, key, "left").select(
+            *df.columns,
+            "rules",
+            F.when(F.col("rules").isNull(), "clean").otherwise("quarantined").alias("row_status"),
+        )
     return out
 
 

@@ -55,24 +55,33 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Collapse copies, then write each table's clean rows to ``<out>/clean`` and its
-    rule-breaking rows, with their rules, to ``<out>/quarantine``.
-
-    The quarantine index is written first and read back, so the split and the
-    returned rows come from one materialised result. Returns the index: one
-    row per quarantined (table_name, row_key) with its sorted rules.
+    """Collapse copies, then split each table into clean and quarantined rows.
+
+    Each table is written once to ``<out>/<table>.parquet`` partitioned by
+    ``row_status``: the ``row_status=clean`` folder holds the clean rows
+    unchanged, ``row_status=quarantined`` the rule-breaking rows with their
+    ``rules``. The quarantine index is written first and read back, so the
+    split and the returned rows come from one materialised result. Returns
+    the index: one row per quarantined (table_name, row_key) with its sorted
+    rules.
     """
     out = out_root or output_root(spark, "quarantine")
     collapsed = I.collapse_copies(load_tables(spark, root))
-    index_path = f"{out}/quarantine_index.parquet"
+    index_path = f"{out}/_quarantine_index.parquet"
     I.quarantine_index(collapsed).write.mode("overwrite").parquet(index_path)
     index = spark.read.parquet(index_path)
-    for name, (clean, held) in I.split_quarantine(collapsed, index).items():
-        clean.write.mode("overwrite").parquet(table_path(f"{out}/clean", name))
-        held.write.mode("overwrite").parquet(table_path(f"{out}/quarantine", name))
+    for name, labelled in I.label_rows(collapsed, index).items():
+        labelled.write.mode("overwrite").partitionBy("row_status").parquet(table_path(out, name))
     return index
 
 
+def read_split(spark: SparkSession, out_root: str, name: str, status: str = "clean") -> DataFrame:
+    """Read the clean (declared columns) or quarantined (plus ``rules``) rows of a split table."""
+    df = spark.read.parquet(f"{table_path(out_root, name)}/row_status={status}")
+    cols = [f.name for f in S.schema_of(name).fields]
+    return df.select(*cols) if status == "clean" else df.select(*cols, "rules")
+
+
 def delete_patients(spark: SparkSession, root: str, patient_ids: DataFrame, out_root: str | None = None) -> DataFrame:
     """Delete the listed patients with their charts and orders into a new location.
 

@@ -130,3 +130,22 @@ def test_cascade_removes_charts_and_orders(spark):
     assert [r.patient_id for r in survivors["patients"].collect()] == [1]
     assert [r.record_id for r in survivors["medical_records"].collect()] == [100]
     assert [r.prescription_id for r in survivors["prescriptions"].collect()] == [1000]
+
+
+def test_quarantine_splits_collapsed_rows(spark, scratch):
+    from carelake.plans.integrity import quarantine_bad_rows, read_split
+    from carelake.sources.tables import overwrite_tables
+
+    rows = _base()
+    rows["patients"] = rows["patients"] + [rows["patients"][0], _patient(3, email="a@x.org")]
+    rows["appointments"] = rows["appointments"] + [_booking(11, 99, 1), _booking(11, 99, 1)]
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    overwrite_tables(_tables(spark, **rows), src)
+    index = {(r.table_name, r.row_key): r.rules for r in quarantine_bad_rows(spark, src, out).collect()}
+    assert index == {("patients", 1): ["repeated_value"], ("patients", 3): ["repeated_value"],
+                     ("appointments", 11): ["orphan"]}
+    assert sorted(r.patient_id for r in read_split(spark, out, "patients", "clean").collect()) == [2]
+    held = read_split(spark, out, "patients", "quarantined").collect()
+    assert sorted((r.patient_id, tuple(r.rules)) for r in held) == [(1, ("repeated_value",)), (3, ("repeated_value",))]
+    assert [r.appointment_id for r in read_split(spark, out, "appointments", "clean").collect()] == [10]
+    assert read_split(spark, out, "appointments", "quarantined").count() == 1
