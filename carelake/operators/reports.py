@@ -60,11 +60,12 @@ def weekend_audit(audit_logs: DataFrame, action: str = "UPDATE", user_id: str =
     Action and account are matched exactly; re-delivered copies stay copies.
     The two equalities reach the Parquet scan as pushed filters.
     """
-    return audit_logs.where(
-        (F.col("action") == action)
-        & (F.col("user_id") == user_id)
-        & iso_weekday("accessed_at").isin(*iso_days)
-    ).select(*AUDIT_COLUMNS)
+    cond = (F.col("action") == action) & (F.col("user_id") == user_id) & iso_weekday("accessed_at").isin(*iso_days)
+    if "access_date" in audit_logs.columns:
+        # Audit rows stored in one folder per access date: the same weekday
+        # test on the folder column skips every other day's folder.
+        cond = cond & iso_weekday("access_date").isin(*iso_days)
+    return audit_logs.where(cond).select(*AUDIT_COLUMNS)
 
 
 def weekend_audit_both_days(audit_logs: DataFrame, action: str = "UPDATE",

@@ -92,3 +92,15 @@ def test_ingest_collapses_copies_and_counts_violations(spark, data_dir, scratch)
         assert rows[name].rows_read == src.count()
         assert rows[name].rows_written == src.distinct().count()
     assert sum(r.violations for r in rows.values()) > 0
+
+
+def test_weekend_audit_prunes_date_folders(spark, data_dir, scratch):
+    from carelake.operators.reports import weekend_audit
+
+    root = f"{data_dir}/odd"
+    layouts.write_clustered(scan_table(spark, root, "audit_logs"), scratch, "audit_logs")
+    laid = spark.read.parquet(f"{scratch}/audit_logs.parquet")
+    q = weekend_audit(laid, iso_days=(6, 7))
+    assert "PartitionFilters: [(weekday(access_date" in _plan(q)
+    flat = weekend_audit(scan_table(spark, root, "audit_logs"), iso_days=(6, 7))
+    assert sorted(tuple(r) for r in q.collect()) == sorted(tuple(r) for r in flat.collect())
