@@ -8,10 +8,12 @@ earlier, possibly partial, output and never touches other batches.
 
 ``KeyedStore`` keeps one row per key across the whole stream, however late a
 copy arrives: a batch's rows are compared only with rows stored by earlier
-batches, and only within the batch's key range, which Parquet statistics turn
-into reading a few row groups when keys grow with arrival (log ids, booking
-ids). No streaming state or watermark is needed, so no row is ever dropped
-for lateness.
+batches, and only within the batch's key range. Keys are assigned on arrival
+(log ids, booking ids), so that range spans new keys plus the keys of
+re-delivered copies, i.e. the re-delivery delay, however old the event times
+are. Each batch is written sorted by key, so Parquet min/max statistics skip
+the row groups of older batches. No streaming state or watermark is needed,
+so no row is ever dropped for lateness.
 
 ``DeltaStore`` keeps per-batch partial aggregates; the live totals are their
 sum, a small aggregate over small inputs.
@@ -68,7 +70,8 @@ class KeyedStore:
                 .where((F.col(BATCH) < batch_id) & F.col(self.key).between(bounds["lo"], bounds["hi"]))
                 .select(self.key)
             )
-            rows.join(earlier, self.key, "left_anti").write.mode("overwrite").parquet(target)
+            rows.join(earlier, self.key, "left_anti").sortWithinPartitions(self.key).write.mode(
+                "overwrite").parquet(target)
         return spark.read.schema(self.schema).parquet(target)
 
     def read(self, spark: SparkSession) -> DataFrame:
