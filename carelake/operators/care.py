@@ -289,3 +289,55 @@ def patient_diagnosis_history(medical_records: DataFrame) -> DataFrame:
             F.max("visit_date").alias("last_visit"),
         )
     )
+
+
+def slot_leakage(appointments: DataFrame) -> DataFrame:
+    """Bookings and lost share per booking slot: ISO weekday and clock hour of the slot.
+
+    Shows which slots leak capacity to cancellations and no-shows, for
+    rescheduling and reminder timing. One grouped pass, combined map-side.
+    """
+    return (
+        appointments.where(F.col("appointment_date").isNotNull())
+        .groupBy(
+            (F.weekday("appointment_date") + 1).alias("iso_weekday"),
+            F.hour("appointment_date").alias("slot_hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("total_visit"),
+            F.count_if(F.col("status") == S.COMPLETED).alias("completed_visit"),
+            F.count_if(_lost()).alias("lost_visit"),
+        )
+        .withColumn("leakage_rate", exact_percent("lost_visit", "total_visit", 2))
+    )
+
+
+def provider_leakage_trend(providers: DataFrame, appointments: DataFrame, trailing_months: int = 3) -> DataFrame:
+    """Each clinician's monthly lost share next to the mean of their previous
+    ``trailing_months`` monthly shares, to spot schedules that are getting worse.
+
+    Bookings are first reduced to one row per (provider, month); the window
+    then runs per provider over at most a few dozen monthly rows, so no
+    clinician's raw bookings pass through one task.
+    """
+    monthly = (
+        appointments.where(F.col("provider_id").isNotNull() & F.col("appointment_date").isNotNull())
+        .groupBy("provider_id", month_start("appointment_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("total_visit"),
+            F.count_if(_lost()).alias("lost_visit"),
+        )
+        .withColumn("leakage_rate", exact_percent("lost_visit", "total_visit", 2))
+    )
+    staff = bounded_broadcast(
+        providers.where(F.col("provider_id").isNotNull()).select("provider_id", "specialty")
+    )
+    trailing = Window.partitionBy("provider_id").orderBy("month").rowsBetween(-trailing_months, -1)
+    return (
+        monthly.join(staff, "provider_id")
+        .select(
+            "provider_id", "specialty", "month", "total_visit", "lost_visit", "leakage_rate",
+            F.round(F.avg("leakage_rate").over(trailing), 2).alias("trailing_rate"),
+        )
+        .withColumn("change", F.round(F.col("leakage_rate") - F.col("trailing_rate"), 2))
+    )

@@ -31,6 +31,8 @@ __all__ = [
     "approx_patient_age_quantiles",
     "patient_identity_clusters",
     "no_show_risk_scores",
+    "slot_leakage",
+    "provider_leakage_trend",
 ]
 
 
@@ -121,3 +123,13 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def no_show_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return risk.no_show_risk_scores(scan_table(spark, root, "appointments"), scan_table(spark, root, "patients"),
                                     reporting_moment(spark))
+
+
+def slot_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings and lost share per ISO weekday and clock hour of the slot."""
+    return C.slot_leakage(scan_table(spark, root, "appointments"))
+
+
+def provider_leakage_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each clinician's monthly lost share against their trailing three-month mean."""
+    return C.provider_leakage_trend(scan_table(spark, root, "providers"), scan_table(spark, root, "appointments"))
