@@ -16,7 +16,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("root", help="folder holding <table>.parquet")
     run.add_argument("--show", type=int, default=0, help="print the first N result rows")
-    run.add_argument("--out", help="write the result as Parquet to this path")
+    run.add_argument("--out", help="write the result as Parquet to this new path")
     run.add_argument("--master", help="Spark master, e.g. local[*]")
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"carelake-{args.job}", master=args.master)
     result = JOBS[args.job](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import integrity as I
+from ..sources.stored import read_snapshot, snapshot_folder, write_snapshot
 from ..sources.tables import load_tables, scan_table, table_path
 from .common import output_root
 
@@ -57,27 +58,27 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Collapse copies, then split each table into clean and quarantined rows.
 
-    Each table is written once to ``<out>/<table>.parquet`` partitioned by
-    ``row_status``: the ``row_status=clean`` folder holds the clean rows
-    unchanged, ``row_status=quarantined`` the rule-breaking rows with their
-    ``rules``. The quarantine index is written first and read back, so the
+    Each table is written once, as a snapshot of ``<out>/<table>.parquet``
+    partitioned by ``row_status``: the ``row_status=clean`` folder holds the
+    clean rows unchanged, ``row_status=quarantined`` the rule-breaking rows
+    with their ``rules``. The quarantine index is written first and read back, so the
     split and the returned rows come from one materialised result. Returns
     the index: one row per quarantined (table_name, row_key) with its sorted
     rules.
     """
     out = out_root or output_root(spark, "quarantine")
     collapsed = I.collapse_copies(load_tables(spark, root))
-    index_path = f"{out}/_quarantine_index.parquet"
-    I.quarantine_index(collapsed).write.mode("overwrite").parquet(index_path)
-    index = spark.read.parquet(index_path)
+    index_path = f"{out}/quarantine_index"
+    write_snapshot(I.quarantine_index(collapsed), index_path)
+    index = read_snapshot(spark, index_path)
     for name, labelled in I.label_rows(collapsed, index).items():
-        labelled.write.mode("overwrite").partitionBy("row_status").parquet(table_path(out, name))
+        write_snapshot(labelled, table_path(out, name), partition_by=["row_status"])
     return index
 
 
 def read_split(spark: SparkSession, out_root: str, name: str, status: str = "clean") -> DataFrame:
     """Read the clean (declared columns) or quarantined (plus ``rules``) rows of a split table."""
-    df = spark.read.parquet(f"{table_path(out_root, name)}/row_status={status}")
+    df = spark.read.parquet(f"{snapshot_folder(spark, table_path(out_root, name))}/row_status={status}")
     cols = [f.name for f in S.schema_of(name).fields]
     return df.select(*cols) if status == "clean" else df.select(*cols, "rules")
 
@@ -93,16 +94,16 @@ def delete_patients(spark: SparkSession, root: str, patient_ids: DataFrame, out_
     """
     out = out_root or output_root(spark, "cascade_delete")
     tables = load_tables(spark, root)
-    ids_path = f"{out}/_patient_ids.parquet"
-    patient_ids.select(F.col("patient_id").cast("long")).write.mode("overwrite").parquet(ids_path)
-    ids = spark.read.parquet(ids_path)
+    ids_path = f"{out}/patient_ids"
+    write_snapshot(patient_ids.select(F.col("patient_id").cast("long")), ids_path)
+    ids = read_snapshot(spark, ids_path)
     blockers, survivors = I.cascade_delete(tables, ids)
     blocked = blockers.limit(1).count() > 0
     if blocked:
-        blockers.write.mode("overwrite").parquet(f"{out}/blockers.parquet")
+        write_snapshot(blockers, f"{out}/blockers")
     else:
         for name, df in survivors.items():
-            df.write.mode("overwrite").parquet(table_path(out, name))
+            write_snapshot(df, table_path(out, name))
 
     def counts(source, label: str) -> DataFrame:
         parts = [source(n).agg(F.count(F.lit(1)).alias(label)).select(F.lit(n).alias("table_name"), label)

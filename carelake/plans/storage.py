@@ -9,7 +9,8 @@ from .. import schema as S
 from ..operators import integrity as I
 from ..operators import reports as R
 from ..sources import layouts
-from ..sources.tables import load_tables, overwrite_tables, register_views, row_counts, scan_table
+from ..sources.stored import read_snapshot, write_snapshot
+from ..sources.tables import load_tables, register_views, replace_tables, row_counts, scan_table
 from .common import output_root, reporting_moment
 
 __all__ = [
@@ -38,7 +39,7 @@ def ingest_clinic_extracts(spark: SparkSession, root: str, out_root: str | None
     """
     out = out_root or output_root(spark, "ingest")
     raw = load_tables(spark, root)
-    overwrite_tables(I.collapse_copies(raw), out)
+    replace_tables(I.collapse_copies(raw), out)
     written = load_tables(spark, out)
     read = _union([
         df.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"), "rows_read")
@@ -57,7 +58,7 @@ def ingest_clinic_extracts(spark: SparkSession, root: str, out_root: str | None
 def reload_clinic_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Drop and rewrite all six tables under the output location; rows read back per table."""
     out = out_root or output_root(spark, "reload")
-    overwrite_tables(load_tables(spark, root), out)
+    replace_tables(load_tables(spark, root), out)
     return row_counts(spark, out, S.TABLE_NAMES)
 
 
@@ -118,13 +119,14 @@ def report_frames(spark: SparkSession, root: str, as_of=None) -> dict[str, DataF
 
 
 def publish_clinic_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write each report to ``<out>/<report>`` (replacing earlier output); rows written per report."""
+    """Write each report to ``<out>/<report>`` as a new snapshot that replaces earlier
+    output for readers; rows written per report."""
     out = out_root or output_root(spark, "reports")
     frames = report_frames(spark, root)
     for name in REPORTS:
-        frames[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        write_snapshot(frames[name], f"{out}/{name}")
     return _union([
-        spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        read_snapshot(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows")
         for name in REPORTS
     ])

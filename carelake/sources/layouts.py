@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from .stored import read_snapshot, write_snapshot
 from .tables import conform, table_path
 
 CLUSTER_KEYS: dict[str, tuple[str, ...]] = {
@@ -29,7 +30,8 @@ DATE_FOLDER = {"audit_logs": ("access_date", "accessed_at")}
 
 
 def write_clustered(df: DataFrame, root: str, name: str, max_records_per_file: int = 5_000_000) -> str:
-    """Write ``df`` as table ``name`` under ``root`` in its clustered layout; returns the path."""
+    """Write ``df`` as table ``name`` under ``root`` in its clustered layout, as a
+    new committed snapshot; returns the snapshot folder."""
     keys = [F.asc_nulls_first(k) for k in CLUSTER_KEYS[name]]
     data = conform(df, name)
     writer_cols = []
@@ -39,15 +41,11 @@ def write_clustered(df: DataFrame, root: str, name: str, max_records_per_file: i
         keys = [F.asc_nulls_first(folder), *keys]
         writer_cols = [folder]
     laid = data.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    path = table_path(root, name)
-    writer = laid.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
-    if writer_cols:
-        writer = writer.partitionBy(*writer_cols)
-    writer.parquet(path)
-    return path
+    return write_snapshot(laid, table_path(root, name), partition_by=writer_cols,
+                          max_records_per_file=max_records_per_file)
 
 
 def read_clustered(spark, root: str, name: str) -> DataFrame:
     """Read a clustered table back with its declared columns (folder columns dropped)."""
-    df = spark.read.parquet(table_path(root, name))
+    df = read_snapshot(spark, table_path(root, name))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in S.schema_of(name).fields])

@@ -1,104 +1,196 @@
-"""Stored tables that take repeated writes safely.
-
-Plain Parquet folders have no transactions, so two small conventions make
-repeated or interrupted writes safe:
-
-* **Batch tables** (``append_batch``): each batch is written to its own
-  ``batch_id=<id>`` folder, replacing any partial earlier attempt, and only
-  then recorded in the ``_batches`` log. Readers see committed batches only,
-  and a batch id already in the log is skipped, so rerunning a load after a
-  stop neither loses nor doubles rows.
-* **Snapshot tables** (``merge_by_key``): every merge writes a complete new
-  ``version=<n>`` folder and then records it in the ``_versions`` log; readers
-  take the newest recorded version. A merge therefore commits as a whole, and
-  a failed merge leaves the previous version in place.
-
-Folders whose names start with ``_`` are ignored by Spark's file readers, so
-the logs never mix with the data.
+"""Stored tables that take repeated, interrupted or replacing writes safely.
+
+Plain Parquet folders have no transactions, and an overwrite deletes what was
+there before the new data is complete. Every write here instead goes to a new,
+uniquely named folder inside the table's location, and is then made visible by
+appending one row to the table's commit log (``_commits``, ignored by Spark's
+file readers because of the leading underscore). Readers follow the log:
+
+* **Snapshot tables** (``write_snapshot`` / ``read_snapshot``): the newest
+  committed folder is the table. Replacing a table, or merging rows into it,
+  writes a complete new snapshot and commits it with one log row, so the
+  change is all-or-nothing and an interrupted run leaves the previous
+  snapshot in place.
+* **Batch tables** (``append_batch`` / ``read_batches``): every committed
+  batch id contributes its newest committed folder. A batch id that is
+  already committed is skipped, so rerunning a load after a stop neither
+  loses nor doubles rows; a replayed stream batch commits a new attempt that
+  replaces the old one for readers.
+
+Nothing is ever deleted: superseded and uncommitted folders stay on storage,
+invisible to readers, until the owner of the location removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMMITS = "_commits"
 _LOG_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType(), False),
+    T.StructField("batch_id", T.LongType(), True),
+    T.StructField("folder", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(path)
-    except Exception as err:  # a table that has never been written has no log yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], _LOG_SCHEMA)
-        raise
-
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
-def _record(spark: SparkSession, path: str, ident: int) -> None:
-    row = [(int(ident), dt.datetime.now().replace(microsecond=0))]
-    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
-
-def committed_batches(spark: SparkSession, path: str) -> set[int]:
-    """Ids of the batches recorded in a batch table's log (one small row per batch)."""
-    return {r.id for r in _read_log(spark, f"{path}/_batches").select("id").distinct().collect()}
+# Locations found without a commit log by this process: plain files or folders
+# (delivered extracts). Remembering them spares a failed read on every scan;
+# committing a snapshot to such a location through this module forgets it.
+_PLAIN_LOCATIONS: set[str] = set()
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Append ``df`` to the batch table at ``path`` as batch ``batch_id``.
-
-    Returns False, writing nothing, when that batch id is already committed.
-    Earlier batches are never touched.
-    """
-    spark = df.sparkSession
-    if int(batch_id) in committed_batches(spark, path):
-        return False
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
-    _record(spark, f"{path}/_batches", batch_id)
-    return True
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of all committed batches, in the given schema."""
-    done = sorted(committed_batches(spark, path))
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/batch_id={b}" for b in done])
-
-
-def current_version(spark: SparkSession, path: str) -> int | None:
-    row = _read_log(spark, f"{path}/_versions").agg(F.max("id").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def _log_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_LOG_SCHEMA).parquet(f"{path.rstrip('/')}/{COMMITS}")
+    except Exception as err:
+        if _missing(err):
+            return None
+        raise
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest committed version of a snapshot table (empty if none)."""
-    v = current_version(spark, path)
-    if v is None:
+def commit_log(spark: SparkSession, path: str) -> DataFrame:
+    """All commit rows of the table at ``path`` (empty if it has none)."""
+    log = _log_or_none(spark, path)
+    return spark.createDataFrame([], _LOG_SCHEMA) if log is None else log
+
+
+def _commit(spark: SparkSession, path: str, folder: str, batch_id: int | None) -> None:
+    row = [(None if batch_id is None else int(batch_id), folder, dt.datetime.now())]
+    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{path.rstrip('/')}/{COMMITS}"
+    )
+
+
+def _new_folder(prefix: str) -> str:
+    stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
+    return f"{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+# Snapshot tables ----------------------------------------------------------------------------
+
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                   max_records_per_file: int | None = None) -> str:
+    """Write ``df`` as the new content of the table at ``path``; returns the snapshot folder."""
+    path = path.rstrip("/")
+    folder = _new_folder("snapshot")
+    writer = df.write.mode("errorifexists")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/{folder}")
+    _commit(df.sparkSession, path, folder, None)
+    _PLAIN_LOCATIONS.discard(path)
+    return f"{path}/{folder}"
+
+
+def snapshot_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed snapshot of ``path``, or None if it has none."""
+    key = path.rstrip("/")
+    if key in _PLAIN_LOCATIONS:
+        return None
+    log = _log_or_none(spark, key)
+    if log is None:
+        _PLAIN_LOCATIONS.add(key)
+        return None
+    row = (
+        log.where(F.col("batch_id").isNull())
+        .orderBy(F.desc("committed_at"), F.desc("folder")).select("folder").first()
+    )
+    return None if row is None else f"{key}/{row['folder']}"
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest committed snapshot; empty (with ``schema``) if none was committed."""
+    folder = snapshot_folder(spark, path)
+    if folder is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed snapshot at {path}")
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/version={v}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder)
 
 
-def merge_by_key(delivered: DataFrame, path: str, key: str, schema: T.StructType) -> int:
+def merge_by_key(delivered: DataFrame, path: str, key: str, schema: T.StructType) -> str:
     """Upsert ``delivered`` into the snapshot table at ``path`` by ``key``.
 
     A delivered row replaces the stored row with its key; new keys are added;
     copies within the delivery collapse to one row per key. Stored rows not
-    delivered are kept. The new version is written in full and committed by
-    one log record; returns its number.
+    delivered are kept. The merged table is committed as one new snapshot.
     """
     spark = delivered.sparkSession
     cols = [f.name for f in schema.fields]
     incoming = delivered.where(F.col(key).isNotNull()).select(*cols).dropDuplicates([key])
     stored = read_snapshot(spark, path, schema)
     merged = stored.join(incoming.select(key), key, "left_anti").select(*cols).unionByName(incoming)
-    v = (current_version(spark, path) or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{path}/version={v}")
-    _record(spark, f"{path}/_versions", v)
-    return v
+    return write_snapshot(merged, path)
+
+
+# Batch tables -------------------------------------------------------------------------------
+
+def batch_folders(spark: SparkSession, path: str, before: int | None = None,
+                  only: int | None = None) -> dict[int, str]:
+    """Newest committed folder per batch id (optionally only ids below ``before``, or one id)."""
+    log = _log_or_none(spark, path)
+    if log is None:
+        return {}
+    log = log.where(F.col("batch_id").isNotNull())
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    if only is not None:
+        log = log.where(F.col("batch_id") == only)
+    # One row per commit: small metadata, ordered on the driver.
+    latest: dict[int, tuple] = {}
+    for r in log.collect():
+        stamp = (r["committed_at"], r["folder"])
+        if r["batch_id"] not in latest or stamp > latest[r["batch_id"]]:
+            latest[r["batch_id"]] = stamp
+    return {b: f"{path.rstrip('/')}/{folder}" for b, (_, folder) in latest.items()}
+
+
+def committed_batches(spark: SparkSession, path: str) -> set[int]:
+    """Ids of the committed batches of the batch table at ``path``."""
+    return set(batch_folders(spark, path))
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write ``df`` as a new attempt of batch ``batch_id`` and commit it; returns the folder."""
+    path = path.rstrip("/")
+    folder = _new_folder(f"batch-{int(batch_id)}")
+    df.write.mode("errorifexists").parquet(f"{path}/{folder}")
+    _commit(df.sparkSession, path, folder, batch_id)
+    return f"{path}/{folder}"
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> bool:
+    """Append ``df`` as batch ``batch_id`` unless that id is already committed.
+
+    Returns False, writing nothing, for a committed id. Earlier batches are
+    never touched.
+    """
+    if int(batch_id) in committed_batches(df.sparkSession, path):
+        return False
+    write_batch(df, path, batch_id)
+    return True
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of all committed batches (or those with ids below ``before``), in ``schema``."""
+    return read_folders(spark, sorted(batch_folders(spark, path, before).values()), schema)

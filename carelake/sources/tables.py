@@ -1,8 +1,10 @@
 """Scans, views and whole-table writes.
 
-A table lives at ``<root>/<name>.parquet`` (a single file or a folder of part
-files). Every read applies the declared schema, so nothing is inferred from
-the data and zone-free timestamps stay zone-free.
+A table lives at ``<root>/<name>.parquet``: either a delivered extract (a
+single file or a folder of part files) or a table written by these jobs,
+whose current content is its newest committed snapshot (``sources.stored``).
+Every read applies the declared schema, so nothing is inferred from the data
+and zone-free timestamps stay zone-free.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from .stored import snapshot_folder, write_snapshot
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,7 +24,10 @@ def table_path(root: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; an unknown name raises ValueError."""
-    return spark.read.schema(S.schema_of(name)).parquet(table_path(root, name))
+    schema = S.schema_of(name)
+    path = table_path(root, name)
+    folder = snapshot_folder(spark, path)
+    return spark.read.schema(schema).parquet(folder or path)
 
 
 def load_tables(spark: SparkSession, root: str, names: Iterable[str] = S.TABLE_NAMES) -> dict[str, DataFrame]:
@@ -62,10 +68,14 @@ def register_views(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def overwrite_tables(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Write every table in full over whatever ``root`` held (the reset-and-load step)."""
+def replace_tables(tables: Mapping[str, DataFrame], root: str) -> None:
+    """Write every table in full as the new content of ``root`` (the reset-and-load step).
+
+    Each table is committed as a new snapshot, so readers see either the old
+    or the new table, never a mix, and no row of an earlier load survives.
+    """
     for name, df in tables.items():
-        conform(df, name).write.mode("overwrite").parquet(table_path(root, name))
+        write_snapshot(conform(df, name), table_path(root, name))
 
 
 def row_counts(spark: SparkSession, root: str, names: Iterable[str], label: str = "table_name",

@@ -24,6 +24,7 @@ from .. import schema as S
 from ..functions.dates import hour_start, iso_weekday
 from ..functions.joins import bounded_broadcast
 from ..functions.numeric import exact_percent
+from ..sources.stored import read_batches, write_batch
 from .store import DeltaStore, KeyedStore
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -152,12 +153,13 @@ def run_access_bursts(spark: SparkSession, source_dir: str, sink_dir: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         fresh = rows.add(batch.where(F.col("user_id").isNotNull() & F.col("accessed_at").isNotNull()), batch_id)
-        delta = fresh.groupBy("user_id", hour_start("accessed_at").alias("hour_start")).agg(
-            F.count(F.lit(1)).alias("accesses"),
-            F.count_if(F.col("action") == "UPDATE").alias("updates"),
+        delta = deltas.add(
+            fresh.groupBy("user_id", hour_start("accessed_at").alias("hour_start")).agg(
+                F.count(F.lit(1)).alias("accesses"),
+                F.count_if(F.col("action") == "UPDATE").alias("updates"),
+            ),
+            batch_id,
         )
-        deltas.add(delta, batch_id)
-        delta = deltas.history(spark_).where(F.col("batch_id") == batch_id).drop("batch_id")
         before = (
             deltas.totals(spark_, before=batch_id)
             .join(delta.select("user_id", "hour_start"), ["user_id", "hour_start"], "left_semi")
@@ -169,7 +171,7 @@ def run_access_bursts(spark: SparkSession, source_dir: str, sink_dir: str, check
             .where((F.col("_before") < min_accesses) & (F.col("_before") + F.col("accesses") >= min_accesses))
             .select("user_id", "hour_start", F.lit(int(batch_id)).cast("long").alias("alert_batch"))
         )
-        crossed.write.mode("overwrite").parquet(f"{alert_path}/batch_id={int(batch_id)}")
+        write_batch(crossed, alert_path, batch_id)
 
     return _run(read_stream(spark, source_dir, "audit_logs", max_files_per_trigger), handle, checkpoint, trigger,
                 "access_bursts")
@@ -181,9 +183,16 @@ def access_bursts(spark: SparkSession, sink_dir: str, min_accesses: int = 50) ->
     return totals.where(F.col("accesses") >= min_accesses)
 
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("hour_start", T.TimestampNTZType()),
+    T.StructField("alert_batch", T.LongType()),
+])
+
+
 def burst_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Alerts emitted so far: one row per (user_id, hour_start) with the batch that raised it."""
-    return spark.read.parquet(f"{sink_dir}/burst_alerts").drop("batch_id")
+    return read_batches(spark, f"{sink_dir}/burst_alerts", ALERT_SCHEMA)
 
 
 # Bookings: live specialty leakage ---------------------------------------------------------

@@ -2,9 +2,11 @@
 
 Structured Streaming replays a micro-batch with the same batch id and the same
 input after a failure, so a sink is exactly-once when writing a batch twice
-leaves the same result. Both stores here write each batch to its own
-``batch_id=<n>`` folder in overwrite mode, so a replay replaces its own
-earlier, possibly partial, output and never touches other batches.
+leaves the same result. Both stores here are batch tables (see
+``sources.stored``): each batch is written as a new attempt folder and
+committed under its batch id, and readers take the newest committed attempt
+of each id, so a replay replaces its own earlier output for readers and never
+touches other batches.
 
 ``KeyedStore`` keeps one row per key across the whole stream, however late a
 copy arrives: a batch's rows are compared only with rows stored by earlier
@@ -27,25 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH = "batch_id"
+from ..sources.stored import read_batches, write_batch
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
-    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(full).parquet(path)
-
 
 class KeyedStore:
     """A stored table with one row per ``key``, filled batch by batch."""
@@ -61,22 +47,19 @@ class KeyedStore:
         cols = [f.name for f in self.schema.fields]
         rows = batch.where(F.col(self.key).isNotNull()).select(*cols).dropDuplicates([self.key])
         bounds = rows.agg(F.min(self.key).alias("lo"), F.max(self.key).alias("hi")).first()
-        target = f"{self.path}/{BATCH}={int(batch_id)}"
-        if bounds is None or bounds["lo"] is None:
-            rows.limit(0).write.mode("overwrite").parquet(target)
-        else:
+        if bounds is not None and bounds["lo"] is not None:
             earlier = (
-                _read_batches(spark, self.path, self.schema)
-                .where((F.col(BATCH) < batch_id) & F.col(self.key).between(bounds["lo"], bounds["hi"]))
+                read_batches(spark, self.path, self.schema, before=batch_id)
+                .where(F.col(self.key).between(bounds["lo"], bounds["hi"]))
                 .select(self.key)
             )
-            rows.join(earlier, self.key, "left_anti").sortWithinPartitions(self.key).write.mode(
-                "overwrite").parquet(target)
-        return spark.read.schema(self.schema).parquet(target)
+            rows = rows.join(earlier, self.key, "left_anti")
+        folder = write_batch(rows.sortWithinPartitions(self.key), self.path, batch_id)
+        return spark.read.schema(self.schema).parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All stored rows (one per key), without the batch column."""
-        return _read_batches(spark, self.path, self.schema).drop(BATCH)
+        """All stored rows, one per key."""
+        return read_batches(spark, self.path, self.schema)
 
 
 class DeltaStore:
@@ -87,18 +70,14 @@ class DeltaStore:
         self.keys = list(keys)
         self.schema = schema
 
-    def add(self, delta: DataFrame, batch_id: int) -> None:
-        delta.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/{BATCH}={int(batch_id)}"
-        )
-
-    def history(self, spark: SparkSession) -> DataFrame:
-        return _read_batches(spark, self.path, self.schema)
+    def add(self, delta: DataFrame, batch_id: int) -> DataFrame:
+        """Commit the batch's partial counts; return them as stored."""
+        folder = write_batch(delta.select(*[f.name for f in self.schema.fields]), self.path, batch_id)
+        return delta.sparkSession.read.schema(self.schema).parquet(folder)
 
     def totals(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Summed counts per key, over all batches or those before ``before``."""
-        h = self.history(spark)
-        if before is not None:
-            h = h.where(F.col(BATCH) < before)
+        """Summed counts per key, over all batches or those with ids below ``before``."""
         measures = [f.name for f in self.schema.fields if f.name not in self.keys]
-        return h.groupBy(*self.keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+        return read_batches(spark, self.path, self.schema, before).groupBy(*self.keys).agg(
+            *[F.sum(m).cast("long").alias(m) for m in measures]
+        )

@@ -134,13 +134,13 @@ def test_cascade_removes_charts_and_orders(spark):
 
 def test_quarantine_splits_collapsed_rows(spark, scratch):
     from carelake.plans.integrity import quarantine_bad_rows, read_split
-    from carelake.sources.tables import overwrite_tables
+    from carelake.sources.tables import replace_tables
 
     rows = _base()
     rows["patients"] = rows["patients"] + [rows["patients"][0], _patient(3, email="a@x.org")]
     rows["appointments"] = rows["appointments"] + [_booking(11, 99, 1), _booking(11, 99, 1)]
     src, out = f"{scratch}/in", f"{scratch}/out"
-    overwrite_tables(_tables(spark, **rows), src)
+    replace_tables(_tables(spark, **rows), src)
     index = {(r.table_name, r.row_key): r.rules for r in quarantine_bad_rows(spark, src, out).collect()}
     assert index == {("patients", 1): ["repeated_value"], ("patients", 3): ["repeated_value"],
                      ("appointments", 11): ["orphan"]}

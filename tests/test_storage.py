@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from carelake import schema as S
 from carelake.plans import storage
 from carelake.sources import layouts
-from carelake.sources.stored import append_batch, merge_by_key, read_batches, read_snapshot
+from carelake.sources.stored import (append_batch, merge_by_key, read_batches, read_snapshot, snapshot_folder,
+                                     write_snapshot)
 from carelake.sources.tables import scan_table
 
 
@@ -31,8 +32,8 @@ def test_append_skips_committed_batch_and_keeps_copies(spark, scratch):
 def test_uncommitted_batch_folder_is_invisible(spark, scratch):
     path = f"{scratch}/audit"
     append_batch(_audit(spark, [1]), path, 1)
-    # A batch written but never recorded, as after a crash before the commit.
-    _audit(spark, [9]).write.parquet(f"{path}/batch_id=2")
+    # A batch written but never committed, as after a crash before the commit.
+    _audit(spark, [9]).write.parquet(f"{path}/batch-2-uncommitted")
     assert [r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS).collect()] == [1]
     assert append_batch(_audit(spark, [2]), path, 2)
     assert sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS).collect()) == [1, 2]
@@ -77,10 +78,12 @@ def test_clustered_layout_keeps_rows_and_prunes(spark, data_dir, scratch):
     for name in layouts.CLUSTER_KEYS:
         src, back = scan_table(spark, root, name), layouts.read_clustered(spark, scratch, name)
         assert src.exceptAll(back).count() == 0 and back.exceptAll(src).count() == 0
-    day = spark.read.parquet(f"{scratch}/audit_logs.parquet").where(F.col("access_date") == "2025-03-03")
+    day = spark.read.parquet(snapshot_folder(spark, f"{scratch}/audit_logs.parquet")).where(
+        F.col("access_date") == "2025-03-03")
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(access_date" in plan, plan
-    one = spark.read.parquet(f"{scratch}/appointments.parquet").where(F.col("patient_id") == 7)
+    one = spark.read.parquet(snapshot_folder(spark, f"{scratch}/appointments.parquet")).where(
+        F.col("patient_id") == 7)
     assert "EqualTo(patient_id,7)" in _plan(one)
 
 
@@ -99,8 +102,16 @@ def test_weekend_audit_prunes_date_folders(spark, data_dir, scratch):
 
     root = f"{data_dir}/odd"
     layouts.write_clustered(scan_table(spark, root, "audit_logs"), scratch, "audit_logs")
-    laid = spark.read.parquet(f"{scratch}/audit_logs.parquet")
+    laid = spark.read.parquet(snapshot_folder(spark, f"{scratch}/audit_logs.parquet"))
     q = weekend_audit(laid, iso_days=(6, 7))
     assert "PartitionFilters: [(weekday(access_date" in _plan(q)
     flat = weekend_audit(scan_table(spark, root, "audit_logs"), iso_days=(6, 7))
     assert sorted(tuple(r) for r in q.collect()) == sorted(tuple(r) for r in flat.collect())
+
+
+def test_replacing_a_snapshot_deletes_nothing(spark, scratch):
+    path = f"{scratch}/t"
+    first = write_snapshot(_audit(spark, [1, 2]), path)
+    write_snapshot(_audit(spark, [3]), path)
+    assert [r.log_id for r in read_snapshot(spark, path, S.AUDIT_LOGS).collect()] == [3]
+    assert sorted(r.log_id for r in spark.read.schema(S.AUDIT_LOGS).parquet(first).collect()) == [1, 2]
