@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import integrity as I
-from ..sources.stored import read_snapshot, snapshot_folder, write_snapshot
-from ..sources.tables import load_tables, scan_table, table_path
+from ..sources.stored import snapshot_folder, write_snapshot
+from ..sources.tables import count_rows, load_tables, read_written, table_path
 from .common import output_root
 
 __all__ = [
@@ -69,8 +69,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = N
     out = out_root or output_root(spark, "quarantine")
     collapsed = I.collapse_copies(load_tables(spark, root))
     index_path = f"{out}/quarantine_index"
-    write_snapshot(I.quarantine_index(collapsed), index_path)
-    index = read_snapshot(spark, index_path)
+    index = spark.read.parquet(write_snapshot(I.quarantine_index(collapsed), index_path))
     for name, labelled in I.label_rows(collapsed, index).items():
         write_snapshot(labelled, table_path(out, name), partition_by=["row_status"])
     return index
@@ -95,27 +94,16 @@ def delete_patients(spark: SparkSession, root: str, patient_ids: DataFrame, out_
     out = out_root or output_root(spark, "cascade_delete")
     tables = load_tables(spark, root)
     ids_path = f"{out}/patient_ids"
-    write_snapshot(patient_ids.select(F.col("patient_id").cast("long")), ids_path)
-    ids = read_snapshot(spark, ids_path)
+    ids = spark.read.parquet(write_snapshot(patient_ids.select(F.col("patient_id").cast("long")), ids_path))
     blockers, survivors = I.cascade_delete(tables, ids)
     blocked = blockers.limit(1).count() > 0
+    after = dict(tables)
     if blocked:
         write_snapshot(blockers, f"{out}/blockers")
     else:
-        for name, df in survivors.items():
-            write_snapshot(df, table_path(out, name))
-
-    def counts(source, label: str) -> DataFrame:
-        parts = [source(n).agg(F.count(F.lit(1)).alias(label)).select(F.lit(n).alias("table_name"), label)
-                 for n in S.TABLE_NAMES]
-        out_df = parts[0]
-        for p in parts[1:]:
-            out_df = out_df.unionByName(p)
-        return out_df
-
-    changed = set() if blocked else set(survivors)
-    before = counts(lambda n: tables[n], "rows_before")
-    after = counts(lambda n: scan_table(spark, out, n) if n in changed else tables[n], "rows_after")
-    return before.join(after, "table_name").select(
+        after.update(read_written(spark, {name: write_snapshot(df, table_path(out, name))
+                                          for name, df in survivors.items()}))
+    before = count_rows(tables, count_label="rows_before")
+    return before.join(count_rows(after, count_label="rows_after"), "table_name").select(
         "table_name", "rows_before", "rows_after", F.lit(blocked).alias("blocked")
     )

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schema as S
 from ..operators import integrity as I
 from ..operators import reports as R
 from ..sources import layouts
-from ..sources.stored import read_snapshot, write_snapshot
-from ..sources.tables import load_tables, register_views, replace_tables, row_counts, scan_table
+from ..sources.stored import write_snapshot
+from ..sources.tables import count_rows, load_tables, read_written, register_views, replace_tables, scan_table
 from .common import output_root, reporting_moment
 
 __all__ = [
@@ -23,13 +22,6 @@ __all__ = [
 ]
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def ingest_clinic_extracts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Read the six raw extracts with their declared schemas, collapse exact copies,
     write query-ready tables (replacing any partial earlier run) and audit them.
@@ -39,13 +31,9 @@ def ingest_clinic_extracts(spark: SparkSession, root: str, out_root: str | None
     """
     out = out_root or output_root(spark, "ingest")
     raw = load_tables(spark, root)
-    replace_tables(I.collapse_copies(raw), out)
-    written = load_tables(spark, out)
-    read = _union([
-        df.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"), "rows_read")
-        for n, df in raw.items()
-    ])
-    kept = row_counts(spark, out, S.TABLE_NAMES, count_label="rows_written")
+    written = read_written(spark, replace_tables(I.collapse_copies(raw), out))
+    read = count_rows(raw, count_label="rows_read")
+    kept = count_rows(written, count_label="rows_written")
     violations = I.integrity_report(written).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
     return (
         read.join(kept, "table_name")
@@ -58,21 +46,15 @@ def ingest_clinic_extracts(spark: SparkSession, root: str, out_root: str | None
 def reload_clinic_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Drop and rewrite all six tables under the output location; rows read back per table."""
     out = out_root or output_root(spark, "reload")
-    replace_tables(load_tables(spark, root), out)
-    return row_counts(spark, out, S.TABLE_NAMES)
+    return count_rows(read_written(spark, replace_tables(load_tables(spark, root), out)))
 
 
 def write_clustered_layouts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Store bookings, charts and audit rows in their access-path layouts; rows read back per table."""
     out = out_root or output_root(spark, "layouts")
-    names = tuple(layouts.CLUSTER_KEYS)
-    for name in names:
-        layouts.write_clustered(scan_table(spark, root, name), out, name)
-    return _union([
-        layouts.read_clustered(spark, out, n).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(n).alias("table_name"), "rows")
-        for n in names
-    ])
+    folders = {name: layouts.write_clustered(scan_table(spark, root, name), out, name)
+               for name in layouts.CLUSTER_KEYS}
+    return count_rows(read_written(spark, folders))
 
 
 def register_clinic_views(spark: SparkSession, root: str) -> DataFrame:
@@ -123,10 +105,5 @@ def publish_clinic_reports(spark: SparkSession, root: str, out_root: str | None
     output for readers; rows written per report."""
     out = out_root or output_root(spark, "reports")
     frames = report_frames(spark, root)
-    for name in REPORTS:
-        write_snapshot(frames[name], f"{out}/{name}")
-    return _union([
-        read_snapshot(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows")
-        for name in REPORTS
-    ])
+    folders = {name: write_snapshot(frames[name], f"{out}/{name}") for name in REPORTS}
+    return count_rows({name: spark.read.parquet(folder) for name, folder in folders.items()}, label="report")

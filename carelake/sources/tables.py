@@ -68,14 +68,31 @@ def register_views(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def replace_tables(tables: Mapping[str, DataFrame], root: str) -> None:
+def replace_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     """Write every table in full as the new content of ``root`` (the reset-and-load step).
 
     Each table is committed as a new snapshot, so readers see either the old
     or the new table, never a mix, and no row of an earlier load survives.
+    Returns the snapshot folder written for each table.
     """
-    for name, df in tables.items():
-        write_snapshot(conform(df, name), table_path(root, name))
+    return {name: write_snapshot(conform(df, name), table_path(root, name)) for name, df in tables.items()}
+
+
+def read_written(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Read tables back from the snapshot folders a write returned, with declared schemas."""
+    return {name: spark.read.schema(S.schema_of(name)).parquet(folder) for name, folder in folders.items()}
+
+
+def count_rows(frames: Mapping[str, DataFrame], label: str = "table_name", count_label: str = "rows") -> DataFrame:
+    """One row per named DataFrame with its row count, all counted in one job."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias(count_label)).select(F.lit(n).alias(label), count_label)
+        for n, df in frames.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def row_counts(spark: SparkSession, root: str, names: Iterable[str], label: str = "table_name",
