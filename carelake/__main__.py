@@ -4,9 +4,28 @@ from __future__ import annotations
 
 import argparse
 
+from importlib import import_module
+
 from .plans.jobs import JOBS
 from .session import build_session
 
+_DOC_SOURCES = ("operators.reports", "operators.findings", "operators.integrity", "operators.audit",
+                "operators.care", "operators.sketches", "operators.identity", "operators.risk",
+                "sources.synthetic")
+
+
+def _summary(name: str) -> str:
+    """First docstring line of the job, or of the operator of the same name."""
+    docs = [JOBS[name].__doc__]
+    for mod in _DOC_SOURCES:
+        fn = getattr(import_module(f"{__package__}.{mod}"), name, None)
+        if fn is not None:
+            docs.append(fn.__doc__)
+    for doc in docs:
+        if doc and doc.strip():
+            return doc.strip().splitlines()[0]
+    return ""
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="carelake")
@@ -21,10 +40,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
-            doc = (JOBS[name].__doc__ or "").strip().splitlines()
-            print(f"{name:36s} {doc[0] if doc else ''}")
+            print(f"{name:36s} {_summary(name)}")
         return 0
     spark = build_session(f"carelake-{args.job}", master=args.master)
+    spark.sparkContext.setLogLevel("ERROR")
     result = JOBS[args.job](spark, args.root)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
