@@ -23,9 +23,6 @@ from .. import schema as S
 from ..functions.dates import timestamp_lit
 from ..functions.ordering import global_rank
 
-VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key", "value")
-
-
 def _violation(df: DataFrame, table: str, rule: str, column: str | Column, key: Column, value: Column) -> DataFrame:
     col = F.lit(column) if isinstance(column, str) else column
     return df.select(

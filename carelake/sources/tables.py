@@ -93,18 +93,3 @@ def count_rows(frames: Mapping[str, DataFrame], label: str = "table_name", count
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def row_counts(spark: SparkSession, root: str, names: Iterable[str], label: str = "table_name",
-               count_label: str = "rows") -> DataFrame:
-    """One row per stored table with the number of rows read back."""
-    parts = [
-        scan_table(spark, root, n).agg(F.count(F.lit(1)).alias(count_label)).select(
-            F.lit(n).alias(label), count_label
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
