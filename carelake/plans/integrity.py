@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schema as S
 from ..operators import integrity as I
@@ -61,10 +62,10 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = N
     Each table is written once, as a snapshot of ``<out>/<table>.parquet``
     partitioned by ``row_status``: the ``row_status=clean`` folder holds the
     clean rows unchanged, ``row_status=quarantined`` the rule-breaking rows
-    with their ``rules``. The quarantine index is written first and read back, so the
-    split and the returned rows come from one materialised result. Returns
-    the index: one row per quarantined (table_name, row_key) with its sorted
-    rules.
+    with their ``rules``. The quarantine index is written first and read
+    back, so the split and the returned rows come from one materialised
+    result. Returns the index: one row per quarantined (table_name, row_key)
+    with its sorted rules.
     """
     out = out_root or output_root(spark, "quarantine")
     collapsed = I.collapse_copies(load_tables(spark, root))
@@ -76,9 +77,17 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = N
 
 
 def read_split(spark: SparkSession, out_root: str, name: str, status: str = "clean") -> DataFrame:
-    """Read the clean (declared columns) or quarantined (plus ``rules``) rows of a split table."""
-    df = spark.read.parquet(f"{snapshot_folder(spark, table_path(out_root, name))}/row_status={status}")
-    cols = [f.name for f in S.schema_of(name).fields]
+    """Read the clean (declared columns) or quarantined (plus ``rules``) rows of a split table.
+
+    The status is a folder column, so the filter reads only that folder; a
+    status with no rows gives an empty result.
+    """
+    declared = S.schema_of(name)
+    schema = T.StructType([*declared.fields, T.StructField("rules", T.ArrayType(T.StringType())),
+                           T.StructField("row_status", T.StringType())])
+    df = spark.read.schema(schema).parquet(snapshot_folder(spark, table_path(out_root, name)))
+    df = df.where(F.col("row_status") == status)
+    cols = [f.name for f in declared.fields]
     return df.select(*cols) if status == "clean" else df.select(*cols, "rules")
 
 

@@ -149,3 +149,14 @@ def test_quarantine_splits_collapsed_rows(spark, scratch):
     assert sorted((r.patient_id, tuple(r.rules)) for r in held) == [(1, ("repeated_value",)), (3, ("repeated_value",))]
     assert [r.appointment_id for r in read_split(spark, out, "appointments", "clean").collect()] == [10]
     assert read_split(spark, out, "appointments", "quarantined").count() == 1
+
+
+def test_quarantine_split_of_a_clean_table_reads_empty(spark, scratch):
+    from carelake.plans.integrity import quarantine_bad_rows, read_split
+    from carelake.sources.tables import replace_tables
+
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    replace_tables(_tables(spark, **_base()), src)
+    assert quarantine_bad_rows(spark, src, out).count() == 0
+    assert read_split(spark, out, "patients", "quarantined").count() == 0
+    assert read_split(spark, out, "patients", "clean").count() == 2
