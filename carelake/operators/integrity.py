@@ -84,16 +84,36 @@ def check_unique_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key, one per (link, child key)."""
+    """Child rows whose non-NULL reference matches no parent key, one per (link, child key).
+
+    All links to the same parent are checked by one anti-join: the child
+    references are unioned (tagged with their table and column), so each
+    parent's key set is scanned and shuffled once.
+    """
     parts = []
-    for child, column, parent, parent_key, _ in S.FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
+    parents = dict.fromkeys(parent for _, _, parent, _, _ in S.FOREIGN_KEYS)
+    for parent in parents:
+        links = [(c, col, pk) for c, col, p, pk, _ in S.FOREIGN_KEYS if p == parent and c in tables]
+        if parent not in tables or not links:
             continue
-        ckey = S.PRIMARY_KEYS[child]
-        refs = tables[child].where(F.col(column).isNotNull()).select(F.col(ckey).alias("_ck"), F.col(column).alias("_ref"))
+        refs = None
+        for child, column, _ in links:
+            ckey = S.PRIMARY_KEYS[child]
+            part = tables[child].where(F.col(column).isNotNull()).select(
+                F.lit(child).alias("_table"), F.lit(column).alias("_column"),
+                F.col(ckey).alias("_ck"), F.col(column).alias("_ref"),
+            )
+            refs = part if refs is None else refs.unionByName(part)
+        parent_key = links[0][2]
         keys = tables[parent].where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_ref"))
         orphans = refs.join(keys, "_ref", "left_anti").distinct()
-        parts.append(_violation(orphans, child, "orphan", column, F.col("_ck"), F.col("_ref")))
+        parts.append(orphans.select(
+            F.col("_table").alias("table_name"),
+            F.lit("orphan").alias("rule"),
+            F.col("_column").alias("column_name"),
+            F.col("_ck").cast("long").alias("row_key"),
+            F.col("_ref").cast("string").alias("value"),
+        ))
     return _union(parts)
 
 
