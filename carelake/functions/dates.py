@@ -23,6 +23,16 @@ def date_lit(value: str | dt.date | Column | None) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)[:10]))
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zone-free TIMESTAMP literal with exactly this wall-clock value.
+
+    ``F.lit(datetime)`` makes a zone-aware timestamp, which the session time
+    zone then shifts when it meets a zone-free column; going through the ISO
+    text keeps the wall clock unchanged under any session zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def timestamp_lit(value: str | dt.datetime | Column | None) -> Column:
     """A zone-free TIMESTAMP literal; None means the current local time."""
     if value is None:
@@ -30,7 +40,7 @@ def timestamp_lit(value: str | dt.datetime | Column | None) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
+        return ntz(value)
     text = str(value)
     if len(text) == 10:
         text += " 00:00:00"

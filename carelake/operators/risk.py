@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..functions.dates import completed_years, iso_weekday
+from ..functions.dates import completed_years, iso_weekday, ntz
 
 OUTCOMES = (S.COMPLETED, *S.LOST_STATUSES)
 FEATURES = (
@@ -67,7 +67,7 @@ def distinct_bookings(appointments: DataFrame) -> DataFrame:
 
 
 def _history(bookings: DataFrame, key: str, cutoff: dt.datetime, prefix: str) -> DataFrame:
-    past = bookings.where((F.col("appointment_date") < F.lit(cutoff)) & F.col("status").isin(*OUTCOMES))
+    past = bookings.where((F.col("appointment_date") < ntz(cutoff)) & F.col("status").isin(*OUTCOMES))
     return (
         past.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -82,7 +82,7 @@ def feature_rows(candidates: DataFrame, bookings: DataFrame, patients: DataFrame
     """Model features for ``candidates`` using only outcomes before ``cutoff``."""
     cutoff = _as_datetime(cutoff)
     base_rate = (
-        bookings.where((F.col("appointment_date") < F.lit(cutoff)) & F.col("status").isin(*OUTCOMES))
+        bookings.where((F.col("appointment_date") < ntz(cutoff)) & F.col("status").isin(*OUTCOMES))
         .agg(F.avg(F.col("status").isin(*S.LOST_STATUSES).cast("double")).alias("r"))
         .first()["r"]
     )
@@ -119,8 +119,8 @@ def feature_rows(candidates: DataFrame, bookings: DataFrame, patients: DataFrame
 
 def _labelled(bookings: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     return bookings.where(
-        (F.col("appointment_date") >= F.lit(start))
-        & (F.col("appointment_date") < F.lit(end))
+        (F.col("appointment_date") >= ntz(start))
+        & (F.col("appointment_date") < ntz(end))
         & F.col("status").isin(*OUTCOMES)
     ).withColumn("lost", F.col("status").isin(*S.LOST_STATUSES).cast("double"))
 
@@ -148,7 +148,7 @@ def no_show_risk_scores(appointments: DataFrame, patients: DataFrame, as_of, win
     moment = _as_datetime(as_of)
     model = fit_risk_model(appointments, patients, moment, window_days)
     bookings = distinct_bookings(appointments)
-    upcoming = bookings.where(F.col("appointment_date") >= F.lit(moment))
+    upcoming = bookings.where(F.col("appointment_date") >= ntz(moment))
     scored = score(model, feature_rows(upcoming, bookings, patients, moment))
     return scored.select(
         "appointment_id", "patient_id", "provider_id", "appointment_date", "status",

@@ -66,7 +66,9 @@ def commit_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _commit(spark: SparkSession, path: str, folder: str, batch_id: int | None) -> None:
-    row = [(None if batch_id is None else int(batch_id), folder, dt.datetime.now())]
+    # Commit times in UTC, so daylight-saving changes cannot reorder commits.
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = [(None if batch_id is None else int(batch_id), folder, now)]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{path.rstrip('/')}/{COMMITS}"
     )

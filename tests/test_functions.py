@@ -83,3 +83,17 @@ def test_global_rank_orders_nulls_first_and_numbers_ties(spark):
     ordered = [(r.k, r.v) for r in sorted(ranked, key=lambda r: r["rank"])]
     assert ordered == sorted(((k, v) for k, v in [tuple(x) for x in rows]),
                              key=lambda t: (t[0] is not None, t[0] or 0, t[1]))
+
+
+def test_zone_free_literals_ignore_the_session_zone(spark):
+    from carelake.functions.dates import ntz, timestamp_lit
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.range(1).select(ntz(dt.datetime(2025, 7, 1)).alias("a"),
+                                        timestamp_lit("2025-07-01").alias("b")).first()
+            assert row.a == row.b == dt.datetime(2025, 7, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
