@@ -131,11 +131,11 @@ def fit_risk_model(appointments: DataFrame, patients: DataFrame, as_of, window_d
     start = end - dt.timedelta(days=window_days)
     bookings = distinct_bookings(appointments)
     train = feature_rows(_labelled(bookings, start, end), bookings, patients, start)
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="lost", maxIter=100, regParam=0.001),
     ])
-    return pipeline.fit(train)
+    return estimator.fit(train)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
