@@ -15,7 +15,9 @@ file readers because of the leading underscore). Readers follow the log:
   batch id contributes its newest committed folder. A batch id that is
   already committed is skipped, so rerunning a load after a stop neither
   loses nor doubles rows; a replayed stream batch commits a new attempt that
-  replaces the old one for readers.
+  replaces the old one for readers. ``compact_batches`` folds all batches up
+  to an id into one committed folder, so a table fed by thousands of small
+  batches stays cheap to list and read.
 
 Nothing is ever deleted: superseded and uncommitted folders stay on storage,
 invisible to readers, until the owner of the location removes them.
@@ -36,6 +38,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), True),
     T.StructField("folder", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("covers_from", T.LongType(), True),
 ])
 
 
@@ -65,10 +68,12 @@ def commit_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], _LOG_SCHEMA) if log is None else log
 
 
-def _commit(spark: SparkSession, path: str, folder: str, batch_id: int | None) -> None:
+def _commit(spark: SparkSession, path: str, folder: str, batch_id: int | None,
+            covers_from: int | None = None) -> None:
     # Commit times in UTC, so daylight-saving changes cannot reorder commits.
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    row = [(None if batch_id is None else int(batch_id), folder, now)]
+    row = [(None if batch_id is None else int(batch_id), folder, now,
+            None if covers_from is None else int(covers_from))]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{path.rstrip('/')}/{COMMITS}"
     )
@@ -141,29 +146,55 @@ def merge_by_key(delivered: DataFrame, path: str, key: str, schema: T.StructType
 
 # Batch tables -------------------------------------------------------------------------------
 
-def batch_folders(spark: SparkSession, path: str, before: int | None = None,
-                  only: int | None = None) -> dict[int, str]:
-    """Newest committed folder per batch id (optionally only ids below ``before``, or one id)."""
+class BatchParts:
+    """The committed folders that make up a batch table: at most one compacted
+    folder covering batch ids ``covers_from``..``floor``, then the newest
+    attempt of each later batch id."""
+
+    def __init__(self, compacted: tuple[int, int, str] | None, batches: dict[int, str]):
+        self.compacted = compacted
+        self.batches = batches
+
+    @property
+    def folders(self) -> list[str]:
+        head = [self.compacted[2]] if self.compacted else []
+        return head + [self.batches[b] for b in sorted(self.batches)]
+
+    def has(self, batch_id: int) -> bool:
+        if self.compacted and self.compacted[0] <= batch_id <= self.compacted[1]:
+            return True
+        return batch_id in self.batches
+
+
+def batch_parts(spark: SparkSession, path: str, before: int | None = None) -> BatchParts:
+    """Committed parts of the batch table at ``path``, limited to ids below ``before``."""
     log = _log_or_none(spark, path)
     if log is None:
-        return {}
+        return BatchParts(None, {})
     log = log.where(F.col("batch_id").isNotNull())
     if before is not None:
         log = log.where(F.col("batch_id") < before)
-    if only is not None:
-        log = log.where(F.col("batch_id") == only)
     # One row per commit: small metadata, ordered on the driver.
+    rows = log.collect()
+    base = path.rstrip("/")
+    compacted = None
+    packs = [r for r in rows if r["covers_from"] is not None]
+    if packs:
+        best = max(packs, key=lambda r: (r["committed_at"], r["folder"]))
+        compacted = (best["covers_from"], best["batch_id"], f"{base}/{best['folder']}")
     latest: dict[int, tuple] = {}
-    for r in log.collect():
+    for r in rows:
+        if r["covers_from"] is not None or (compacted and r["batch_id"] <= compacted[1]):
+            continue
         stamp = (r["committed_at"], r["folder"])
         if r["batch_id"] not in latest or stamp > latest[r["batch_id"]]:
             latest[r["batch_id"]] = stamp
-    return {b: f"{path.rstrip('/')}/{folder}" for b, (_, folder) in latest.items()}
+    return BatchParts(compacted, {b: f"{base}/{folder}" for b, (_, folder) in latest.items()})
 
 
-def committed_batches(spark: SparkSession, path: str) -> set[int]:
-    """Ids of the committed batches of the batch table at ``path``."""
-    return set(batch_folders(spark, path))
+def committed_batches(spark: SparkSession, path: str) -> BatchParts:
+    """The committed batches of the batch table at ``path``; use ``.has(batch_id)``."""
+    return batch_parts(spark, path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
@@ -181,7 +212,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> bool:
     Returns False, writing nothing, for a committed id. Earlier batches are
     never touched.
     """
-    if int(batch_id) in committed_batches(df.sparkSession, path):
+    if committed_batches(df.sparkSession, path).has(int(batch_id)):
         return False
     write_batch(df, path, batch_id)
     return True
@@ -195,4 +226,27 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: T.StructTy
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of all committed batches (or those with ids below ``before``), in ``schema``."""
-    return read_folders(spark, sorted(batch_folders(spark, path, before).values()), schema)
+    return read_folders(spark, batch_parts(spark, path, before).folders, schema)
+
+
+def compact_batches(spark: SparkSession, path: str, schema: T.StructType, upto: int,
+                    combine=None) -> str | None:
+    """Fold every committed batch with id up to ``upto`` into one committed folder.
+
+    ``combine`` may reduce the rows first (for example, summing per-batch
+    counts). Readers then list one folder instead of one per batch; later
+    batches are unaffected. Nothing is deleted. Returns the new folder, or
+    None when there is nothing to fold.
+    """
+    parts = batch_parts(spark, path, before=upto + 1)
+    if len(parts.folders) < 2:
+        return None
+    first = parts.compacted[0] if parts.compacted else min(parts.batches)
+    rows = read_folders(spark, parts.folders, schema)
+    if combine is not None:
+        rows = combine(rows)
+    base = path.rstrip("/")
+    folder = _new_folder(f"compact-{int(upto)}")
+    rows.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{base}/{folder}")
+    _commit(spark, base, folder, upto, covers_from=first)
+    return f"{base}/{folder}"

@@ -8,7 +8,8 @@ last committed batch, with no row lost, doubled or alerted twice.
 
 ``trigger`` defaults to processing everything available and stopping, the
 mode for scheduled runs; pass ``{"processingTime": "1 minute"}`` for a
-continuously running monitor.
+continuously running monitor. Every ``compact_every`` batches the stores are
+compacted, so the number of folders a batch reads stays bounded.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ from .. import schema as S
 from ..functions.dates import hour_start, iso_weekday
 from ..functions.joins import bounded_broadcast
 from ..functions.numeric import exact_percent
-from ..sources.stored import read_batches, write_batch
+from ..sources.stored import compact_batches, read_batches, write_batch
 from .store import DeltaStore, KeyedStore
 
 AVAILABLE_NOW = {"availableNow": True}
+COMPACT_EVERY = 100
+
+
+def _due(batch_id: int, every: int | None) -> bool:
+    return bool(every) and (int(batch_id) + 1) % every == 0
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,12 +64,15 @@ def audit_store(sink_dir: str) -> KeyedStore:
 
 
 def run_audit_dedup_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                           compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Ingest arriving audit rows into a stored table with one row per log_id."""
     store = audit_store(sink_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.add(batch, batch_id)
+        if _due(batch_id, compact_every):
+            store.compact(batch.sparkSession, batch_id)
 
     return _run(read_stream(spark, source_dir, "audit_logs", max_files_per_trigger), handle, checkpoint, trigger,
                 "audit_dedup_ingest")
@@ -72,7 +81,8 @@ def run_audit_dedup_ingest(spark: SparkSession, source_dir: str, sink_dir: str,
 def run_weekend_update_alerts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
                               action: str = "UPDATE", user_id: str = "app_backend",
                               iso_days: Sequence[int] = (6,), trigger: dict | None = None,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Append one alert per qualifying log_id, however late it arrives; copies raise nothing."""
     store = KeyedStore(f"{sink_dir}/weekend_alerts", "log_id", S.AUDIT_LOGS)
     stream = read_stream(spark, source_dir, "audit_logs", max_files_per_trigger).where(
@@ -81,6 +91,8 @@ def run_weekend_update_alerts(spark: SparkSession, source_dir: str, sink_dir: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.add(batch, batch_id)
+        if _due(batch_id, compact_every):
+            store.compact(batch.sparkSession, batch_id)
 
     return _run(stream, handle, checkpoint, trigger, "weekend_update_alerts")
 
@@ -110,7 +122,8 @@ BURST_SCHEMA = T.StructType([
 
 
 def run_daily_access_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                            compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep per-day counts of distinct accesses by table and action as rows arrive.
 
     New log ids of each batch (copies removed against everything stored
@@ -127,6 +140,9 @@ def run_daily_access_counts(spark: SparkSession, source_dir: str, sink_dir: str,
             .agg(F.count(F.lit(1)).alias("accesses")),
             batch_id,
         )
+        if _due(batch_id, compact_every):
+            rows.compact(batch.sparkSession, batch_id)
+            deltas.compact(batch.sparkSession, batch_id)
 
     return _run(read_stream(spark, source_dir, "audit_logs", max_files_per_trigger), handle, checkpoint, trigger,
                 "daily_access_counts")
@@ -139,7 +155,8 @@ def daily_access_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def run_access_bursts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
                       min_accesses: int = 50, trigger: dict | None = None,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None,
+                      compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Alert once when an account-hour reaches ``min_accesses`` distinct accesses.
 
     Each batch adds its new log ids to per-(account, hour) deltas; an alert is
@@ -172,6 +189,10 @@ def run_access_bursts(spark: SparkSession, source_dir: str, sink_dir: str, check
             .select("user_id", "hour_start", F.lit(int(batch_id)).cast("long").alias("alert_batch"))
         )
         write_batch(crossed, alert_path, batch_id)
+        if _due(batch_id, compact_every):
+            rows.compact(spark_, batch_id)
+            deltas.compact(spark_, batch_id)
+            compact_batches(spark_, alert_path, ALERT_SCHEMA, batch_id)
 
     return _run(read_stream(spark, source_dir, "audit_logs", max_files_per_trigger), handle, checkpoint, trigger,
                 "access_bursts")
@@ -207,7 +228,8 @@ LEAKAGE_SCHEMA = T.StructType([
 
 def run_specialty_leakage(spark: SparkSession, source_dir: str, providers: DataFrame, sink_dir: str,
                           checkpoint: str, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep booked, completed and lost counts per specialty as bookings arrive.
 
     Bookings are deduplicated by appointment_id across the whole stream; the
@@ -232,6 +254,9 @@ def run_specialty_leakage(spark: SparkSession, source_dir: str, providers: DataF
             )
         )
         deltas.add(delta, batch_id)
+        if _due(batch_id, compact_every):
+            rows.compact(batch.sparkSession, batch_id)
+            deltas.compact(batch.sparkSession, batch_id)
 
     return _run(read_stream(spark, source_dir, "appointments", max_files_per_trigger), handle, checkpoint, trigger,
                 "specialty_leakage")

@@ -19,6 +19,10 @@ so no row is ever dropped for lateness.
 
 ``DeltaStore`` keeps per-batch partial aggregates; the live totals are their
 sum, a small aggregate over small inputs.
+
+Both stores can be compacted: the batches up to an id are folded into one
+folder (deltas are summed first), so a monitor that has run for thousands of
+micro-batches still reads a handful of folders.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.stored import read_batches, write_batch
+from ..sources.stored import compact_batches, read_batches, write_batch
 
 
 
@@ -61,6 +65,10 @@ class KeyedStore:
         """All stored rows, one per key."""
         return read_batches(spark, self.path, self.schema)
 
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Fold batches up to ``upto`` into one folder, kept sorted by key within files."""
+        compact_batches(spark, self.path, self.schema, upto, lambda df: df.sortWithinPartitions(self.key))
+
 
 class DeltaStore:
     """Per-batch partial counts whose sum is the live result."""
@@ -77,7 +85,12 @@ class DeltaStore:
 
     def totals(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Summed counts per key, over all batches or those with ids below ``before``."""
+        return self._sum(read_batches(spark, self.path, self.schema, before))
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Replace the deltas of batches up to ``upto`` by their sums, one row per key."""
+        compact_batches(spark, self.path, self.schema, upto, self._sum)
+
+    def _sum(self, rows: DataFrame) -> DataFrame:
         measures = [f.name for f in self.schema.fields if f.name not in self.keys]
-        return read_batches(spark, self.path, self.schema, before).groupBy(*self.keys).agg(
-            *[F.sum(m).cast("long").alias(m) for m in measures]
-        )
+        return rows.groupBy(*self.keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])

@@ -115,3 +115,23 @@ def test_replacing_a_snapshot_deletes_nothing(spark, scratch):
     write_snapshot(_audit(spark, [3]), path)
     assert [r.log_id for r in read_snapshot(spark, path, S.AUDIT_LOGS).collect()] == [3]
     assert sorted(r.log_id for r in spark.read.schema(S.AUDIT_LOGS).parquet(first).collect()) == [1, 2]
+
+
+def test_compaction_keeps_rows_and_committed_ids(spark, scratch):
+    from carelake.sources.stored import batch_parts, compact_batches
+
+    path = f"{scratch}/audit"
+    for b in range(4):
+        append_batch(_audit(spark, [10 * b + 1, 10 * b + 2]), path, b)
+    before = sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS).collect())
+    assert compact_batches(spark, path, S.AUDIT_LOGS, upto=2) is not None
+    parts = batch_parts(spark, path)
+    assert len(parts.folders) == 2 and parts.has(0) and parts.has(2) and parts.has(3)
+    assert sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS).collect()) == before
+    assert not append_batch(_audit(spark, [99]), path, 1)
+    assert append_batch(_audit(spark, [41]), path, 4)
+    compact_batches(spark, path, S.AUDIT_LOGS, upto=4)
+    assert len(batch_parts(spark, path).folders) == 1
+    assert sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS).collect()) == before + [41]
+    assert sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS, before=3).collect()) == [
+        1, 2, 11, 12, 21, 22]
