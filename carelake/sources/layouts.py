@@ -6,7 +6,9 @@
 
 Rows are range partitioned and sorted on the path's columns before writing,
 so each file covers a narrow key range and Parquet's per-row-group min/max
-statistics let a filter on one patient skip almost every file. Audit folders
+statistics let a filter on one patient skip almost every file. The table's
+primary key ends the ordering, so even a patient holding a third of all rows
+with a single diagnosis is split across many tasks and files. Audit folders
 per date let a filter on a day read one folder (partition pruning). NULL keys
 sort first and stay in their own range; a NULL date lands in Spark's default
 partition folder. Nothing is dropped or changed.
@@ -32,7 +34,7 @@ DATE_FOLDER = {"audit_logs": ("access_date", "accessed_at")}
 def write_clustered(df: DataFrame, root: str, name: str, max_records_per_file: int = 5_000_000) -> str:
     """Write ``df`` as table ``name`` under ``root`` in its clustered layout, as a
     new committed snapshot; returns the snapshot folder."""
-    keys = [F.asc_nulls_first(k) for k in CLUSTER_KEYS[name]]
+    keys = [F.asc_nulls_first(k) for k in (*CLUSTER_KEYS[name], S.PRIMARY_KEYS[name])]
     data = conform(df, name)
     writer_cols = []
     if name in DATE_FOLDER:
