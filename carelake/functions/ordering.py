@@ -21,6 +21,26 @@ from ..session import checkpoint_root
 
 _POS = "_carelake_pos"
 _PART = "_carelake_part"
+_TIE = "_carelake_tie"
+
+
+def range_ordered(df: DataFrame, order: Sequence[Column], num_partitions: int) -> DataFrame:
+    """``df`` range partitioned and sorted on ``order``, with its partition id
+    and in-partition position (columns ``_carelake_part`` and ``_carelake_pos``).
+
+    Rows equal on every ordering column would all fall into one range; a
+    per-row tie-breaker lets the range bounds split them. It only orders rows
+    the caller treats as interchangeable.
+    """
+    full = [*order, F.asc(_TIE)]
+    return (
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .repartitionByRange(num_partitions, *full)
+        .sortWithinPartitions(*full)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+        .drop(_TIE)
+    )
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
@@ -34,13 +54,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    ordered = ordered.checkpoint(eager=True)
+    ordered = range_ordered(df, order, n).checkpoint(eager=True)
     # monotonically_increasing_id packs the partition in the upper bits, so
     # the low 33 bits give the position inside the sorted partition.
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)

@@ -97,3 +97,14 @@ def test_zone_free_literals_ignore_the_session_zone(spark):
             assert row.a == row.b == dt.datetime(2025, 7, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_range_ordering_splits_identical_rows_across_partitions(spark):
+    from carelake.functions.ordering import range_ordered
+
+    df = spark.createDataFrame([(1, "same")] * 3000 + [(i, "other") for i in range(3000)], "k int, v string")
+    laid = range_ordered(df.repartition(4), [F.asc("k"), F.asc("v")], 6)
+    parts = laid.where(F.col("v") == "same").select("_carelake_part").distinct().count()
+    assert parts >= 3
+    ranked = global_rank(df.repartition(4), [F.asc("k"), F.asc("v")], num_partitions=6)
+    assert sorted(r["rank"] for r in ranked.select("rank").collect()) == list(range(1, 6001))
