@@ -8,6 +8,9 @@ from carelake.functions import dates, draws, numeric, text
 from carelake.functions.ordering import global_rank
 
 
+# Names and values below are made up for the tests.
+
+
 def _one(spark, col):
     return spark.range(1).select(col.alias("v")).first().v
 

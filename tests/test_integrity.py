@@ -8,6 +8,9 @@ from carelake import schema as S
 from carelake.operators import integrity as I
 
 
+# Patients, clinicians, e-mails and records below are made up for the tests.
+
+
 def _tables(spark, **rows):
     return {name: spark.createDataFrame(rows.get(name, []), S.SCHEMAS[name]) for name in S.TABLE_NAMES}
 

@@ -10,6 +10,7 @@ from carelake.operators import findings
 from carelake.operators import reports as R
 
 D, T = dt.date, dt.datetime
+# Names, notes and bookings below are made up for the tests.
 
 
 def df(spark, name, rows):

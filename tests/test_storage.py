@@ -14,6 +14,7 @@ from carelake.sources.stored import (append_batch, merge_by_key, read_batches, r
 from carelake.sources.tables import scan_table
 
 
+# Audit rows below are made up for the tests.
 def _audit(spark, ids, day=6):
     rows = [(i, "u", "SELECT", "patients", i, dt.datetime(2024, 1, day, 10)) for i in ids]
     return spark.createDataFrame(rows, S.AUDIT_LOGS)
