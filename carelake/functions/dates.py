@@ -77,6 +77,25 @@ def past_anniversary(birth: str | Column, as_of: Column, years: int) -> Column:
     return F.add_months(_c(birth), 12 * years) < as_of
 
 
+def anniversary_floor(as_of, years: int) -> dt.date | None:
+    """The latest birth date that can be strictly past its ``years``-th
+    anniversary on ``as_of``: ``as_of`` minus ``years`` calendar years, with
+    29 February moved to 28 February. None when ``as_of`` is not a fixed date.
+
+    ``past_anniversary`` implies ``birth <= anniversary_floor``; the bound is a
+    plain comparison with a literal, so it reaches the Parquet reader.
+    """
+    if as_of is None or isinstance(as_of, Column):
+        return None
+    day = as_of.date() if isinstance(as_of, dt.datetime) else as_of
+    if not isinstance(day, dt.date):
+        day = dt.date.fromisoformat(str(day)[:10])
+    year = day.year - years
+    if day.month == 2 and day.day == 29 and not (year % 4 == 0 and (year % 100 != 0 or year % 400 == 0)):
+        return dt.date(year, 2, 28)
+    return dt.date(year, day.month, day.day)
+
+
 def hour_start(ts: str | Column) -> Column:
     """The stored time truncated to its clock hour, kept zone-free."""
     return F.date_trunc("hour", _c(ts)).cast("timestamp_ntz")

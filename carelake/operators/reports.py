@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..functions.dates import completed_years, date_lit, iso_weekday, past_anniversary
+from ..functions.dates import anniversary_floor, completed_years, date_lit, iso_weekday, past_anniversary
 from ..functions.joins import bounded_broadcast
 from ..functions.numeric import exact_mean, exact_percent, round_half_up, truncated_percent
 from ..functions.text import contains_any, full_name
@@ -98,12 +98,18 @@ def age_cohort(patients: DataFrame, as_of=None, years: int = 50,
     As first written the report also grouped by birth date, so most counts are
     1 and an ``age`` column is shown; ``by=('blood_type',)`` gives one total
     per blood type. ``as_of`` defaults to today. The age test is applied to
-    rows before grouping, which is equivalent and lets the scan skip rows.
+    rows before grouping, which is equivalent, and a birth-date bound it
+    implies is pushed to the Parquet scan.
     """
     day = date_lit(as_of)
     by = list(by)
+    cond = F.col("date_of_birth").isNotNull() & past_anniversary("date_of_birth", day, years)
+    floor = anniversary_floor(as_of, years)
+    if floor is not None:
+        # Implied by the test above, but a plain bound the Parquet reader can use.
+        cond = cond & (F.col("date_of_birth") <= F.lit(floor))
     counted = (
-        patients.where(F.col("date_of_birth").isNotNull() & past_anniversary("date_of_birth", day, years))
+        patients.where(cond)
         .groupBy(*by)
         .agg(F.count(F.lit(1)).alias("total_patient"))
     )

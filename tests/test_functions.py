@@ -111,3 +111,18 @@ def test_range_ordering_splits_identical_rows_across_partitions(spark):
     assert parts >= 3
     ranked = global_rank(df.repartition(4), [F.asc("k"), F.asc("v")], num_partitions=6)
     assert sorted(r["rank"] for r in ranked.select("rank").collect()) == list(range(1, 6001))
+
+
+def test_anniversary_floor_bounds_the_exact_test(spark):
+    from carelake.functions.dates import anniversary_floor
+
+    assert anniversary_floor("2024-02-29", 50) == dt.date(1974, 2, 28)
+    assert anniversary_floor("2024-02-29", 52) == dt.date(1972, 2, 29)
+    assert anniversary_floor(dt.date(2025, 7, 1), 50) == dt.date(1975, 7, 1)
+    assert anniversary_floor(None, 50) is None
+    births = [dt.date(1970, 1, 1) + dt.timedelta(days=i) for i in range(0, 4000, 3)]
+    df = spark.createDataFrame([(b,) for b in births], "b date")
+    for as_of in (dt.date(2024, 2, 29), dt.date(2023, 3, 1), dt.date(2022, 2, 28)):
+        floor = anniversary_floor(as_of, 50)
+        bad = df.where(dates.past_anniversary("b", F.lit(as_of), 50) & (F.col("b") > F.lit(floor))).count()
+        assert bad == 0

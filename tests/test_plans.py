@@ -44,3 +44,8 @@ def test_capacity_leakage_aggregates_before_joining(spark, data_dir):
     # The bookings scan feeds a partial aggregate before any join.
     assert tree.index("HashAggregate") < tree.rindex("Scan parquet")
     assert "ReadSchema: struct<provider_id:bigint,status:string>" in plan
+
+
+def test_age_cohort_pushes_a_birth_date_bound(spark, data_dir):
+    plan = _plan(reports.age_cohort(spark, f"{data_dir}/sf0.01"))
+    assert "LessThanOrEqual(date_of_birth,1975-07-01)" in plan
