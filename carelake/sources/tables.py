@@ -53,19 +53,14 @@ def register_views(tables: Mapping[str, DataFrame]) -> DataFrame:
     The row counts of all views are computed in a single job.
     """
     spark = next(iter(tables.values())).sparkSession
-    parts = []
+    widths = {}
     for name, df in tables.items():
         typed = conform(df, name)
         typed.createOrReplaceTempView(name)
-        parts.append(
-            spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("view_name"), "rows", F.lit(len(typed.columns)).alias("columns")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        widths[name] = len(typed.columns)
+    counted = count_rows({name: spark.table(name) for name in tables}, label="view_name")
+    width = F.create_map(*[x for name, n in widths.items() for x in (F.lit(name), F.lit(n))])
+    return counted.select("view_name", "rows", F.element_at(width, F.col("view_name")).alias("columns"))
 
 
 def replace_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
