@@ -30,14 +30,14 @@ from .common import record_batches, stored, utf8
 
 PASSAGE = 12
 STRIDE = 4
-RANK = 64
+RANK = 128
 OVERSAMPLE = 16
 ITEMS = 4_000
 FIT_DOCUMENTS = 2_000
 LEAST_WORDS = 6
 # A passage is looked up if this many of its words occur in the benchmark at all.
-KNOWN_WORDS = 8
-MIN_COSINE = 0.6
+KNOWN_WORDS = 9
+MIN_COSINE = 0.75
 MIN_COMMON = 0.7
 MIN_ANSWER = 0.5
 
@@ -167,21 +167,23 @@ def _search(docs: DataFrame, items: list[dict], numbers: _Numbers, idf: np.ndarr
         if not len(starts):
             return
         padded = np.append(ids, np.full(PASSAGE, -1, np.int32))
-        words, best = None, {}
+        words, best, tried = None, {}, set()
         for block in np.array_split(starts, -(-len(starts) // 512)):
             vectors = space[padded[block[:, None] + np.arange(PASSAGE)]].sum(axis=1)
             cosine = vectors @ targets / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             for w, p in zip(*np.nonzero(cosine >= MIN_COSINE)):
                 n, start = owner[p], int(block[w]) - offset[p]
-                if n in best and best[n][0] >= 1:
+                if (n, start // STRIDE) in tried or n in best and best[n][0] >= 1:
                     continue
+                tried.add((n, start // STRIDE))
                 words = words or words_of(raw)
-                slack = max(STRIDE, len(texts[n]) // 4)
+                slack = max(2 * STRIDE, len(texts[n]) // 4)
                 region = words[max(0, start - slack) : start + len(texts[n]) + slack]
+                if len(needed[n].intersection(region)) < MIN_ANSWER * len(needed[n]):
+                    continue
                 common = common_words(texts[n], region) / len(texts[n])
                 if common >= MIN_COMMON and common > best.get(n, (0,))[0]:
-                    if len(needed[n] & set(region)) >= MIN_ANSWER * len(needed[n]):
-                        best[n] = common, float(cosine[w, p]), max(0, start)
+                    best[n] = common, float(cosine[w, p]), max(0, start)
         for n, found in best.items():
             yield keys[n], *found
 
