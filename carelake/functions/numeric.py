@@ -16,7 +16,7 @@ def exact_mean(c: str | Column) -> Column:
     ``avg`` of an integer is a double, and rounding a double at .x5 can go
     either way; a decimal mean rounds half away from zero as written.
     """
-    return F.avg(_c(c).cast("decimal(20,0)"))
+    return F.avg(_c(c).cast("decimal(20,10)"))
 
 
 def round_half_up(c: str | Column, digits: int) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import hour_start, iso_weekday
+from ..session import checkpoint_root
 
 AUDIT_COLUMNS = ("log_id", "user_id", "action", "table_name", "record_id", "accessed_at")
 WEEKEND = (6, 7)
@@ -107,10 +108,12 @@ def patient_access_trail(audit_logs: DataFrame, patients: DataFrame, appointment
     """Resolve each audit entry to the patient whose row it touched.
 
     Audit rows are first reduced to one per log_id (copies arrive again), then
-    joined on (table_name, record_id) to the grouped targets; adaptive
+    joined on (table_name, record_id) to the grouped targets. These are
+    checkpointed first, so that both sides are shuffled for the join and adaptive
     execution splits the partition of a record that is read very often.
     """
-    targets = access_targets(patients, appointments, medical_records, prescriptions)
+    checkpoint_root(audit_logs.sparkSession)
+    targets = access_targets(patients, appointments, medical_records, prescriptions).checkpoint()
     entries = distinct_log_rows(
         audit_logs.where(
             F.col("record_id").isNotNull()

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.dates import completed_years, date_lit, month_start, timestamp_lit
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import exact_percent
 from ..functions.ordering import global_rank
 from ..functions.text import full_name, normalized_code, normalized_drug
@@ -47,7 +46,7 @@ def off_label_prescriptions(medical_records: DataFrame, prescriptions: DataFrame
         .alias("expected_medication")
     )
     return (
-        matched.join(bounded_broadcast(usual), "diagnosis_code")
+        matched.join(usual, "diagnosis_code")
         .where(F.col("drug") != F.col("expected_medication"))
         .select("prescription_id", "record_id", "diagnosis_code", "medication_name", "expected_medication")
         .dropDuplicates(["prescription_id"])
@@ -59,7 +58,7 @@ def diagnosis_mix_by_specialty(providers: DataFrame, medical_records: DataFrame)
     charts = medical_records.where(F.col("provider_id").isNotNull() & F.col("diagnosis_code").isNotNull()).select(
         "record_id", "provider_id", normalized_code("diagnosis_code").alias("diagnosis_code")
     )
-    staff = bounded_broadcast(
+    staff = (
         providers.where(F.col("provider_id").isNotNull()).select("provider_id", "specialty")
     )
     mix = (
@@ -151,7 +150,7 @@ def monthly_specialty_leakage(providers: DataFrame, appointments: DataFrame) ->
             F.count_if(_lost()).alias("l"),
         )
     )
-    staff = bounded_broadcast(
+    staff = (
         providers.where(F.col("provider_id").isNotNull()).select("provider_id", "specialty")
     )
     grouped = (
@@ -314,7 +313,7 @@ def slot_leakage(appointments: DataFrame) -> DataFrame:
 
 def provider_leakage_trend(providers: DataFrame, appointments: DataFrame, trailing_months: int = 3) -> DataFrame:
     """Each clinician's monthly lost share next to the mean of their previous
-    ``trailing_months`` monthly shares, to spot schedules that are getting worse.
+    ``trailing_months`` calendar months, to spot schedules that are getting worse.
 
     Bookings are first reduced to one row per (provider, month); the window
     then runs per provider over at most a few dozen monthly rows, so no
@@ -329,10 +328,11 @@ def provider_leakage_trend(providers: DataFrame, appointments: DataFrame, traili
         )
         .withColumn("leakage_rate", exact_percent("lost_visit", "total_visit", 2))
     )
-    staff = bounded_broadcast(
+    staff = (
         providers.where(F.col("provider_id").isNotNull()).select("provider_id", "specialty")
     )
-    trailing = Window.partitionBy("provider_id").orderBy("month").rowsBetween(-trailing_months, -1)
+    number = F.year("month") * 12 + F.month("month")
+    trailing = Window.partitionBy("provider_id").orderBy(number).rangeBetween(-trailing_months, -1)
     return (
         monthly.join(staff, "provider_id")
         .select(

@@ -54,7 +54,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("patient_id", F.col("patient_id").alias("label")).distinct().checkpoint(eager=True)
     edges = edges.checkpoint(eager=True)
     while True:
-        link_label = edges.join(labels, "patient_id").groupBy("link").agg(F.min("label").alias("label"))
+        link_label = edges.join(labels, "patient_id").groupBy("link").agg(F.min("label").alias("label")).checkpoint()
         offered = edges.join(link_label, "link").select("patient_id", "label")
         merged = labels.unionByName(offered).groupBy("patient_id").agg(F.min("label").alias("label"))
         # Pointer jumping: a label is itself a node of the same component, so
@@ -80,7 +80,7 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     """One row per patient_id: cluster_id (least patient_id of its cluster) and cluster_size."""
     nodes = patients.where(F.col("patient_id").isNotNull()).select("patient_id")
     labels = connected_labels(nodes, link_edges(patients))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
     return labels.join(sizes, "label").select(
         "patient_id", F.col("label").alias("cluster_id"), "cluster_size"
     )

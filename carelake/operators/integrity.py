@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.dates import timestamp_lit
 from ..functions.ordering import global_rank
+from ..session import checkpoint_root
 
 def _violation(df: DataFrame, table: str, rule: str, column: str | Column, key: Column, value: Column) -> DataFrame:
     col = F.lit(column) if isinstance(column, str) else column
@@ -67,6 +68,7 @@ def check_unique_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     least and greatest key holding it differ, found by one grouped min/max.
     """
     parts = []
+    checkpoint_root(next(iter(tables.values())).sparkSession)
     for name, column in S.UNIQUE_COLUMNS:
         if name not in tables:
             continue
@@ -77,6 +79,7 @@ def check_unique_values(tables: Mapping[str, DataFrame]) -> DataFrame:
             .agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
             .where(F.col("lo") != F.col("hi"))
             .select(column)
+            .checkpoint()  # else a value on very many rows could not be split in the join
         )
         holders = pairs.join(shared, column, "left_semi").distinct()
         parts.append(_violation(holders, name, "repeated_value", column, F.col(key), F.col(column)))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.dates import anniversary_floor, completed_years, date_lit, iso_weekday, past_anniversary
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import exact_mean, exact_percent, round_half_up, truncated_percent
 from ..functions.text import contains_any, full_name
 
@@ -201,7 +200,7 @@ def note_keyword_profile(providers: DataFrame, medical_records: DataFrame,
         & contains_any("clinical_notes", keywords, ignore_case)
         & F.col("provider_id").isNotNull()
     ).select("provider_id", "clinical_notes", "type_of_record")
-    authors = bounded_broadcast(
+    authors = (
         providers.where(F.col("provider_id").isNotNull()).select(
             "provider_id", full_name("first_name", "last_name", " ").alias("provider_name"), "specialty"
         )
@@ -254,7 +253,7 @@ def low_volume_specialties(providers: DataFrame, appointments: DataFrame, below:
     if include_empty:
         joined = staff.join(per_provider, "provider_id", "left")
     else:
-        joined = per_provider.join(bounded_broadcast(staff), "provider_id")
+        joined = per_provider.join(staff, "provider_id")
     return (
         joined.groupBy("specialty")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_visit"))

@@ -1,4 +1,4 @@
--- Monthly lost share per clinician with the mean of the previous three monthly shares.
+-- Monthly lost share per clinician with the mean of the previous three calendar months.
 WITH m AS (
   SELECT a.provider_id, CAST(date_trunc('month', a.appointment_date) AS DATE) AS month, count(*) AS total_visit,
          count(*) FILTER (WHERE a.status IN ('canceled', 'no_show')) AS lost_visit
@@ -12,7 +12,7 @@ r AS (
   FROM m JOIN providers p ON m.provider_id = p.provider_id
 ),
 t AS (
-  SELECT *, avg(rate) OVER (PARTITION BY provider_id ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS tr
+  SELECT *, avg(rate) OVER (PARTITION BY provider_id ORDER BY year(month) * 12 + month(month) RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING) AS tr
   FROM r
 )
 SELECT provider_id, specialty, month, total_visit, lost_visit, rate::DOUBLE AS leakage_rate,

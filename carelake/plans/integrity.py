@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 from ..operators import integrity as I
-from ..sources.stored import snapshot_folder, write_snapshot
-from ..sources.tables import count_rows, load_tables, read_written, table_path
+from ..sources.runs import finish_run, latest_run, new_run, write_table
+from ..sources.tables import count_rows, load_tables, read_written, replace_tables, table_path
 from .common import output_root
 
 __all__ = [
@@ -59,7 +59,8 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Collapse copies, then split each table into clean and quarantined rows.
 
-    Each table is written once, as a snapshot of ``<out>/<table>.parquet``
+    Each table without copies is stored once, so every rule reads that copy.
+    The split tables are written to ``<table>.parquet`` in a new run folder,
     partitioned by ``row_status``: the ``row_status=clean`` folder holds the
     clean rows unchanged, ``row_status=quarantined`` the rule-breaking rows
     with their ``rules``. The quarantine index is written first and read
@@ -67,12 +68,13 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = N
     result. Returns the index: one row per quarantined (table_name, row_key)
     with its sorted rules.
     """
-    out = out_root or output_root(spark, "quarantine")
-    collapsed = I.collapse_copies(load_tables(spark, root))
+    out = new_run(out_root or output_root(spark, "quarantine"))
+    collapsed = read_written(spark, replace_tables(I.collapse_copies(load_tables(spark, root)), f"{out}/collapsed"))
     index_path = f"{out}/quarantine_index"
-    index = spark.read.parquet(write_snapshot(I.quarantine_index(collapsed), index_path))
+    index = spark.read.parquet(write_table(I.quarantine_index(collapsed), index_path))
     for name, labelled in I.label_rows(collapsed, index).items():
-        write_snapshot(labelled, table_path(out, name), partition_by=["row_status"])
+        write_table(labelled, table_path(out, name), partition_by=["row_status"])
+    finish_run(spark, out)
     return index
 
 
@@ -85,7 +87,7 @@ def read_split(spark: SparkSession, out_root: str, name: str, status: str = "cle
     declared = S.schema_of(name)
     schema = T.StructType([*declared.fields, T.StructField("rules", T.ArrayType(T.StringType())),
                            T.StructField("row_status", T.StringType())])
-    df = spark.read.schema(schema).parquet(snapshot_folder(spark, table_path(out_root, name)))
+    df = spark.read.schema(schema).parquet(table_path(latest_run(spark, out_root), name))
     df = df.where(F.col("row_status") == status)
     cols = [f.name for f in declared.fields]
     return df.select(*cols) if status == "clean" else df.select(*cols, "rules")
@@ -97,21 +99,21 @@ def delete_patients(spark: SparkSession, root: str, patient_ids: DataFrame, out_
     If any booking still refers to a listed patient the deletion is refused:
     the blocking bookings are written to ``<out>/blockers`` and no table is
     written. Otherwise the three tables the cascade changes are written to
-    ``<out>`` (never over ``root``); the other three are unchanged.
+    a new run folder (never over ``root``); the other three stay at ``root`` as they are.
     Returns one row per table: table_name, rows_before, rows_after, blocked.
     """
-    out = out_root or output_root(spark, "cascade_delete")
+    out = new_run(out_root or output_root(spark, "cascade_delete"))
     tables = load_tables(spark, root)
     ids_path = f"{out}/patient_ids"
-    ids = spark.read.parquet(write_snapshot(patient_ids.select(F.col("patient_id").cast("long")), ids_path))
+    ids = spark.read.parquet(write_table(patient_ids.select(F.col("patient_id").cast("long")), ids_path))
     blockers, survivors = I.cascade_delete(tables, ids)
     blocked = blockers.limit(1).count() > 0
     after = dict(tables)
     if blocked:
-        write_snapshot(blockers, f"{out}/blockers")
+        write_table(blockers, f"{out}/blockers")
     else:
-        after.update(read_written(spark, {name: write_snapshot(df, table_path(out, name))
-                                          for name, df in survivors.items()}))
+        after.update(read_written(spark, {name: write_table(df, table_path(out, name)) for name, df in survivors.items()}))
+    finish_run(spark, out)
     before = count_rows(tables, count_label="rows_before")
     return before.join(count_rows(after, count_label="rows_after"), "table_name").select(
         "table_name", "rows_before", "rows_after", F.lit(blocked).alias("blocked")

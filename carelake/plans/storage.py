@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import integrity as I
 from ..operators import reports as R
 from ..sources import layouts
-from ..sources.stored import write_snapshot
+from ..sources.runs import finish_run, new_run, write_table
 from ..sources.tables import count_rows, load_tables, read_written, register_views, replace_tables, scan_table
 from .common import output_root, reporting_moment
 
@@ -29,9 +29,10 @@ def ingest_clinic_extracts(spark: SparkSession, root: str, out_root: str | None
     Returns table_name, rows_read, rows_written and violations, the number of
     integrity-report rows for that table computed on the written tables.
     """
-    out = out_root or output_root(spark, "ingest")
+    out = new_run(out_root or output_root(spark, "ingest"))
     raw = load_tables(spark, root)
     written = read_written(spark, replace_tables(I.collapse_copies(raw), out))
+    finish_run(spark, out)
     read = count_rows(raw, count_label="rows_read")
     kept = count_rows(written, count_label="rows_written")
     violations = I.integrity_report(written).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
@@ -44,16 +45,19 @@ def ingest_clinic_extracts(spark: SparkSession, root: str, out_root: str | None
 
 
 def reload_clinic_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Drop and rewrite all six tables under the output location; rows read back per table."""
-    out = out_root or output_root(spark, "reload")
-    return count_rows(read_written(spark, replace_tables(load_tables(spark, root), out)))
+    """Write all six tables anew as a run that replaces earlier ones; rows read back per table."""
+    out = new_run(out_root or output_root(spark, "reload"))
+    written = read_written(spark, replace_tables(load_tables(spark, root), out))
+    finish_run(spark, out)
+    return count_rows(written)
 
 
 def write_clustered_layouts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Store bookings, charts and audit rows in their access-path layouts; rows read back per table."""
-    out = out_root or output_root(spark, "layouts")
+    out = new_run(out_root or output_root(spark, "layouts"))
     folders = {name: layouts.write_clustered(scan_table(spark, root, name), out, name)
                for name in layouts.CLUSTER_KEYS}
+    finish_run(spark, out)
     return count_rows(read_written(spark, folders))
 
 
@@ -101,9 +105,9 @@ def report_frames(spark: SparkSession, root: str, as_of=None) -> dict[str, DataF
 
 
 def publish_clinic_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write each report to ``<out>/<report>`` as a new snapshot that replaces earlier
-    output for readers; rows written per report."""
-    out = out_root or output_root(spark, "reports")
+    """Write each report to a folder named after it, in a run that replaces earlier ones; rows written per report."""
+    out = new_run(out_root or output_root(spark, "reports"))
     frames = report_frames(spark, root)
-    folders = {name: write_snapshot(frames[name], f"{out}/{name}") for name in REPORTS}
+    folders = {name: write_table(frames[name], f"{out}/{name}") for name in REPORTS}
+    finish_run(spark, out)
     return count_rows({name: spark.read.parquet(folder) for name, folder in folders.items()}, label="report")

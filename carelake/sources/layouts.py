@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from .stored import read_snapshot, write_snapshot
+from .runs import write_table
 from .tables import conform, table_path
 
 CLUSTER_KEYS: dict[str, tuple[str, ...]] = {
@@ -43,11 +43,11 @@ def write_clustered(df: DataFrame, root: str, name: str, max_records_per_file: i
         keys = [F.asc_nulls_first(folder), *keys]
         writer_cols = [folder]
     laid = data.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return write_snapshot(laid, table_path(root, name), partition_by=writer_cols,
+    return write_table(laid, table_path(root, name), partition_by=writer_cols,
                           max_records_per_file=max_records_per_file)
 
 
 def read_clustered(spark, root: str, name: str) -> DataFrame:
     """Read a clustered table back with its declared columns (folder columns dropped)."""
-    df = read_snapshot(spark, table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in S.schema_of(name).fields])

@@ -15,9 +15,9 @@ file readers because of the leading underscore). Readers follow the log:
   batch id contributes its newest committed folder. A batch id that is
   already committed is skipped, so rerunning a load after a stop neither
   loses nor doubles rows; a replayed stream batch commits a new attempt that
-  replaces the old one for readers. ``compact_batches`` folds all batches up
-  to an id into one committed folder, so a table fed by thousands of small
-  batches stays cheap to list and read.
+  replaces the old one for readers. ``compact_batches`` folds the batches
+  since the last compaction into one committed folder, so a table fed by
+  thousands of small batches stays cheap to list and read.
 
 Nothing is ever deleted: superseded and uncommitted folders stay on storage,
 invisible to readers, until the owner of the location removes them.
@@ -38,7 +38,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), True),
     T.StructField("folder", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
-    T.StructField("covers_from", T.LongType(), True),
+    T.StructField("folded", T.ArrayType(T.LongType()), True),
 ])
 
 
@@ -47,12 +47,6 @@ def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
 
-# Locations found without a commit log by this process: plain files or folders
-# (delivered extracts). Remembering them spares a failed read on every scan;
-# committing a snapshot to such a location through this module forgets it.
-_PLAIN_LOCATIONS: set[str] = set()
-
-
 def _log_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(_LOG_SCHEMA).parquet(f"{path.rstrip('/')}/{COMMITS}")
@@ -69,11 +63,11 @@ def commit_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _commit(spark: SparkSession, path: str, folder: str, batch_id: int | None,
-            covers_from: int | None = None) -> None:
+            folded: Sequence[int] | None = None) -> None:
     # Commit times in UTC, so daylight-saving changes cannot reorder commits.
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = [(None if batch_id is None else int(batch_id), folder, now,
-            None if covers_from is None else int(covers_from))]
+            None if folded is None else [int(b) for b in folded])]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{path.rstrip('/')}/{COMMITS}"
     )
@@ -98,18 +92,14 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{folder}")
     _commit(df.sparkSession, path, folder, None)
-    _PLAIN_LOCATIONS.discard(path)
     return f"{path}/{folder}"
 
 
 def snapshot_folder(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed snapshot of ``path``, or None if it has none."""
     key = path.rstrip("/")
-    if key in _PLAIN_LOCATIONS:
-        return None
     log = _log_or_none(spark, key)
     if log is None:
-        _PLAIN_LOCATIONS.add(key)
         return None
     row = (
         log.where(F.col("batch_id").isNull())
@@ -147,49 +137,38 @@ def merge_by_key(delivered: DataFrame, path: str, key: str, schema: T.StructType
 # Batch tables -------------------------------------------------------------------------------
 
 class BatchParts:
-    """The committed folders that make up a batch table: at most one compacted
-    folder covering batch ids ``covers_from``..``floor``, then the newest
-    attempt of each later batch id."""
+    """The committed folders that make up a batch table: compacted folders, each
+    with the exact batch ids folded into it, then the newest attempt of every
+    other batch id."""
 
-    def __init__(self, compacted: tuple[int, int, str] | None, batches: dict[int, str]):
-        self.compacted = compacted
+    def __init__(self, packs: list[tuple[frozenset[int], str]], batches: dict[int, str]):
+        self.packs = packs
         self.batches = batches
 
     @property
     def folders(self) -> list[str]:
-        head = [self.compacted[2]] if self.compacted else []
-        return head + [self.batches[b] for b in sorted(self.batches)]
+        return [folder for _, folder in self.packs] + [self.batches[b] for b in sorted(self.batches)]
 
     def has(self, batch_id: int) -> bool:
-        if self.compacted and self.compacted[0] <= batch_id <= self.compacted[1]:
-            return True
-        return batch_id in self.batches
+        return batch_id in self.batches or any(batch_id in ids for ids, _ in self.packs)
 
 
 def batch_parts(spark: SparkSession, path: str, before: int | None = None) -> BatchParts:
     """Committed parts of the batch table at ``path``, limited to ids below ``before``."""
     log = _log_or_none(spark, path)
     if log is None:
-        return BatchParts(None, {})
+        return BatchParts([], {})
     log = log.where(F.col("batch_id").isNotNull())
     if before is not None:
         log = log.where(F.col("batch_id") < before)
     # One row per commit: small metadata, ordered on the driver.
-    rows = log.collect()
+    rows = sorted(log.collect(), key=lambda r: (r["committed_at"], r["folder"]))
     base = path.rstrip("/")
-    compacted = None
-    packs = [r for r in rows if r["covers_from"] is not None]
-    if packs:
-        best = max(packs, key=lambda r: (r["committed_at"], r["folder"]))
-        compacted = (best["covers_from"], best["batch_id"], f"{base}/{best['folder']}")
-    latest: dict[int, tuple] = {}
-    for r in rows:
-        if r["covers_from"] is not None or (compacted and r["batch_id"] <= compacted[1]):
-            continue
-        stamp = (r["committed_at"], r["folder"])
-        if r["batch_id"] not in latest or stamp > latest[r["batch_id"]]:
-            latest[r["batch_id"]] = stamp
-    return BatchParts(compacted, {b: f"{base}/{folder}" for b, (_, folder) in latest.items()})
+    packs = [(frozenset(r["folded"]), f"{base}/{r['folder']}") for r in rows if r["folded"] is not None]
+    covered = frozenset().union(*(ids for ids, _ in packs))
+    latest = {r["batch_id"]: f"{base}/{r['folder']}" for r in rows
+              if r["folded"] is None and r["batch_id"] not in covered}
+    return BatchParts(packs, latest)
 
 
 def committed_batches(spark: SparkSession, path: str) -> BatchParts:
@@ -231,22 +210,22 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
 
 def compact_batches(spark: SparkSession, path: str, schema: T.StructType, upto: int,
                     combine=None) -> str | None:
-    """Fold every committed batch with id up to ``upto`` into one committed folder.
+    """Fold the batches with ids up to ``upto`` that no earlier compaction took into one folder.
 
     ``combine`` may reduce the rows first (for example, summing per-batch
-    counts). Readers then list one folder instead of one per batch; later
-    batches are unaffected. Nothing is deleted. Returns the new folder, or
-    None when there is nothing to fold.
+    counts). The exact ids folded are recorded, so a batch that arrives later
+    under a smaller id is still taken. Folders of earlier compactions are not
+    rewritten, and nothing is deleted. Returns the new folder, or None when
+    there is nothing to fold.
     """
-    parts = batch_parts(spark, path, before=upto + 1)
-    if len(parts.folders) < 2:
+    batches = batch_parts(spark, path, before=upto + 1).batches
+    if len(batches) < 2:
         return None
-    first = parts.compacted[0] if parts.compacted else min(parts.batches)
-    rows = read_folders(spark, parts.folders, schema)
+    rows = read_folders(spark, [batches[b] for b in sorted(batches)], schema)
     if combine is not None:
         rows = combine(rows)
     base = path.rstrip("/")
     folder = _new_folder(f"compact-{int(upto)}")
     rows.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{base}/{folder}")
-    _commit(spark, base, folder, upto, covers_from=first)
+    _commit(spark, base, folder, max(batches), folded=sorted(batches))
     return f"{base}/{folder}"

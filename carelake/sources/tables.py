@@ -1,8 +1,7 @@
 """Scans, views and whole-table writes.
 
-A table lives at ``<root>/<name>.parquet``: either a delivered extract (a
-single file or a folder of part files) or a table written by these jobs,
-whose current content is its newest committed snapshot (``sources.stored``).
+A table lives at ``<root>/<name>.parquet``, a single file or a folder of part
+files, whether it was delivered or written by a job's run (``sources.runs``).
 Every read applies the declared schema, so nothing is inferred from the data
 and zone-free timestamps stay zone-free.
 """
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from .stored import snapshot_folder, write_snapshot
+from .runs import write_table
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,9 +24,7 @@ def table_path(root: str, name: str) -> str:
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; an unknown name raises ValueError."""
     schema = S.schema_of(name)
-    path = table_path(root, name)
-    folder = snapshot_folder(spark, path)
-    return spark.read.schema(schema).parquet(folder or path)
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def load_tables(spark: SparkSession, root: str, names: Iterable[str] = S.TABLE_NAMES) -> dict[str, DataFrame]:
@@ -64,17 +61,15 @@ def register_views(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def replace_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Write every table in full as the new content of ``root`` (the reset-and-load step).
+    """Write every table in full under ``root``, a new run folder (the reset-and-load step).
 
-    Each table is committed as a new snapshot, so readers see either the old
-    or the new table, never a mix, and no row of an earlier load survives.
-    Returns the snapshot folder written for each table.
+    Returns the folder written for each table.
     """
-    return {name: write_snapshot(conform(df, name), table_path(root, name)) for name, df in tables.items()}
+    return {name: write_table(conform(df, name), table_path(root, name)) for name, df in tables.items()}
 
 
 def read_written(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Read tables back from the snapshot folders a write returned, with declared schemas."""
+    """Read tables back from the folders a write returned, with declared schemas."""
     return {name: spark.read.schema(S.schema_of(name)).parquet(folder) for name, folder in folders.items()}
 
 

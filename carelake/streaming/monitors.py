@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schema as S
 from ..functions.dates import hour_start, iso_weekday
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import exact_percent
 from ..sources.stored import compact_batches, read_batches, write_batch
 from .store import DeltaStore, KeyedStore
@@ -239,7 +238,6 @@ def run_specialty_leakage(spark: SparkSession, source_dir: str, providers: DataF
     deltas = DeltaStore(f"{sink_dir}/leakage_deltas", ["specialty"], LEAKAGE_SCHEMA)
     staff = providers.where(F.col("provider_id").isNotNull()).select("provider_id", "specialty").dropDuplicates(
         ["provider_id"])
-    staff = bounded_broadcast(staff)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = rows.add(batch, batch_id)

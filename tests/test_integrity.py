@@ -163,3 +163,20 @@ def test_quarantine_split_of_a_clean_table_reads_empty(spark, scratch):
     assert quarantine_bad_rows(spark, src, out).count() == 0
     assert read_split(spark, out, "patients", "quarantined").count() == 0
     assert read_split(spark, out, "patients", "clean").count() == 2
+
+
+def test_delete_job_reports_each_table(spark, scratch):
+    from carelake.plans.integrity import delete_patients
+    from carelake.sources.tables import replace_tables
+
+    rows = _base()
+    rows["appointments"] = [b for b in rows["appointments"] if b[1] != 2]
+    src = f"{scratch}/in"
+    replace_tables(_tables(spark, **rows), src)
+    before = {k: len(v) for k, v in rows.items()}
+    gone = spark.createDataFrame([(2,)], "patient_id long")
+    got = {r.table_name: (r.rows_before, r.rows_after, r.blocked) for r in delete_patients(spark, src, gone, f"{scratch}/a").collect()}
+    assert got["patients"] == (before["patients"], before["patients"] - 1, False)
+    assert got["appointments"] == (before["appointments"], before["appointments"], False)
+    kept = spark.createDataFrame([(1,)], "patient_id long")
+    assert all(r.blocked and r.rows_before == r.rows_after for r in delete_patients(spark, src, kept, f"{scratch}/b").collect())

@@ -132,3 +132,24 @@ def test_capacity_leakage_rates_and_unbooked_specialty(spark):
     extremes = sorted(tuple(r) for r in findings.leakage_extremes(staff, appts).collect())
     assert extremes == [("highest_rate", "Cardiology", 66.0), ("lowest_rate", "Cardiology", 66.0),
                         ("most_lost", "Cardiology", 2.0)]
+
+
+def test_refill_mean_is_rounded_once(spark):
+    # 25,000 orders whose mean is 2.04996: rounded in two steps it would become 2.1.
+    n = 25_000
+    rx = spark.range(n).select(
+        F.col("id").alias("prescription_id"), F.lit(1).cast("long").alias("record_id"), F.lit(1).cast("long").alias("patient_id"),
+        F.lit("X").alias("medication_name"), F.lit("x").alias("dosage"), F.lit("daily").alias("frequency"),
+        F.lit(D(2024, 1, 1)).alias("start_date"), F.when(F.col("id") < 1249, 3).otherwise(2).alias("refills_allowed"))
+    row = R.refill_workload(rx).first().asDict()
+    assert 2.0 in row.values() and 2.1 not in row.values()
+
+
+def test_leakage_trend_looks_back_calendar_months(spark):
+    from carelake.operators.care import provider_leakage_trend
+
+    staff = df(spark, "providers", [(1, "a", "b", "Neurology", "MD1", True)])
+    months = [(1, "no_show"), (6, "completed"), (8, "no_show")]
+    rows = [(i, 1, 1, T(2024, m, 5, 9), status, "") for i, (m, status) in enumerate(months)]
+    got = {r.month.month: r.trailing_rate for r in provider_leakage_trend(staff, df(spark, "appointments", rows)).collect()}
+    assert got == {1: None, 6: None, 8: 0.0}

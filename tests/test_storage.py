@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from carelake import schema as S
 from carelake.plans import storage
 from carelake.sources import layouts
-from carelake.sources.stored import (append_batch, merge_by_key, read_batches, read_snapshot, snapshot_folder,
-                                     write_snapshot)
+from carelake.sources.runs import latest_run
+from carelake.sources.stored import append_batch, merge_by_key, read_batches, read_snapshot, write_snapshot
 from carelake.sources.tables import scan_table
 
 
@@ -61,9 +61,10 @@ def test_reload_twice_gives_same_content(spark, data_dir, scratch):
     counts = {r.table_name: r.rows for r in storage.reload_clinic_tables(spark, root, scratch).collect()}
     for name in S.TABLE_NAMES:
         assert counts[name] == scan_table(spark, root, name).count()
-    a = scan_table(spark, root, "patients").exceptAll(scan_table(spark, scratch, "patients")).count()
-    b = scan_table(spark, scratch, "patients").exceptAll(scan_table(spark, root, "patients")).count()
-    assert a == b == 0
+    for name in S.TABLE_NAMES:  # any Parquet reader finds exactly the last run's rows
+        source = scan_table(spark, root, name)
+        plain = spark.read.schema(source.schema).parquet(f"{latest_run(spark, scratch)}/{name}.parquet")
+        assert source.exceptAll(plain).count() == plain.exceptAll(source).count() == 0
 
 
 def _plan(df) -> str:
@@ -77,13 +78,13 @@ def test_clustered_layout_keeps_rows_and_prunes(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     storage.write_clustered_layouts(spark, root, scratch).collect()
     for name in layouts.CLUSTER_KEYS:
-        src, back = scan_table(spark, root, name), layouts.read_clustered(spark, scratch, name)
+        src, back = scan_table(spark, root, name), layouts.read_clustered(spark, latest_run(spark, scratch), name)
         assert src.exceptAll(back).count() == 0 and back.exceptAll(src).count() == 0
-    day = spark.read.parquet(snapshot_folder(spark, f"{scratch}/audit_logs.parquet")).where(
+    day = spark.read.parquet(f"{latest_run(spark, scratch)}/audit_logs.parquet").where(
         F.col("access_date") == "2025-03-03")
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(access_date" in plan, plan
-    one = spark.read.parquet(snapshot_folder(spark, f"{scratch}/appointments.parquet")).where(
+    one = spark.read.parquet(f"{latest_run(spark, scratch)}/appointments.parquet").where(
         F.col("patient_id") == 7)
     assert "EqualTo(patient_id,7)" in _plan(one)
 
@@ -103,7 +104,7 @@ def test_weekend_audit_prunes_date_folders(spark, data_dir, scratch):
 
     root = f"{data_dir}/odd"
     layouts.write_clustered(scan_table(spark, root, "audit_logs"), scratch, "audit_logs")
-    laid = spark.read.parquet(snapshot_folder(spark, f"{scratch}/audit_logs.parquet"))
+    laid = spark.read.parquet(f"{scratch}/audit_logs.parquet")
     q = weekend_audit(laid, iso_days=(6, 7))
     assert "PartitionFilters: [(weekday(access_date" in _plan(q)
     flat = weekend_audit(scan_table(spark, root, "audit_logs"), iso_days=(6, 7))
@@ -131,8 +132,52 @@ def test_compaction_keeps_rows_and_committed_ids(spark, scratch):
     assert sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS).collect()) == before
     assert not append_batch(_audit(spark, [99]), path, 1)
     assert append_batch(_audit(spark, [41]), path, 4)
+    first = batch_parts(spark, path).packs
     compact_batches(spark, path, S.AUDIT_LOGS, upto=4)
-    assert len(batch_parts(spark, path).folders) == 1
+    # The first compaction's folder stays as it is; only later batches are folded.
+    assert len(batch_parts(spark, path).folders) == 2 and batch_parts(spark, path).packs[:1] == first
     assert sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS).collect()) == before + [41]
     assert sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS, before=3).collect()) == [
         1, 2, 11, 12, 21, 22]
+
+
+def test_batches_that_arrive_out_of_order_survive_compaction(spark, scratch):
+    from carelake.sources.stored import compact_batches
+
+    path = f"{scratch}/audit"
+    for b in (5, 6, 8):
+        append_batch(_audit(spark, [b]), path, b)
+    compact_batches(spark, path, S.AUDIT_LOGS, upto=8)
+    assert append_batch(_audit(spark, [3]), path, 3) and append_batch(_audit(spark, [7]), path, 7)
+    assert not append_batch(_audit(spark, [60]), path, 6)
+    assert sorted(r.log_id for r in read_batches(spark, path, S.AUDIT_LOGS).collect()) == [3, 5, 6, 7, 8]
+
+
+def test_merge_keeps_what_another_process_stored(spark, scratch):
+    import subprocess
+    import sys
+
+    path = f"{scratch}/bookings"
+    assert merge_by_key.__globals__["snapshot_folder"](spark, path) is None  # looked at while still empty
+    other = f"""
+from pyspark.sql import SparkSession
+from carelake import schema as S
+from carelake.sources.stored import write_snapshot
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+rows = [(i, 1, 1, None, "scheduled", "a") for i in range(100)]
+write_snapshot(spark.createDataFrame(rows, S.APPOINTMENTS), {path!r})
+"""
+    subprocess.run([sys.executable, "-c", other], check=True, capture_output=True)
+    one = spark.createDataFrame([(100, 1, 1, None, "scheduled", "a")], S.APPOINTMENTS)
+    merge_by_key(one, path, "appointment_id", S.APPOINTMENTS)
+    assert read_snapshot(spark, path, S.APPOINTMENTS).count() == 101
+
+
+def test_published_reports_hold_the_report_rows(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    storage.publish_clinic_reports(spark, root, scratch).collect()
+    rows = {r.report: r.rows for r in storage.publish_clinic_reports(spark, root, scratch).collect()}
+    for name, frame in storage.report_frames(spark, root).items():
+        plain = spark.read.parquet(f"{latest_run(spark, scratch)}/{name}")
+        assert rows[name] == plain.count()
+        assert frame.exceptAll(plain).count() == plain.exceptAll(frame).count() == 0
