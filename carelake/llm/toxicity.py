@@ -32,7 +32,7 @@ from .common import stored, utf8
 from .language import in_fold
 
 RUN = 64
-HEADS = (4, 5, 6)
+HEADS = (4, 5, 6, 7, 8)
 # Bounds of the training sample, by label, and of the learned features.
 FIT_TOXIC = 1_500
 FIT_CLEAN = 4_500
@@ -108,12 +108,12 @@ def tied_features(toxic: list[list[bytes]], clean: list[list[bytes]]) -> list[tu
 
     here, there = seen(toxic), seen(clean)
     share = len(toxic) / (len(toxic) + len(clean))
-    bar = math.log(1 + sum(1 for n in here.values() if n > 2)) + 3
+    bar = math.log(1 + sum(1 for n in here.values() if n > 2))
 
     def evidence(feature: tuple[int, bytes], n: int) -> float:
         rest = there[feature]
         p = n / (n + rest) if n else 0.0
-        if p < 0.9:
+        if p < 0.75:
             return 0.0
         return n * math.log(p / share) + (rest * math.log((1 - p) / (1 - share)) if rest else 0.0)
 
