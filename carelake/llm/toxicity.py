@@ -97,18 +97,18 @@ def tied_features(toxic: list[list[bytes]], clean: list[list[bytes]]) -> list[tu
     speak for others. So the remaining words of a text that was copied many
     times don't look toxic by company.
     """
-    def seen(texts: list[list[bytes]]) -> Counter[tuple[int, bytes]]:
-        found = Counter()
-        for words in texts:
-            distinct = set(words)
-            found.update({(0, w) for w in distinct})
-            for n in HEADS:
-                found.update({(n, w[:n]) for w in distinct if len(w) >= n})
-        return found
-
-    here, there = seen(toxic), seen(clean)
+    def cut(words: list[bytes], n: int) -> set[bytes]:
+        return {w[:n] for w in words if len(w) >= n} if n else set(words)
+
+    here: dict[tuple[int, bytes], int] = {}
+    there: Counter[tuple[int, bytes]] = Counter()
+    for n in (0, *HEADS):  # one length at a time, and only what recurs, to keep the driver's memory small
+        counts = Counter(f for words in toxic for f in cut(words, n))
+        counts = {f: k for f, k in counts.items() if k > 2}
+        here.update({(n, f): k for f, k in counts.items()})
+        there.update((n, f) for words in clean for f in counts.keys() & cut(words, n))
     share = len(toxic) / (len(toxic) + len(clean))
-    bar = math.log(1 + sum(1 for n in here.values() if n > 2))
+    bar = math.log(1 + len(here))
 
     def evidence(feature: tuple[int, bytes], n: int) -> float:
         rest = there[feature]
@@ -117,7 +117,7 @@ def tied_features(toxic: list[list[bytes]], clean: list[list[bytes]]) -> list[tu
             return 0.0
         return n * math.log(p / share) + (rest * math.log((1 - p) / (1 - share)) if rest else 0.0)
 
-    places = {f: set() for f, n in here.items() if n > 2 and evidence(f, n) > bar}
+    places = {f: set() for f, n in here.items() if evidence(f, n) > bar}
     for i, words in enumerate(toxic):
         for f in {f for w in set(words) for f in _features(w)} & places.keys():
             places[f].add(i)
@@ -144,17 +144,18 @@ def train(toxic: list[bytes], clean: list[bytes], steps: int = 50) -> Chain | No
     for label, group in ((1, words[0]), (0, words[1])):
         for text in group:
             for i in range(0, len(text), RUN):
-                ids = [[number[f] for f in _features(w) if f in number] if w[: HEADS[0]] in starts else []
-                       for w in text[i : i + RUN]]
-                (runs if any(ids) else plain).append((label, ids))
+                part = text[i : i + RUN]
+                ids = {t: found for t, w in enumerate(part) if w[: HEADS[0]] in starts
+                       and (found := [number[f] for f in _features(w) if f in number])}
+                (runs if ids else plain).append((label, len(part), ids))
     keep = runs[:: max(1, len(runs) // MAX_RUNS)] + plain[:: max(1, 4 * len(plain) // MAX_RUNS)]
-    lengths = np.array([len(ids) for _, ids in keep])
+    lengths = np.array([n for _, n, _ in keep])
     grid = np.zeros((len(keep), RUN, 1 + len(HEADS)), np.int32)
     truth = np.zeros((len(keep), RUN), np.int8)
-    for r, (label, run) in enumerate(keep):
-        for t, ids in enumerate(run):
+    for r, (label, _, run) in enumerate(keep):
+        for t, ids in run.items():
             grid[r, t, : len(ids)] = ids
-            truth[r, t] = bool(ids) and label
+            truth[r, t] = label
     live = np.arange(RUN) < lengths[:, None]
     follows = live[:, 1:]
     observed = np.array([[((truth[:, :-1] == a) & (truth[:, 1:] == b) & follows).sum() for b in (0, 1)] for a in (0, 1)])
