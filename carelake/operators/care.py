@@ -337,7 +337,7 @@ def provider_leakage_trend(providers: DataFrame, appointments: DataFrame, traili
         monthly.join(staff, "provider_id")
         .select(
             "provider_id", "specialty", "month", "total_visit", "lost_visit", "leakage_rate",
-            F.round(F.avg("leakage_rate").over(trailing), 2).alias("trailing_rate"),
+            F.round(F.avg(F.col("leakage_rate").cast("decimal(7,2)")).over(trailing), 2).cast("double").alias("trailing_rate"),
         )
         .withColumn("change", F.round(F.col("leakage_rate") - F.col("trailing_rate"), 2))
     )
