@@ -8,7 +8,8 @@ compared at a greater depth than sparse ones and a region of any size gives
 only a few candidates per document. Range partitioning splits even a region of
 equal signatures over many tasks; the rows at the seams are compared once more.
 
-Candidates become links only if the full sets agree. Rounds repeat with
+Candidates whose set sizes or whole signatures rule the similarity out are
+dropped; the others become links only if the full sets agree. Rounds repeat with
 documents of one group standing side by side no longer compared, which brings
 groups together that others had separated, until a round finds no new link.
 
@@ -21,6 +22,7 @@ and have no group. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -153,6 +155,32 @@ def candidate_pairs(labelled: DataFrame) -> DataFrame:
     return found.where("b is not null").select("a", "b").unionByName(seams.select("a", "b")).distinct()
 
 
+def fewest_matches(similarity: int, missed: float = 1e-6) -> int:
+    """Equal hash values that a pair of this similarity has, but for a chance of ``missed``."""
+    p, chance = similarity / 100, 0.0
+    for k in range(HASHES):
+        chance += math.comb(HASHES, k) * p**k * (1 - p) ** (HASHES - k)
+        if chance > missed:
+            return k
+    return HASHES
+
+
+def likely_pairs(pairs: DataFrame, sets: DataFrame, similarity: int = 75) -> DataFrame:
+    """The pairs that set sizes and signatures leave open, so that only their texts travel.
+
+    ``sets`` has label, n_shingles and signature.
+    """
+    a, b = (sets.select(F.col("label").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"signature_{x}"))
+            for x in "ab")
+    equal = F.expr(f"""size(filter(sequence(0, {HASHES - 1}),
+        i -> substring(signature_a, 4 * i + 1, 4) = substring(signature_b, 4 * i + 1, 4)))""")
+    return (
+        pairs.join(a, "a").join(b, "b")
+        .where(100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
+        .where(equal >= fewest_matches(similarity)).select("a", "b")
+    )
+
+
 _SIDE = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -215,7 +243,8 @@ def near_copies(docs: DataFrame, similarity: int = 75, max_rounds: int = 6) -> D
             tried = stored(tried.unionByName(pairs), "tried")
         else:
             tried = pairs
-        new = stored(confirmed_links(docs, pairs, similarity), "links")
+        likely = stored(likely_pairs(pairs, sets, similarity), "likely-pairs")
+        new = stored(confirmed_links(docs, likely, similarity), "links")
         if new.isEmpty():
             break
         links = new if links is None else stored(links.unionByName(new), "links")

@@ -189,3 +189,12 @@ def test_pipeline_keeps_columns_and_order(spark, data_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, root)
         assert out.columns == docs.columns and out.exceptAll(docs).count() == 0, name
+
+
+def test_signatures_rule_out_only_unlike_pairs(spark):
+    rng = random.Random(5)
+    base = words(rng, 200)
+    texts = [base, base + " " + words(rng, 40), base + " " + words(rng, 90), words(rng, 200)]
+    sets = near_copies.sketches(corpus(spark, texts)).withColumnRenamed("doc_id", "label")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3)], "a long, b long")
+    assert [tuple(r) for r in near_copies.likely_pairs(pairs, sets).collect()] == [(0, 1)]
