@@ -47,7 +47,7 @@ def link_quotes(parsed: DataFrame) -> DataFrame:
     return votes.groupBy("message_id").agg(F.max_by("writer.message_id", F.struct("n", "writer")).alias("parent_id"))
 
 
-def conversations(messages: DataFrame, max_rounds: int = 40) -> DataFrame:
+def conversations(messages: DataFrame) -> DataFrame:
     """Messages in reply order, without quotes.
 
     ``messages`` has message_id, sent (any order of time) and text. Returns
@@ -58,14 +58,16 @@ def conversations(messages: DataFrame, max_rounds: int = 40) -> DataFrame:
     parents = stored(link_quotes(parsed), "parents")
     paths = stored(parsed.select("message_id").join(parents, "message_id", "left").select(
         "message_id", F.coalesce("parent_id", "message_id").alias("above"),
-        F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth")), "paths")
-    for _ in range(max_rounds):
-        upper = paths.select(F.col("message_id").alias("above"), F.col("above").alias("higher"), F.col("depth").alias("more"))
-        longer = stored(paths.join(upper, "above").select(
-            "message_id", F.col("higher").alias("above"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "paths")
-        if longer.where("more > 0").isEmpty():
-            break
-        paths = longer.drop("more")
+        F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"), F.col("parent_id").isNull().alias("ended")), "paths")
+    # Messages that have reached the first one of their conversation take no part in later steps.
+    ended, climbing = paths.where("ended"), paths.where("not ended")
+    while not climbing.isEmpty():
+        upper = ended.unionByName(climbing).select(
+            F.col("message_id").alias("above"), F.col("above").alias("higher"), F.col("depth").alias("more"), F.col("ended").alias("first"))
+        step = stored(climbing.join(upper, "above").select(
+            "message_id", F.col("higher").alias("above"), (F.col("depth") + F.col("more")).alias("depth"), F.col("first").alias("ended")), "paths")
+        ended, climbing = ended.unionByName(step.where("ended")), step.where("not ended")
+    paths = ended.drop("ended")
     return (
         parsed.select("message_id", "own").join(paths, "message_id").join(parents, "message_id", "left")
         .select(F.col("above").alias("conversation_id"), "depth", "message_id", "parent_id", F.col("own").alias("text"))

@@ -198,3 +198,10 @@ def test_signatures_rule_out_only_unlike_pairs(spark):
     sets = near_copies.sketches(corpus(spark, texts)).withColumnRenamed("doc_id", "label")
     pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3)], "a long, b long")
     assert [tuple(r) for r in near_copies.likely_pairs(pairs, sets).collect()] == [(0, 1)]
+
+
+def test_long_threads_keep_every_message(spark):
+    # Invented messages: each quotes the line before it.
+    texts = [(f"m{i}", i, f"line {i}" + (f"\n> line {i - 1}" if i else "")) for i in range(37)]
+    rows = quotations.conversations(spark.createDataFrame(texts, "message_id string, sent long, text string")).collect()
+    assert sorted((r.depth, r.message_id, r.conversation_id) for r in rows) == [(i, f"m{i}", "m0") for i in range(37)]
