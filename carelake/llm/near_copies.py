@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import LOWER, ByteHasher, mix64, record_batches, stored, utf8
@@ -40,6 +40,9 @@ DEPTH = 8
 # Two documents are compared only where at least this many hash values in a row agree. At a similarity
 # of 0.75 the chance that no tree shows such a prefix is (1 - 0.75**2)**16, two in a million.
 MIN_DEPTH = 2
+# The id filter has this many blocks of BLOCK_BITS bits, the size of Spark's bitmaps: 8 MB in all.
+FILTER_BLOCKS = 2048
+BLOCK_BITS = 32_768
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -217,13 +220,32 @@ def _confirm(similarity: int):
     return run
 
 
+def probably_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose doc_id is not among the ``asked_id`` values.
+
+    Every asked row stays. The filter is a bitmap of hashed ids whose size is
+    fixed, so it can be broadcast at any scale; the more ids are asked for, the
+    more other rows pass, and a join has to follow.
+    """
+    def bit(doc_id: str) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BLOCKS * BLOCK_BITS))
+        return F.floor(place / BLOCK_BITS).alias("filter_block"), (place % BLOCK_BITS).alias("filter_bit")
+
+    blocks = asked.select(*bit("asked_id")).repartition("filter_block").groupBy("filter_block").agg(
+        F.bitmap_construct_agg("filter_bit").alias("filter_bits"))
+    byte = F.conv(F.hex(F.expr("substring(filter_bits, int(filter_bit div 8) + 1, 1)")), 16, 10).cast("int")
+    return (docs.select("*", *bit("doc_id")).join(F.broadcast(blocks), "filter_block")
+            .where(F.getbit(byte, (F.col("filter_bit") % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def confirmed_links(docs: DataFrame, pairs: DataFrame, similarity: int = 75) -> DataFrame:
     """The pairs whose full shingle sets reach ``similarity`` percent."""
     asked = pairs.select(F.col("a").alias("asked_id"), F.col("b").alias("partner")).unionByName(
         pairs.select(F.col("b").alias("asked_id"), F.col("a").alias("partner")))
     # A document has at most a few partners in each tree, so its list is short.
     asked = stored(asked.groupBy("asked_id").agg(F.collect_list("partner").alias("partners")), "asked-sets")
-    texts = docs.select("doc_id", utf8("text").alias("text")).join(asked, F.col("doc_id") == F.col("asked_id"))
+    texts = probably_asked(docs.select("doc_id", utf8("text").alias("text")), asked).join(
+        asked, F.col("doc_id") == F.col("asked_id"))
     sides = texts.select("doc_id", "text", "partners").mapInArrow(_ship_sets, "a long, b long, shingles binary")
     return sides.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_confirm(similarity), _PAIR)
 

@@ -205,3 +205,12 @@ def test_long_threads_keep_every_message(spark):
     texts = [(f"m{i}", i, f"line {i}" + (f"\n> line {i - 1}" if i else "")) for i in range(37)]
     rows = quotations.conversations(spark.createDataFrame(texts, "message_id string, sent long, text string")).collect()
     assert sorted((r.depth, r.message_id, r.conversation_id) for r in rows) == [(i, f"m{i}", "m0") for i in range(37)]
+
+
+def test_id_filter_keeps_every_asked_row(spark):
+    docs = spark.range(-3000, 3000).withColumnRenamed("id", "doc_id")
+    asked = docs.where("doc_id % 7 = 0").withColumnRenamed("doc_id", "asked_id")
+    got = {r.doc_id for r in near_copies.probably_asked(docs, asked).collect()}
+    want = {i for i in range(-3000, 3000) if i % 7 == 0}
+    assert want <= got and len(got - want) < 60
+    assert near_copies.probably_asked(docs, asked.where("false")).isEmpty()
