@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import ByteHasher, record_batches, stored, utf8
@@ -81,6 +81,27 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        last.astype(np.int32), at.astype(np.int32)], schema=_PLACE)
 
 
+def _with_twins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a sorted partition whose piece also stands in a neighbouring row.
+
+    The partition's two outer rows always stay, as their neighbours may be in another task.
+    """
+    held, twin = None, True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        if held is not None:
+            rows = pa.concat_tables([held, rows])
+        piece = rows["piece"].to_numpy()
+        same = piece[1:] == piece[:-1]
+        before = np.concatenate(([twin], same))
+        yield from rows.slice(0, len(same)).filter(pa.array(before[:-1] | same)).to_batches()
+        held, twin = rows.slice(len(same)), before[-1]
+    if held is not None:
+        yield from held.to_batches()
+
+
 _CUT = pa.schema([("part", pa.int64()), ("piece", pa.int64()), ("content", pa.int64()), ("copies", pa.int64()),
                   ("lead", pa.int32()), ("skip", pa.int32()), ("cut", pa.binary())])
 
@@ -94,7 +115,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
                 raw, sums = text.as_py(), None
                 for w in wanted:
-                    if w["surroundings"] <= GROUP:
+                    if not w["crowded"]:
                         yield (w["piece"], w["piece"], w["content"], w["copies"], w["at"] - w["first"], 0,
                                raw[w["first"] : w["last"] + LENGTH])
                         continue
@@ -176,18 +197,20 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     ``texts`` has row_id and text (bytes).
     """
-    by_piece = Window.partitionBy("piece")
+    columns = "piece long, content long, row_id long, first int, last int, at int"
+    order = ["piece", "content", "row_id", "first"]
+    # A range of sorted rows may end inside a piece, so one that very many documents share is split over tasks.
     places = stored(
-        texts.select("row_id", "text")
-        .mapInArrow(_places, "piece long, content long, row_id long, first int, last int, at int")
-        .withColumn("occurrences", F.count(F.lit(1)).over(by_piece)).where("occurrences > 1").drop("occurrences"),
-        "repeated-pieces")
-    kinds = places.groupBy("piece", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_id", "first", "last", "at")).alias("place"))
+        stored(texts.select("row_id", "text").mapInArrow(_places, columns), "pieces")
+        .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_with_twins, columns), "repeated-pieces")
+    kinds = stored(places.groupBy("piece", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_id", "first", "last", "at")).alias("place")), "surroundings")
+    crowded = stored(kinds.groupBy("piece").agg(F.count(F.lit(1)).alias("surroundings"))
+                     .where(F.col("surroundings") > GROUP).select("piece", F.lit(True).alias("crowded")), "crowded-pieces")
     wanted = stored(
-        kinds.withColumn("surroundings", F.count(F.lit(1)).over(by_piece))
+        kinds.join(crowded, "piece", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
         .groupBy(F.col("place.row_id").alias("wanted_id"))
-        .agg(F.collect_list(F.struct("piece", "content", "copies", "surroundings", "place.first", "place.last",
+        .agg(F.collect_list(F.struct("piece", "content", "copies", "crowded", "place.first", "place.last",
                                      "place.at")).alias("wanted")), "wanted-cut-outs")
     cuts = texts.join(wanted, F.col("row_id") == F.col("wanted_id")).select("text", "wanted").mapInArrow(
         _cut_out, "part long, piece long, content long, copies long, lead int, skip int, cut binary")

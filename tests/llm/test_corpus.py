@@ -214,3 +214,14 @@ def test_id_filter_keeps_every_asked_row(spark):
     want = {i for i in range(-3000, 3000) if i % 7 == 0}
     assert want <= got and len(got - want) < 60
     assert near_copies.probably_asked(docs, asked.where("false")).isEmpty()
+
+
+def test_shared_pieces_are_kept_across_batches():
+    import pyarrow as pa
+
+    pieces = [1, 2, 2, 3, 4, 4, 4, 5, 6, 6, 7]
+    for size in (1, 2, 3, 20):
+        batches = pa.table({"piece": pieces}).to_batches(max_chunksize=size)
+        got = [p for b in repeated_strings._with_twins(iter(batches)) for p in b.column(0).to_pylist()]
+        assert got == [1, 2, 2, 4, 4, 4, 6, 6, 7]
+    assert list(repeated_strings._with_twins(iter([]))) == []
