@@ -1,11 +1,12 @@
 """Licence notices found through a positional index of rare words.
 
-The words of a few notice templates are indexed by template and position. In
-each file the licence words that are rarest over the corpus are looked up, and
-their template postings are intersected by relative position: where several
-words agree on where a template would start, the words there are compared with
-the template, and its key phrase must stand in place. Plain phrases are
-reported besides, at every place where their words stand in a row.
+Each notice template has a key phrase, whose words that are rarest over the
+corpus are indexed by template and position. In each file these words are looked
+up, and their postings are intersected by relative position: where they agree on
+where a template would start, the words there are compared with the template,
+and its key phrase must stand in place. As every template has looked-up words of
+its own, a file shows all the notices it holds. Plain phrases are reported
+besides, at every place where their words stand in a row.
 
 Defined results: A-Z are lower-cased; digits, letters and all characters beyond
 ASCII form words; null and empty texts have no words and no labels; rows are
@@ -42,20 +43,30 @@ TEMPLATES = [
      "redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl-2.0", "mozilla public license v 2 0", "subject to the terms of the mozilla public license v 2 0"),
 ]
-# How many of a file's licence words are looked up, rarest first; each is followed to all its places.
-RAREST = 8
+# How many words of each key phrase are looked up, rarest first. A phrase in place has them all.
+RAREST = 2
 MIN_SHARE = 0.7
 
 
-def _template_index() -> tuple[list, dict[bytes, list[tuple[int, int]]]]:
-    templates, postings = [], {}
-    for n, (label, key, notice) in enumerate(TEMPLATES):
+def _templates() -> list[tuple[str, list[bytes], list[bytes], int]]:
+    """Label, words, key phrase and the key phrase's place in the words of each notice."""
+    templates = []
+    for label, key, notice in TEMPLATES:
         words, key_words = notice.encode().split(), key.encode().split()
         at = next(i for i in range(len(words)) if words[i : i + len(key_words)] == key_words)
         templates.append((label, words, key_words, at))
-        for i, w in enumerate(words):
-            postings.setdefault(w, []).append((n, i))
-    return templates, postings
+    return templates
+
+
+def _rare_postings(templates: list, rarity: dict[bytes, float]) -> dict[bytes, list[tuple[int, int]]]:
+    """Template and place of the rarest words of each key phrase."""
+    postings: dict[bytes, list[tuple[int, int]]] = {}
+    for n, (_, _, key, at) in enumerate(templates):
+        rarest = sorted(set(key), key=lambda w: (-rarity[w], w))[:RAREST]
+        for i, w in enumerate(key, at):
+            if w in rarest:
+                postings.setdefault(w, []).append((n, i))
+    return postings
 
 
 def word_rarity(docs: DataFrame, words: set[bytes]) -> dict[bytes, float]:
@@ -85,21 +96,21 @@ def license_labels(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
     """
-    templates, postings = _template_index()
-    rarity = word_rarity(docs, set(postings))
+    templates = _templates()
+    keys = [set(key) for _, _, key, _ in templates]
+    key_words = set().union(*keys)
+    postings = _rare_postings(templates, word_rarity(docs, key_words))
     phrases = [(p.encode(), label) for p, label in PHRASES.items()]
 
-    def aligned(words: list[bytes], present: set[bytes]) -> dict[str, float]:
-        chosen = set(sorted(present, key=lambda w: (-rarity[w], w))[:RAREST])
+    def aligned(words: list[bytes]) -> dict[str, float]:
         votes: dict[tuple[int, int], int] = {}
         for i, w in enumerate(words):
-            if w in chosen:
-                for n, at in postings[w]:
-                    votes[n, i - at] = votes.get((n, i - at), 0) + 1
+            for n, at in postings.get(w, ()):
+                votes[n, i - at] = votes.get((n, i - at), 0) + 1
         out: dict[str, float] = {}
         for (n, start), agreed in votes.items():
             label, notice, key, at = templates[n]
-            if agreed > 1 and start + at >= 0 and words[start + at : start + at + len(key)] == key:
+            if agreed >= RAREST and start + at >= 0 and words[start + at : start + at + len(key)] == key:
                 here = words[max(0, start) : start + len(notice)]
                 share = sum(a == b for a, b in zip(here, notice[max(0, -start) :])) / len(notice)
                 if share >= MIN_SHARE:
@@ -107,7 +118,6 @@ def license_labels(docs: DataFrame) -> DataFrame:
         return out
 
     def rows(batches: Iterator[pa.RecordBatch]):
-        keys = [set(key) for _, _, key, _ in templates]
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = words_of(text.as_py())
@@ -119,8 +129,8 @@ def license_labels(docs: DataFrame) -> DataFrame:
                         places.append(line.count(b" ", 0, at))
                         base.add(label)
                         at = line.find(b" " + phrase + b" ", at + 1)
-                present = postings.keys() & words
-                found = aligned(words, present) if any(k <= present for k in keys) else {}
+                present = key_words.intersection(words)
+                found = aligned(words) if any(k <= present for k in keys) else {}
                 score = max([*found.values(), 0.5 if base else 0.0])
                 yield (doc_id, len(words), len(places), min(places, default=None), max(places, default=None),
                        ",".join(sorted(base)), ",".join(sorted(base | found.keys())), score)

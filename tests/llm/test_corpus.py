@@ -139,6 +139,15 @@ def test_license_phrases_and_notices(spark):
     assert (rows[2].n_words, rows[2].labels, rows[2].first_word) == (0, "", None)
 
 
+def test_a_file_shows_every_notice_it_holds(spark):
+    notices = {label: notice for label, _, notice in licenses.TEMPLATES}
+    # Made-up files: one with all notices, and many that make the words of the short notices common.
+    texts = [" code ".join(notices.values()), notices["mit-grant"] + " x " + notices["apache-2.0"], *["under the apache license version 2 0"] * 30]
+    rows = {r.doc_id: r for r in licenses.license_labels(corpus(spark, texts)).collect()}
+    assert notices.keys() <= set(rows[0].labels.split(","))
+    assert rows[1].labels == "apache,apache-2.0,mit-grant"
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     docs = corpus(spark, [words(rng, rng.randrange(1, 200)) for _ in range(600)] + [None, ""])
