@@ -6,7 +6,9 @@ Spark partitions, gives a latent space in which passages of all documents are
 compared with passages of the benchmark by cosine. A candidate is a leak if a
 long enough common subsequence of words shows that the document follows the
 item, and if the item's answer, or else its rarest words, stand there too.
-This also catches copies with some words changed, added or left out.
+This also catches copies with some words changed, added or left out. Since the
+answer or rare words are needed in any case, an index of them first tells which
+items a document can hold at all; only these are searched, but in all passages.
 
 The space is fitted on the benchmark and a bounded sample of documents; the
 word counts and the search cover every passage of every document. Large
@@ -19,6 +21,7 @@ chance and are not searched; each document and item give one row, repeated rows
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,9 +38,8 @@ OVERSAMPLE = 16
 ITEMS = 4_000
 FIT_DOCUMENTS = 2_000
 LEAST_WORDS = 6
-# A passage is looked up if this many of its words occur in the benchmark at all.
-KNOWN_WORDS = 9
-MIN_COSINE = 0.75
+# Low, because short items stand in passages that are mostly other text.
+MIN_COSINE = 0.2
 MIN_COMMON = 0.7
 MIN_ANSWER = 0.5
 
@@ -143,36 +145,51 @@ _LEAK = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("common", p
 
 
 def _search(docs: DataFrame, items: list[dict], numbers: _Numbers, idf: np.ndarray, space: np.ndarray) -> DataFrame:
-    pieces, owner, offset = [], [], []
+    pieces, owner, offset, pieces_of = [], [], [], []
     for n, item in enumerate(items):
         p = _passages(item["ids"], PASSAGE // 2)
         pieces.append(p)
+        pieces_of.append(np.arange(len(owner), len(owner) + len(p)))
         owner += [n] * len(p)
         offset += [min(i * (PASSAGE // 2), max(0, len(item["ids"]) - PASSAGE)) for i in range(len(p))]
     targets = space[np.concatenate(pieces)].sum(axis=1)
-    targets = (targets / np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)).T.copy()
+    targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
+    owner, offset = np.array(owner), np.array(offset)
     needed = [item["answer"] for item in items]
     texts = [item["words"] for item in items]
     keys = [item["item_id"] for item in items]
+    # Words that only answers hold get numbers too, but stay at the origin of the latent space.
+    numbers = _Numbers(numbers)
+    for w in sorted(set().union(*needed)):
+        numbers.setdefault(w, len(numbers))
+    space = np.concatenate((space[:-1], np.zeros((len(numbers) + 2 - len(space), space.shape[1]), space.dtype)))
+    needed_by: dict[int, list[int]] = {}
+    for n, answer in enumerate(needed):
+        for w in answer:
+            needed_by.setdefault(numbers[w], []).append(n)
+    is_needed = np.zeros(len(numbers) + 1, bool)
+    is_needed[list(needed_by)] = True
+    free = [n for n, answer in enumerate(needed) if not answer]
 
     def leaks(raw: bytes):
         ids = _numbered(raw, numbers)
-        if len(ids) < LEAST_WORDS:
+        if not len(ids):
             return
-        known = np.concatenate(([0], np.cumsum(ids >= 0)))
+        held = Counter(n for w in np.unique(ids[is_needed[ids]]).tolist() for n in needed_by[w])
+        possible = free + [n for n, k in held.items() if k >= MIN_ANSWER * len(needed[n])]
+        if not possible:
+            return
+        chosen = np.concatenate([pieces_of[n] for n in possible])
+        sought = targets[chosen].T
         last = max(0, len(ids) - PASSAGE)
         starts = np.unique(np.append(np.arange(0, last + 1, STRIDE), last))
-        ends = np.minimum(starts + PASSAGE, len(ids))
-        starts = starts[known[ends] - known[starts] >= min(KNOWN_WORDS, len(ids) * KNOWN_WORDS // PASSAGE)]
-        if not len(starts):
-            return
         padded = np.append(ids, np.full(PASSAGE, -1, np.int32))
         words, best, tried = None, {}, set()
         for block in np.array_split(starts, -(-len(starts) // 512)):
             vectors = space[padded[block[:, None] + np.arange(PASSAGE)]].sum(axis=1)
-            cosine = vectors @ targets / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+            cosine = vectors @ sought / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             for w, p in zip(*np.nonzero(cosine >= MIN_COSINE)):
-                n, start = owner[p], int(block[w]) - offset[p]
+                n, start = int(owner[chosen[p]]), int(block[w] - offset[chosen[p]])
                 if (n, start // STRIDE) in tried or n in best and best[n][0] >= 1:
                     continue
                 tried.add((n, start // STRIDE))

@@ -109,6 +109,22 @@ def test_leaks_are_found_when_reworded(spark):
     assert decontamination.common_words(b"a b c d".split(), b"x a c b d".split()) == 3
 
 
+def test_short_and_reworded_leaks_are_found_among_unknown_words(spark):
+    rng = random.Random(9)
+    items = [words(rng, n) for n in (6, 7, 8, 20, 20, 20)]
+    other = lambda n: " ".join(f"q{rng.randrange(9000)}" for _ in range(n))
+    texts = [words(rng, 200) for _ in range(30)]
+    for n, item in enumerate(items):
+        w = item.split()
+        inside = item if n < 3 else " ".join([*w[:8], other(4), *w[12:]])
+        texts[n] = f"{other(60)} {inside} {other(60)}"
+    # The answer is a word that no item holds.
+    texts[20] = f"{other(50)} {items[3]} forty {other(50)}"
+    bench = spark.createDataFrame([(n, t, "forty" if n == 3 else None) for n, t in enumerate(items)], "item_id long, text string, answer string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(corpus(spark, texts), bench).collect()}
+    assert found == {(n, n) for n in range(6) if n != 3} | {(20, 3)}
+
+
 def test_languages_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     rows = language.identify_languages(docs).join(docs, "doc_id").where("held_out and lang is not null").select("lang", "lang_pred").collect()
