@@ -232,6 +232,18 @@ def test_long_threads_keep_every_message(spark):
     assert sorted((r.depth, r.message_id, r.conversation_id) for r in rows) == [(i, f"m{i}", "m0") for i in range(37)]
 
 
+def test_frequent_lines_and_copied_threads_stay_apart(spark):
+    # Invented exchanges: two threads run at once and both say thanks, and a third is copied later word for word.
+    texts = [("a0", 1, "Is the lab open?"), ("b0", 2, "Who has the key?"), ("a1", 3, "Thanks\n> Is the lab open?"),
+             ("b1", 4, "Thanks\n> Who has the key?"), ("a2", 5, "Bye\n> Thanks\n> > Is the lab open?"),
+             ("b2", 6, "Good\n> Thanks\n> > Who has the key?")]
+    for n in range(40):
+        texts += [(f"c{n}", 10 + 2 * n, "Hello"), (f"d{n}", 11 + 2 * n, "Hi\n> Hello")]
+    rows = quotations.conversations(spark.createDataFrame(texts, "message_id string, sent long, text string")).collect()
+    want = {"a0": None, "b0": None, "a1": "a0", "b1": "b0", "a2": "a1", "b2": "b1"}
+    assert {r.message_id: r.parent_id for r in rows} == want | {f"c{n}": None for n in range(40)} | {f"d{n}": f"c{n}" for n in range(40)}
+
+
 def test_id_filter_keeps_every_asked_row(spark):
     docs = spark.range(-3000, 3000).withColumnRenamed("id", "doc_id")
     asked = docs.where("doc_id % 7 = 0").withColumnRenamed("doc_id", "asked_id")
