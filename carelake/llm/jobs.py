@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, exact_copies, language, licenses, mixing, near_copies, repeated_strings, toxicity
+from . import (decontamination, exact_copies, language, lexical_search, licenses, mixing, near_copies, repeated_strings,
+               similar_sets, toxicity)
 from .common import read_table
 
 
@@ -46,3 +47,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_copies.near_copies(read_table(spark, root, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are at least 85 percent alike."""
+    return similar_sets.similar_documents(read_table(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -3,21 +3,20 @@
 Each document becomes its set of distinct five-word shingles and a MinHash
 signature. The forest keeps several orders ("trees") of the signatures, each
 starting at other hash values. Documents that stand next to each other in an
-order and share a long enough prefix are candidates, so dense regions are
-compared at a greater depth than sparse ones and a region of any size gives
-only a few candidates per document. Range partitioning splits even a region of
-equal signatures over many tasks; the rows at the seams are compared once more.
+order and share a long enough prefix are candidates. Range partitioning splits
+even a region of equal signatures over many tasks; the rows at the seams are
+compared once more. Candidates whose set sizes or whole signatures rule the
+similarity out are dropped; the others become links only if the full sets agree.
 
-Candidates whose set sizes or whole signatures rule the similarity out are
-dropped; the others become links only if the full sets agree. Rounds repeat with
-documents of one group standing side by side no longer compared, which brings
-groups together that others had separated, until a round finds no new link.
+A region is as deep as its documents are dense. Where more of them share a
+prefix than neighbours can cover, the region is searched exactly (``crowds``),
+so that no link is lost among many texts on one template.
 
 Defined results: letters A-Z are lower-cased; null, empty and blank texts have
 no shingles and link with nothing; texts of fewer than five words are one
-shingle; documents with equal sets are linked; rows repeated under one id are
-one document with the first set found; rows with a null id keep to themselves
-and have no group. Shingles are compared by 64-bit hashes.
+shingle; documents with equal sets are linked; rows repeated under one id, or
+without one, are documents of their own, and a group in which no row has an id
+has no component_id. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -30,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import LOWER, ByteHasher, mix64, record_batches, stored, utf8
+from .common import ByteHasher, mix64, numbered_texts, probably_asked, record_batches, stored, word_shingles
 from .components import connected_components
+from .crowds import crowd_links, homes
 
 SHINGLE_WORDS = 5
 HASHES = 48
@@ -40,33 +40,15 @@ DEPTH = 8
 # Two documents are compared only where at least this many hash values in a row agree. At a similarity
 # of 0.75 the chance that no tree shows such a prefix is (1 - 0.75**2)**16, two in a million.
 MIN_DEPTH = 2
-# The id filter has this many blocks of BLOCK_BITS bits, the size of Spark's bitmaps: 8 MB in all.
-FILTER_BLOCKS = 2048
-BLOCK_BITS = 32_768
+# A document meets this many neighbours on either side, which covers regions of one more document.
+REACH = 2
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FACTORS = np.random.default_rng(41).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = np.random.default_rng(43).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_set(text: bytes, hasher: ByteHasher) -> np.ndarray:
     """Sorted distinct shingle hashes of one text."""
-    data = np.frombuffer(text.translate(LOWER), np.uint8)
-    if not len(data):
-        return np.empty(0, np.uint64)
-    edges = np.diff(np.concatenate(([True], _SPACE[data], [True])).astype(np.int8))
-    start, end = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-    if not len(start):
-        return np.empty(0, np.uint64)
-    words = hasher.ranges(hasher.sums(data), start, end)
-    width = min(SHINGLE_WORDS, len(words))
-    n = len(words) - width + 1
-    total = np.full(n, width, np.uint64)
-    for i in range(width):
-        total += words[i : i + n] * _PLACES[i]
-    total = np.sort(mix64(total))
-    return total[np.concatenate(([True], total[1:] != total[:-1]))]
+    return word_shingles(text, hasher, SHINGLE_WORDS)
 
 
 def _signature(shingles: np.ndarray) -> bytes:
@@ -76,8 +58,8 @@ def _signature(shingles: np.ndarray) -> bytes:
     return (low >> np.uint64(32)).astype(">u4").tobytes()
 
 
-_SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-                     ("signature", pa.binary())])
+_SKETCH = pa.schema([("doc_id", pa.int64()), ("row_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
+                     ("set_b", pa.int64()), ("signature", pa.binary())])
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,21 +67,21 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows():
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, row_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 s = shingle_set(text.as_py(), hasher)
                 if len(s):
                     a, b = s.sum(dtype=np.uint64), mix64(s * _FACTORS[0]).sum(dtype=np.uint64)
-                    yield doc_id, len(s), int(a.view(np.int64)), int(b.view(np.int64)), _signature(s)
+                    yield doc_id, row_id, len(s), int(a.view(np.int64)), int(b.view(np.int64)), _signature(s)
                 else:
-                    yield doc_id, 0, 0, 0, None
+                    yield doc_id, row_id, 0, 0, 0, None
 
     return record_batches(rows(), _SKETCH)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
-    """Set size, set fingerprint and MinHash signature of every document."""
-    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
+def sketches(texts: DataFrame) -> DataFrame:
+    """Set size, set fingerprint and MinHash signature of every document in ``numbered_texts``."""
+    return texts.select("doc_id", "row_id", "text").mapInArrow(
+        _sketch, "doc_id long, row_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
 _PAIR = "a long, b long"
@@ -120,10 +102,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = rows.slice(rows.num_rows - 1).to_pylist()[0]
         if carried is not None:
             rows = pa.concat_tables([carried, rows])
-        carried = rows.slice(max(0, rows.num_rows - 2))
+        carried = rows.slice(max(0, rows.num_rows - REACH))
         keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), np.uint32).reshape(-1, DEPTH)
         tree, ids, label = (rows.column(c).to_numpy() for c in ("tree", "doc_id", "label"))
-        for step in (1, 2):
+        for step in range(1, REACH + 1):
             near = (keys[step:, :MIN_DEPTH] == keys[:-step, :MIN_DEPTH]).all(axis=1)
             near &= (tree[step:] == tree[:-step]) & (label[step:] != label[:-step])
             x, y = ids[:-step][near], ids[step:][near]
@@ -138,14 +120,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array([r["label"] for r in ends], pa.int64())], schema=out)
 
 
-def candidate_pairs(labelled: DataFrame) -> DataFrame:
-    """Neighbours in any tree whose labels differ: distinct pairs a < b.
-
-    ``labelled`` has doc_id, signature and label.
-    """
-    spark = labelled.sparkSession
+def forest_rows(sets: DataFrame) -> DataFrame:
+    """Each set's place in every tree: tree, key, doc_id, label. ``sets`` has label and signature."""
     keys = f"transform(sequence(0, {TREES - 1}), t -> substring(concat(signature, signature), t * {4 * HASHES // TREES} + 1, {4 * DEPTH}))"
-    forest = labelled.select("doc_id", "label", F.posexplode(F.expr(keys)).alias("tree", "key"))
+    return sets.select(F.posexplode(F.expr(keys)).alias("tree", "key"), F.col("label").alias("doc_id"), "label")
+
+
+def candidate_pairs(forest: DataFrame) -> DataFrame:
+    """Neighbours in any tree: distinct pairs a < b."""
+    spark = forest.sparkSession
     order = ["tree", "key", "doc_id"]
     found = stored(
         forest.select("tree", "key", "doc_id", "label")
@@ -158,6 +141,13 @@ def candidate_pairs(labelled: DataFrame) -> DataFrame:
     return found.where("b is not null").select("a", "b").unionByName(seams.select("a", "b")).distinct()
 
 
+def crowded_regions(forest: DataFrame) -> DataFrame:
+    """Sets that share a prefix with more others than their neighbours: id and key, which stands for the region."""
+    rows = forest.select(F.col("doc_id").alias("id"), F.xxhash64("tree", F.expr(f"substring(key, 1, {4 * MIN_DEPTH})")).alias("key"))
+    crowded = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > REACH + 1)
+    return stored(rows.join(stored(crowded.select("key"), "crowded-keys"), "key"), "crowded-regions")
+
+
 def fewest_matches(similarity: int, missed: float = 1e-6) -> int:
     """Equal hash values that a pair of this similarity has, but for a chance of ``missed``."""
     p, chance = similarity / 100, 0.0
@@ -220,66 +210,38 @@ def _confirm(similarity: int):
     return run
 
 
-def probably_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """``docs`` without most of the rows whose doc_id is not among the ``asked_id`` values.
-
-    Every asked row stays. The filter is a bitmap of hashed ids whose size is
-    fixed, so it can be broadcast at any scale; the more ids are asked for, the
-    more other rows pass, and a join has to follow.
-    """
-    def bit(doc_id: str) -> tuple[Column, Column]:
-        place = F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BLOCKS * BLOCK_BITS))
-        return F.floor(place / BLOCK_BITS).alias("filter_block"), (place % BLOCK_BITS).alias("filter_bit")
-
-    blocks = asked.select(*bit("asked_id")).repartition("filter_block").groupBy("filter_block").agg(
-        F.bitmap_construct_agg("filter_bit").alias("filter_bits"))
-    byte = F.conv(F.hex(F.expr("substring(filter_bits, int(filter_bit div 8) + 1, 1)")), 16, 10).cast("int")
-    return (docs.select("*", *bit("doc_id")).join(F.broadcast(blocks), "filter_block")
-            .where(F.getbit(byte, (F.col("filter_bit") % 8).cast("int")) == 1).select(*docs.columns))
-
-
-def confirmed_links(docs: DataFrame, pairs: DataFrame, similarity: int = 75) -> DataFrame:
-    """The pairs whose full shingle sets reach ``similarity`` percent."""
+def confirmed_links(texts: DataFrame, pairs: DataFrame, similarity: int = 75) -> DataFrame:
+    """The pairs of row ids whose full shingle sets reach ``similarity`` percent."""
     asked = pairs.select(F.col("a").alias("asked_id"), F.col("b").alias("partner")).unionByName(
         pairs.select(F.col("b").alias("asked_id"), F.col("a").alias("partner")))
     # A document has at most a few partners in each tree, so its list is short.
     asked = stored(asked.groupBy("asked_id").agg(F.collect_list("partner").alias("partners")), "asked-sets")
-    texts = probably_asked(docs.select("doc_id", utf8("text").alias("text")), asked).join(
-        asked, F.col("doc_id") == F.col("asked_id"))
-    sides = texts.select("doc_id", "text", "partners").mapInArrow(_ship_sets, "a long, b long, shingles binary")
+    wanted = probably_asked(texts.select("row_id", "text"), asked, "row_id").join(asked, F.col("row_id") == F.col("asked_id"))
+    sides = wanted.select("row_id", "text", "partners").mapInArrow(_ship_sets, "a long, b long, shingles binary")
     return sides.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_confirm(similarity), _PAIR)
 
 
-def near_copies(docs: DataFrame, similarity: int = 75, max_rounds: int = 6) -> DataFrame:
+def near_copies(docs: DataFrame, similarity: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept."""
-    sketched = stored(sketches(docs), "sketches")
-    full = sketched.where("doc_id is not null and n_shingles > 0")
-    sets = stored(full.groupBy("set_a", "set_b", "n_shingles").agg(
-        F.min("doc_id").alias("label"), F.min_by("signature", "doc_id").alias("signature")), "distinct-sets")
-    state = sets.select(F.col("label").alias("doc_id"), "signature", "label")
-    links = None
-    for _ in range(max_rounds):
-        pairs = stored(candidate_pairs(state), "candidates")
-        if links is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-            tried = stored(tried.unionByName(pairs), "tried")
-        else:
-            tried = pairs
-        likely = stored(likely_pairs(pairs, sets, similarity), "likely-pairs")
-        new = stored(confirmed_links(docs, likely, similarity), "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else stored(links.unionByName(new), "links")
-        groups = connected_components(links)
-        state = stored(
-            sets.select(F.col("label").alias("doc_id"), "signature")
-            .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-            .select("doc_id", "signature", F.coalesce("component", "doc_id").alias("label")), "labels")
-    labels = state.select(F.col("doc_id").alias("set_id"), F.col("label").alias("component_id"))
-    classes = sets.select("set_a", "set_b", "n_shingles", F.col("label").alias("set_id")).join(labels, "set_id").drop("set_id")
+    texts = numbered_texts(docs)
+    sketched = stored(sketches(texts), "sketches")
+    fingerprint = ["set_a", "set_b", "n_shingles"]
+    sets = stored(sketched.where("n_shingles > 0").groupBy(*fingerprint).agg(
+        F.min("row_id").alias("label"), F.min("doc_id").alias("least"), F.min_by("signature", "row_id").alias("signature")),
+        "distinct-sets")
+    forest = forest_rows(sets)
+    # Sets of a crowded region meet there; all others have only neighbours.
+    crowd = homes(crowded_regions(forest))
+    likely = stored(likely_pairs(stored(candidate_pairs(forest), "candidates"), sets, similarity), "likely-pairs")
+    links = stored(confirmed_links(texts, likely, similarity), "links").unionByName(crowd_links(
+        texts, crowd, sets.select(F.col("label").alias("id"), "n_shingles"), SHINGLE_WORDS, similarity))
+    grouped = stored(sets.drop("signature").join(connected_components(links).withColumnRenamed("node", "label"), "label", "left")
+                     .withColumn("component", F.coalesce("component", "label")), "grouped-sets")
+    named = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    classes = grouped.join(named, "component").select(*fingerprint, "component_id")
     return (
-        sketched.join(classes, ["set_a", "set_b", "n_shingles"], "left")
-        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
+        sketched.join(classes, fingerprint, "left")
+        .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
         .select("doc_id", "n_shingles", "component_id",
                 F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )

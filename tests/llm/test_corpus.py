@@ -8,6 +8,7 @@ import pytest
 
 from carelake.llm import (decontamination, exact_copies, language, licenses, mixing, near_copies, quotations,
                           repeated_strings, token_rollups, toxicity)
+from carelake.llm.common import numbered_texts
 from carelake.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
@@ -220,7 +221,7 @@ def test_signatures_rule_out_only_unlike_pairs(spark):
     rng = random.Random(5)
     base = words(rng, 200)
     texts = [base, base + " " + words(rng, 40), base + " " + words(rng, 90), words(rng, 200)]
-    sets = near_copies.sketches(corpus(spark, texts)).withColumnRenamed("doc_id", "label")
+    sets = near_copies.sketches(numbered_texts(corpus(spark, texts))).withColumnRenamed("row_id", "label")
     pairs = spark.createDataFrame([(0, 1), (0, 2), (0, 3)], "a long, b long")
     assert [tuple(r) for r in near_copies.likely_pairs(pairs, sets).collect()] == [(0, 1)]
 
