@@ -121,16 +121,21 @@ def connecting_links(sets: list[np.ndarray], probes: np.ndarray, similarity: int
 def homes(keys: DataFrame) -> DataFrame:
     """Where the documents under shared keys meet: id, home, resident.
 
-    ``keys`` has long columns id and key. Any two ids with a key in common get
-    a home in common in which at least one of them is a resident.
+    ``keys`` has long columns id, key and least. Any two ids that share at
+    least as many keys as either one's ``least`` get a home in common in which
+    at least one of them is a resident.
     """
     lists = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key-lists")
     listed = stored(keys.join(lists, "key"), "listed")
-    own = stored(listed.groupBy("id").agg(F.max(F.struct("n", "key")).alias("own")), "own-homes")
-    placed = stored(listed.select("id", "key").join(own, "id"), "placed")
+    own = stored(listed.groupBy("id").agg(F.max(F.struct("n", "key")).alias("own"), F.count(F.lit(1)).alias("held"), F.max("least").alias("least"))
+                 .where("held >= least").drop("held", "least"), "own-homes")
+    placed = stored(listed.select("id", "key", "least").join(own, "id"), "placed")
     met = stored(placed.select("key", F.col("own").alias("home")).distinct(), "met-homes")
-    return stored(placed.join(met, "key").where("home >= own").select(
-        "id", F.col("home.key").alias("home"), (F.col("home") == F.col("own")).alias("resident")).distinct(), "homes")
+    return stored(
+        placed.join(met, "key").where("home >= own")
+        .groupBy("id", F.col("home.key").alias("home"), (F.col("home") == F.col("own")).alias("resident"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.max("least").alias("least"))
+        .where("shared >= least").select("id", "home", "resident"), "homes")
 
 
 _UNIT = pa.schema([("unit", pa.int64()), ("id", pa.int64()), ("probe", pa.bool_()), ("shingles", pa.binary())])

@@ -142,10 +142,10 @@ def candidate_pairs(forest: DataFrame) -> DataFrame:
 
 
 def crowded_regions(forest: DataFrame) -> DataFrame:
-    """Sets that share a prefix with more others than their neighbours: id and key, which stands for the region."""
+    """Sets that share a prefix with more others than their neighbours: id, key (the region) and least."""
     rows = forest.select(F.col("doc_id").alias("id"), F.xxhash64("tree", F.expr(f"substring(key, 1, {4 * MIN_DEPTH})")).alias("key"))
     crowded = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > REACH + 1)
-    return stored(rows.join(stored(crowded.select("key"), "crowded-keys"), "key"), "crowded-regions")
+    return stored(rows.join(stored(crowded.select("key"), "crowded-keys"), "key").withColumn("least", F.lit(1)), "crowded-regions")
 
 
 def fewest_matches(similarity: int, missed: float = 1e-6) -> int:

@@ -1,11 +1,12 @@
 """Exact join of documents whose sets of four-word shingles are alike, by relations between the sets.
 
 The shingles of a set are put in one order for the whole corpus, rare ones
-first. Two sets that are alike enough must then share one of their first
+first. Two sets that are alike enough must then share several of their first
 shingles, so only those are listed. A shingle's position tells how many more
 the two can have in common, hence which set sizes it can still lead to; the
 sorted lists are read in blocks, and an entry without a partner of such a size
-is skipped. Lists hold sizes and positions, never texts.
+is skipped. Lists hold sizes and positions, never texts. A set with too few
+entries left has no partner.
 
 Documents that are left meet in ``crowds``, where each set's partners are
 derived from those of a highly similar set. Nothing is estimated: every pair at
@@ -38,6 +39,8 @@ COUNTED = 1_000_000
 REPEATS = 8
 # Shingles that make up at least this share of the corpus are ordered by their number, so there are at most as many.
 FREQUENT = 1 / 200_000
+# Two sets that are alike share at least one listed shingle, and one more for so many percent of the smaller set.
+COMMON = 5
 # Entries of sorted lists read at a time.
 BLOCK = 200_000
 
@@ -89,7 +92,7 @@ def _first_shingles(frequent: np.ndarray, times: np.ndarray, similarity: int):
                     continue
                 fingerprint = s.sum(dtype=np.uint64).view(np.int64)
                 n = len(s)
-                first = n - -(-similarity * n // 100) + 1
+                first = min(n, n - -(-similarity * n // 100) + 1 + COMMON * n // 100)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
                     s = s[np.argsort(np.where(frequent[at] == s, times[at], 0), kind="stable")]
@@ -104,15 +107,16 @@ def _first_shingles(frequent: np.ndarray, times: np.ndarray, similarity: int):
 def with_partners(key: np.ndarray, size: np.ndarray, position: np.ndarray, similarity: int) -> np.ndarray:
     """Whether an entry of lists sorted by key and size can lead to another entry of its list.
 
-    What two sets still have in common after a shingle at this position is at
-    most the rest of the set, which bounds the partner's size from above.
+    After a shingle at this position, two sets have at most the rest of the set
+    in common, and the listed shingles before it. This bounds the partner's size
+    from above.
     """
     _, group = np.unique(key, return_inverse=True)
     span = int(size.max()) * 3 + 2
     at = group * span + size
     n = size.astype(np.int64)
     least = -(-similarity * n // 100)
-    most = np.minimum((n - position) * (100 + similarity) // similarity - n, span - 1)
+    most = np.minimum((n - np.maximum(position - COMMON * n // 100, 0)) * (100 + similarity) // similarity - n, span - 1)
     found = np.searchsorted(at, group * span + most, "right") - np.searchsorted(at, group * span + least, "left")
     return found - ((least <= n) & (n <= most)) > 0
 
@@ -171,7 +175,8 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
     fingerprint = ["set_a", "set_b", "n_shingles"]
     sets = stored(sketched.where("n_shingles > 0").groupBy(*fingerprint).agg(
         F.min("row_id").alias("id"), F.min("doc_id").alias("least")), "distinct-sets")
-    links = crowd_links(texts, homes(shared.join(sets, "set_a").select("id", "key")), sets.select("id", "n_shingles"),
+    least = F.expr(f"1 + {COMMON} * ceil({similarity} * n_shingles / 100) div 100").alias("least")
+    links = crowd_links(texts, homes(shared.join(sets, "set_a").select("id", "key", least)), sets.select("id", "n_shingles"),
                         SHINGLE_WORDS, similarity)
     grouped = stored(sets.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")), "grouped-sets")

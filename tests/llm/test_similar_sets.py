@@ -103,5 +103,5 @@ def test_crowd_search_finds_planted_pairs(percent, share):
 def test_entries_without_a_partner_are_skipped():
     key, size = np.array([1, 1, 2, 2, 3]), np.array([10, 100, 50, 52, 9], np.int32)
     assert with_partners(key, size, np.zeros(5, np.int32), 85).tolist() == [False, False, True, True, False]
-    # Seven shingles into a set of 50, at most 43 are left to share.
-    assert with_partners(key, size, np.array([0, 0, 7, 7, 0], np.int32), 85).tolist() == [False] * 5
+    # Ten shingles into a set of 50, at most 40 are left to share, and two before.
+    assert with_partners(key, size, np.array([0, 0, 10, 10, 0], np.int32), 85).tolist() == [False] * 5
