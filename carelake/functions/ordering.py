@@ -12,7 +12,7 @@ executor is lost and a stage is recomputed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,3 +69,24 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         .withColumn(rank_col, (F.col("_off") + local + F.lit(start)).cast("long"))
         .drop(_PART, _POS, "_off")
     )
+
+
+def running(ordered: DataFrame, measures: dict[str, tuple[Callable[[Column], Column], Column]]) -> DataFrame:
+    """Add running aggregates over all rows up to each one, without one task that reads them all.
+
+    ``ordered`` is a checkpointed result of ``range_ordered``. ``measures``
+    maps a new column to ``F.sum`` or ``F.max`` and the expression to aggregate.
+    Each partition is summed by itself; what the earlier ones add is one small
+    row per partition. A maximum of structs that start with a group key restarts
+    with each group, because later groups have greater keys.
+    """
+    so_far = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ordered.groupBy(_PART).agg(*[fn(value).alias(name) for name, (fn, value) in measures.items()])
+    carried = totals.select(_PART, *[fn(F.col(name)).over(earlier).alias(f"_before_{name}") for name, (fn, _) in measures.items()])
+    out = ordered.withColumns({name: fn(value).over(so_far) for name, (fn, value) in measures.items()}).join(F.broadcast(carried), _PART)
+    for name, (fn, _) in measures.items():
+        before, own = F.col(f"_before_{name}"), F.col(name)
+        joined = F.greatest(before, own) if fn is F.max else F.coalesce(before, F.lit(0)) + F.coalesce(own, F.lit(0))
+        out = out.withColumn(name, joined).drop(f"_before_{name}")
+    return out

@@ -104,8 +104,8 @@ def access_targets(patients: DataFrame, appointments: DataFrame, medical_records
 
 
 def patient_access_trail(audit_logs: DataFrame, patients: DataFrame, appointments: DataFrame,
-                         medical_records: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Resolve each audit entry to the patient whose row it touched.
+                         medical_records: DataFrame, prescriptions: DataFrame, keep_record: bool = False) -> DataFrame:
+    """Resolve each audit entry to the patient whose row it touched; ``keep_record`` adds that row's record_id.
 
     Audit rows are first reduced to one per log_id (copies arrive again), then
     joined on (table_name, record_id) to the grouped targets. These are
@@ -121,5 +121,31 @@ def patient_access_trail(audit_logs: DataFrame, patients: DataFrame, appointment
         )
     )
     return entries.join(targets, ["table_name", "record_id"]).select(
-        F.explode("patients").alias("patient_id"), "log_id", "user_id", "action", "table_name", "accessed_at"
+        F.explode("patients").alias("patient_id"), "log_id", "user_id", "action", "table_name",
+        *["record_id"] * keep_record, "accessed_at"
     )
+
+
+def audit_access_without_care_relationship(audit_logs: DataFrame, provider_accounts: DataFrame, patients: DataFrame,
+                                           appointments: DataFrame, medical_records: DataFrame,
+                                           prescriptions: DataFrame) -> DataFrame:
+    """Reads of a patient's data by clinician accounts none of whose clinicians ever treated that patient.
+
+    An account can belong to many clinicians and a clinician can have many
+    accounts. So the relationship is looked up once for each account and patient,
+    not for each read, and on (clinician, patient), which spreads busy accounts.
+    """
+    spark = audit_logs.sparkSession
+    checkpoint_root(spark)
+    links = provider_accounts.where("user_id is not null and provider_id is not null").select("user_id", "provider_id").distinct()
+    reads = audit_logs.where(F.col("action") == "SELECT").join(links.select("user_id").distinct(), "user_id", "left_semi")
+    trail = patient_access_trail(reads.select(*audit_logs.columns), patients, appointments, medical_records, prescriptions,
+                                 keep_record=True).checkpoint()
+    treated = (
+        appointments.select("provider_id", "patient_id").unionByName(medical_records.select("provider_id", "patient_id"))
+        .where("provider_id is not null and patient_id is not null").distinct()
+    )
+    known = trail.select("user_id", "patient_id").distinct().join(links, "user_id").join(
+        treated, ["provider_id", "patient_id"], "left_semi").select("user_id", "patient_id").distinct()
+    return trail.join(known.checkpoint(), ["user_id", "patient_id"], "left_anti").select(
+        "log_id", "user_id", "patient_id", "table_name", "record_id", "accessed_at")

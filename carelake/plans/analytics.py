@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as A
 from ..operators import care as C
-from ..operators import identity, risk, sketches
+from ..operators import followup, identity, risk, scheduling, sketches
+from ..operators.patients import export_patient_records as nested_records
 from ..sources.tables import scan_table
 from .common import reporting_moment
 
@@ -33,6 +34,13 @@ __all__ = [
     "no_show_risk_scores",
     "slot_leakage",
     "provider_leakage_trend",
+    "offer_released_slots",
+    "prescription_refill_gaps",
+    "audit_access_without_care_relationship",
+    "export_patient_records",
+    "monthly_refill_demand",
+    "patient_retention_cohorts",
+    "chronic_care_recalls",
 ]
 
 
@@ -133,3 +141,41 @@ def slot_leakage(spark: SparkSession, root: str) -> DataFrame:
 def provider_leakage_trend(spark: SparkSession, root: str) -> DataFrame:
     """Each clinician's monthly lost share against their trailing three-month mean."""
     return C.provider_leakage_trend(scan_table(spark, root, "providers"), scan_table(spark, root, "appointments"))
+
+
+def offer_released_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Upcoming canceled slots, each offered to the clinician's next scheduled patient."""
+    return scheduling.offer_released_slots(scan_table(spark, root, "appointments"), reporting_moment(spark))
+
+
+def prescription_refill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Times in which patients had run out of a maintenance drug."""
+    return followup.prescription_refill_gaps(scan_table(spark, root, "prescriptions"))
+
+
+def audit_access_without_care_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Reads of patient data by clinician accounts that never treated the patient."""
+    names = ("audit_logs", "provider_accounts", "patients", "appointments", "medical_records", "prescriptions")
+    return A.audit_access_without_care_relationship(**{n: scan_table(spark, root, n) for n in names})
+
+
+def export_patient_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's complete record as one nested document."""
+    return nested_records(**{n: scan_table(spark, root, n) for n in
+                             ("patients", "appointments", "medical_records", "prescriptions")})
+
+
+def monthly_refill_demand(spark: SparkSession, root: str) -> DataFrame:
+    """First fills and refills of each drug due per month."""
+    return followup.monthly_refill_demand(scan_table(spark, root, "prescriptions"))
+
+
+def patient_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new patients who still come in the months after."""
+    return followup.patient_retention_cohorts(scan_table(spark, root, "appointments"), reporting_moment(spark))
+
+
+def chronic_care_recalls(spark: SparkSession, root: str) -> DataFrame:
+    """Patients with a chronic diagnosis who were not seen lately and have no visit planned."""
+    return followup.chronic_care_recalls(scan_table(spark, root, "patients"), scan_table(spark, root, "medical_records"),
+                                         scan_table(spark, root, "appointments"), reporting_moment(spark))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import integrity as I
+from ..operators import patients as P
 from ..operators import reports as R
 from ..sources import layouts
 from ..sources.runs import finish_run, new_run, write_table
-from ..sources.tables import count_rows, load_tables, read_written, register_views, replace_tables, scan_table
+from ..sources.tables import count_rows, load_tables, read_written, register_views, replace_tables, scan_table, table_path
 from .common import output_root, reporting_moment
 
 __all__ = [
@@ -19,6 +23,8 @@ __all__ = [
     "register_clinic_views",
     "scan_clinic_table",
     "publish_clinic_reports",
+    "merge_duplicate_patients",
+    "deidentify_clinic_tables",
 ]
 
 
@@ -111,3 +117,30 @@ def publish_clinic_reports(spark: SparkSession, root: str, out_root: str | None
     folders = {name: write_table(frames[name], f"{out}/{name}") for name in REPORTS}
     finish_run(spark, out)
     return count_rows({name: spark.read.parquet(folder) for name, folder in folders.items()}, label="report")
+
+
+PATIENT_TABLES = ("patients", "appointments", "medical_records", "prescriptions")
+
+
+def merge_duplicate_patients(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the patient tables with repeated registrations merged; the merged patients with the size of their history."""
+    out = new_run(out_root or output_root(spark, "merged-patients"))
+    merged = P.merge_duplicate_patients(**load_tables(spark, root, PATIENT_TABLES))
+    written = {name: spark.read.schema(df.schema).parquet(write_table(df, table_path(out, name))) for name, df in merged.items()}
+    finish_run(spark, out)
+    return P.history_sizes(written)
+
+
+def deidentify_clinic_tables(spark: SparkSession, root: str, out_root: str | None = None, secret: bytes | None = None) -> DataFrame:
+    """Write research copies without identities and return the charts.
+
+    The secret comes from the environment variable CARELAKE_PSEUDONYM_SECRET. Without one, a new
+    secret is drawn for this run and forgotten, so copies of two runs cannot be linked.
+    """
+    secret = secret or os.environ.get("CARELAKE_PSEUDONYM_SECRET", "").encode() or secrets.token_bytes(32)
+    out = new_run(out_root or output_root(spark, "research"))
+    copies = P.deidentified_tables(**load_tables(spark, root, PATIENT_TABLES), as_of=reporting_moment(spark), secret=secret)
+    folders = {name: write_table(df, table_path(out, name)) for name, df in copies.items()}
+    finish_run(spark, out)
+    return spark.read.schema(copies["medical_records"].schema).parquet(folders["medical_records"]).select(
+        "subject_id", "chart_id", "birth_year", "gender", "visit_year", "type_of_record", "diagnosis_code")

@@ -85,6 +85,9 @@ AUDIT_LOGS = _struct(
     ("accessed_at", _TS),
 )
 
+# Which clinician uses which account; delivered beside the six clinic tables.
+PROVIDER_ACCOUNTS = _struct(("link_id", _L), ("user_id", _S), ("provider_id", _L))
+
 # Parents before children: the order in which tables are loaded.
 SCHEMAS: dict[str, T.StructType] = {
     "patients": PATIENTS,
@@ -156,6 +159,8 @@ LOST_STATUSES = ("canceled", "no_show")
 
 def schema_of(name: str) -> T.StructType:
     """Declared schema of a table; an unknown name is an error."""
+    if name == "provider_accounts":
+        return PROVIDER_ACCOUNTS
     try:
         return SCHEMAS[name]
     except KeyError:

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("patients", "providers", "appointments", "medical_records", "prescriptions", "audit_logs")
+TABLES = ("patients", "providers", "appointments", "medical_records", "prescriptions", "audit_logs", "provider_accounts")
 
 
 def _norm(v):
