@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import reports as R
 
 
-def _metric(df: DataFrame, name: str, agg) -> DataFrame:
-    return df.agg(agg.cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
+def _metrics(report: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row for each named aggregate, all from a single pass over the report."""
+    totals = report.agg(*[agg.cast("long").alias(name) for name, agg in aggregates.items()])
+    return totals.unpivot([], list(aggregates), "metric", "value")
 
 
 def findings_summary(patients: DataFrame, providers: DataFrame, appointments: DataFrame,
@@ -17,29 +21,22 @@ def findings_summary(patients: DataFrame, providers: DataFrame, appointments: Da
                      as_of=None) -> DataFrame:
     """One row per headline metric, each computed from a report with default parameters.
 
-    Every metric is a single global aggregate over its report, and the ten
-    aggregates are combined with a union, so one action runs them all. A least
-    or greatest over an empty report is NULL.
+    Every report is aggregated once, and a union lets one action run them all.
+    A least or greatest over an empty report is NULL.
     """
-    refill = R.refill_workload(prescriptions)
-    dense = R.encounter_density(patients, medical_records)
+    rows = F.count(F.lit(1))
     parts = [
-        _metric(R.weekend_audit(audit_logs), "weekend_updates", F.count(F.lit(1))),
-        _metric(R.maintenance_medications(prescriptions), "maintenance_medications", F.count(F.lit(1))),
-        _metric(R.age_cohort(patients, as_of), "cohort_patients", F.sum("total_patient")),
-        _metric(R.diagnosis_medication_audit(patients, medical_records, prescriptions),
-                "diagnosis_medication_pairs", F.count(F.lit(1))),
-        _metric(R.note_keyword_profile(providers, medical_records), "keyword_notes", F.count(F.lit(1))),
-        _metric(dense, "dense_patients", F.count(F.lit(1))),
-        _metric(refill, "refill_orders_min", F.min("total_prescriptions")),
-        _metric(refill, "refill_orders_max", F.max("total_prescriptions")),
-        _metric(dense, "dense_records_min", F.min("total_records")),
-        _metric(dense, "dense_records_max", F.max("total_records")),
+        _metrics(R.weekend_audit(audit_logs), weekend_updates=rows),
+        _metrics(R.maintenance_medications(prescriptions), maintenance_medications=rows),
+        _metrics(R.age_cohort(patients, as_of), cohort_patients=F.sum("total_patient")),
+        _metrics(R.diagnosis_medication_audit(patients, medical_records, prescriptions), diagnosis_medication_pairs=rows),
+        _metrics(R.note_keyword_profile(providers, medical_records), keyword_notes=rows),
+        _metrics(R.encounter_density(patients, medical_records), dense_patients=rows,
+                 dense_records_min=F.min("total_records"), dense_records_max=F.max("total_records")),
+        _metrics(R.refill_workload(prescriptions), refill_orders_min=F.min("total_prescriptions"),
+                 refill_orders_max=F.max("total_prescriptions")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def leakage_extremes(providers: DataFrame, appointments: DataFrame) -> DataFrame:

@@ -24,3 +24,8 @@ def output_root(spark: SparkSession, job: str) -> str:
     if base:
         return f"{base.rstrip('/')}/{job}"
     return scratch_path(spark, job)
+
+
+def output_database(spark: SparkSession) -> str | None:
+    """Database whose tables follow a job's newest output: ``carelake.output_database``, if set."""
+    return spark.conf.get("carelake.output_database", None)

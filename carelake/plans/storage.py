@@ -12,9 +12,9 @@ from ..operators import integrity as I
 from ..operators import patients as P
 from ..operators import reports as R
 from ..sources import layouts
-from ..sources.runs import finish_run, new_run, write_table
+from ..sources.runs import finish_run, new_run, point_tables, write_table
 from ..sources.tables import count_rows, load_tables, read_written, register_views, replace_tables, scan_table, table_path
-from .common import output_root, reporting_moment
+from .common import output_database, output_root, reporting_moment
 
 __all__ = [
     "ingest_clinic_extracts",
@@ -51,11 +51,12 @@ def ingest_clinic_extracts(spark: SparkSession, root: str, out_root: str | None
 
 
 def reload_clinic_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write all six tables anew as a run that replaces earlier ones; rows read back per table."""
+    """Write all six tables anew and let the named tables follow; rows read back per table."""
     out = new_run(out_root or output_root(spark, "reload"))
-    written = read_written(spark, replace_tables(load_tables(spark, root), out))
+    folders = replace_tables(load_tables(spark, root), out)
     finish_run(spark, out)
-    return count_rows(written)
+    point_tables(spark, folders, output_database(spark))
+    return count_rows(read_written(spark, folders))
 
 
 def write_clustered_layouts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -111,11 +112,12 @@ def report_frames(spark: SparkSession, root: str, as_of=None) -> dict[str, DataF
 
 
 def publish_clinic_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write each report to a folder named after it, in a run that replaces earlier ones; rows written per report."""
+    """Write each report to a folder named after it and let the named tables follow; rows written per report."""
     out = new_run(out_root or output_root(spark, "reports"))
     frames = report_frames(spark, root)
     folders = {name: write_table(frames[name], f"{out}/{name}") for name in REPORTS}
     finish_run(spark, out)
+    point_tables(spark, folders, output_database(spark))
     return count_rows({name: spark.read.parquet(folder) for name, folder in folders.items()}, label="report")
 
 

@@ -153,3 +153,27 @@ def test_leakage_trend_looks_back_calendar_months(spark):
     rows = [(i, 1, 1, T(2024, m, 5, 9), status, "") for i, (m, status) in enumerate(months)]
     got = {r.month.month: r.trailing_rate for r in provider_leakage_trend(staff, df(spark, "appointments", rows)).collect()}
     assert got == {1: None, 6: None, 8: 0.0}
+
+
+def test_engagement_rates_round_half_up(spark):
+    pts = df(spark, "patients", [(i, None, None, None, g, None, None, None) for i, g in enumerate("FFM")])
+    appts = _bookings(spark, [(0, 1, "completed")] * 3 + [(1, 1, "no_show")] * 4 + [(1, 1, "canceled")] + [(2, 1, "scheduled")])
+    assert sorted(tuple(r) for r in R.engagement_rates(pts, appts).collect()) == [
+        ("F", 8, 3, 5, 37.5, 62.5), ("M", 1, 0, 0, 0.0, 0.0)]
+    sixteenth = _bookings(spark, [(0, 1, "completed")] + [(0, 1, "scheduled")] * 15)
+    assert R.engagement_rates(pts, sixteenth).first()["completed_pct"] == 6.3
+
+
+def test_findings_summary_counts_each_report(spark):
+    pts = df(spark, "patients", [(1, "Ada", "Lee", D(1960, 5, 5), "F", None, "A+", None), (2, "Bo", "Li", D(1990, 5, 5), "M", None, "A+", None)])
+    staff = df(spark, "providers", [(1, "Cy", "Do", "Neurology", "", True)])
+    charts = df(spark, "medical_records", [(i, 1, 1, D(2024, 1, 1), "visit_note", "E11.9" if i == 1 else "I10", "d", "shoulder pain" if i < 3 else "well")
+                                           for i in range(1, 6)])
+    rx = df(spark, "prescriptions", [(1, 1, 1, "Metformin", "", "daily", None, 3), (2, 2, 1, "Metformin", "", "daily", None, 1),
+                                     (3, 3, 1, "Lisinopril", "", "daily", None, 1)])
+    logs = df(spark, "audit_logs", [(1, "app_backend", "UPDATE", "patients", 1, T(2024, 1, 6, 12)),
+                                    (2, "app_backend", "UPDATE", "patients", 1, T(2024, 1, 8, 12))])
+    got = findings.findings_summary(pts, staff, _bookings(spark, []), charts, rx, logs, "2025-07-01")
+    assert {r.metric: r.value for r in got.collect()} == {
+        "weekend_updates": 1, "maintenance_medications": 1, "cohort_patients": 1, "diagnosis_medication_pairs": 2, "keyword_notes": 2,
+        "dense_patients": 1, "dense_records_min": 5, "dense_records_max": 5, "refill_orders_min": 1, "refill_orders_max": 2}

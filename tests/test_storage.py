@@ -7,7 +7,7 @@ import io
 from pyspark.sql import functions as F
 
 from carelake import schema as S
-from carelake.plans import storage
+from carelake.plans import reports, storage
 from carelake.sources import layouts
 from carelake.sources.runs import latest_run
 from carelake.sources.stored import append_batch, merge_by_key, read_batches, read_snapshot, write_snapshot
@@ -181,3 +181,19 @@ def test_published_reports_hold_the_report_rows(spark, data_dir, scratch):
         plain = spark.read.parquet(f"{latest_run(spark, scratch)}/{name}")
         assert rows[name] == plain.count()
         assert frame.exceptAll(plain).count() == plain.exceptAll(frame).count() == 0
+
+
+def test_named_tables_hold_the_last_run_only(spark, data_dir, scratch):
+    spark.conf.set("carelake.output_database", "reloaded_in_a_test")
+    try:
+        for folder in ("sf0.01", "sf0.001"):
+            storage.reload_clinic_tables(spark, f"{data_dir}/{folder}", scratch)
+            storage.publish_clinic_reports(spark, f"{data_dir}/{folder}", scratch + "-reports")
+            for name in ("patients", "audit_logs"):
+                source = spark.read.parquet(f"{data_dir}/{folder}/{name}.parquet")
+                held = spark.table(f"reloaded_in_a_test.{name}")
+                assert held.count() == source.count() and held.exceptAll(source).isEmpty()
+            report = spark.table("reloaded_in_a_test.capacity_leakage").collect()
+            assert set(report) == set(reports.capacity_leakage(spark, f"{data_dir}/{folder}").collect())
+    finally:
+        spark.conf.unset("carelake.output_database")
