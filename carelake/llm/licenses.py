@@ -125,8 +125,10 @@ def license_labels(docs: DataFrame) -> DataFrame:
                 places, base = [], set()
                 for phrase, label in phrases:
                     at = line.find(b" " + phrase + b" ")
+                    before, counted = 0, 0
                     while at >= 0:
-                        places.append(line.count(b" ", 0, at))
+                        before, counted = before + line.count(b" ", counted, at), at
+                        places.append(before)
                         base.add(label)
                         at = line.find(b" " + phrase + b" ", at + 1)
                 present = key_words.intersection(words)

@@ -17,6 +17,7 @@ repeated labels of one document count as toxic if any is.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -212,12 +213,11 @@ def score_toxicity(docs: DataFrame, chain: Chain | None) -> DataFrame:
                 if not hits:
                     continue
                 texts[d] = spaced
-                for k in sorted({i // RUN for i in hits}):
+                for k, held in itertools.groupby(hits, lambda i: i // RUN):
                     part = words[k * RUN : (k + 1) * RUN]
                     line = np.full(RUN, chain.bias)
-                    for i in hits:
-                        if i // RUN == k:
-                            line[i % RUN] = chain.emission(words[i])
+                    for i in held:
+                        line[i % RUN] = chain.emission(words[i])
                     emissions.append(line)
                     lengths.append(len(part))
                     owners.append((d, k))

@@ -2,9 +2,11 @@
 
 import collections
 import hashlib
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.llm import (decontamination, exact_copies, language, licenses, mixing, near_copies, quotations,
                           repeated_strings, token_rollups, toxicity)
@@ -176,7 +178,35 @@ def test_mix_meets_targets(spark):
     assert abs(sum(g[0].target for g in by.values()) - 1.5 * sum(r.size for r in rows)) < 1
     for group in by.values():
         assert abs(sum(r.taken for r in group) - group[0].target) <= 20 and group[0].target <= 2 * group[0].source_size + 1e-6
-    assert mixing.mixed_documents(docs).count() == sum(r.copies for r in rows)
+    mixed = mixing.mixed_documents(docs.withColumns({c: F.lit("x") for c in ("copies", "copy", "mixed_size", "document")}))
+    assert mixed.count() == sum(r.copies for r in rows)
+    assert mixed.columns == [*docs.columns, "copies", "mixed_size", "document", "copy"]
+
+
+def test_document_rates_match_a_plain_solver(spark):
+    """One multiplier per source, found here by halving, gives every document the same rate."""
+    rng = random.Random(4)
+    docs = corpus(spark, [words(rng, int(rng.paretovariate(0.9) * 5) % 3000 + 1) for _ in range(500)])
+    sizes = mixing.document_sizes(docs)
+    tilts = mixing.balanced_tilts(sizes, mixing.source_targets(sizes)).collect()
+    by = collections.defaultdict(list)
+    for r in sizes.collect():
+        by[r.source].append(r.size)
+    free = [t for t in tilts if not t.fixed]
+    assert len(free) >= 2
+    for t in free:
+        low, high = -1e3, 1e3
+        for _ in range(200):
+            mid = (low + high) / 2
+            taken = sum(2 * n / (1 + math.exp(min(700, -mid * n / t.scale))) for n in by[t.source])
+            low, high = (mid, high) if taken < t.target else (low, mid)
+        assert abs(low - t.tilt) < 1e-5 * max(1, abs(low))
+
+
+def test_texts_full_of_hits_take_linear_time(spark):
+    docs = corpus(spark, ["mit license " * 400_000, "MIT License"])
+    got = {r.doc_id: (r.n_base, r.first_word, r.last_word) for r in licenses.license_labels(docs).collect()}
+    assert got == {0: (400_000, 0, 799_998), 1: (1, 0, 0)}
 
 
 def test_token_totals_take_each_batch_once(spark, scratch):
