@@ -11,9 +11,10 @@ symbols proves a repeated string, so the comparison is exact on bytes. Spark's
 sorted shuffle files are the sequential external store: a task streams groups
 from them and holds one block of columns at a time.
 
-Equal cut-outs enter once, with their number. Pieces with very many different
-surroundings are split: their strings are dealt out by the longer text that
-neighbouring strings share.
+Equal cut-outs enter once, with their number. A passage that very many documents
+share in different surroundings would still make a group without bound. The
+strings around such a piece are counted one by one instead, by two 64-bit
+hashes, and the sums combine before they travel.
 
 Defined results: null and empty texts have no bytes; texts shorter than
 ``LENGTH`` lose nothing; matches never cross documents; rows repeated under
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import ByteHasher, record_batches, stored, utf8
@@ -34,9 +35,8 @@ from .common import ByteHasher, record_batches, stored, utf8
 LENGTH = 400
 PIECE = 200
 REACH = LENGTH - PIECE  # a piece starts at most this far into a string assigned to it
-# A piece with more different surroundings than this is split into PARTS groups.
-GROUP = 5_000
-PARTS = 8
+# The strings around a piece with more different surroundings than this are counted one by one.
+GROUP = 2_000
 # Cut-outs compared at a time; a group is never divided.
 BLOCK = 8_000
 
@@ -102,41 +102,41 @@ def _with_twins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from held.to_batches()
 
 
-_CUT = pa.schema([("part", pa.int64()), ("piece", pa.int64()), ("content", pa.int64()), ("copies", pa.int64()),
-                  ("lead", pa.int32()), ("skip", pa.int32()), ("cut", pa.binary())])
+_CUT = pa.schema([("piece", pa.int64()), ("content", pa.int64()), ("copies", pa.int64()), ("lead", pa.int32()),
+                  ("cut", pa.binary())])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each wanted piece; crowded pieces give one cut-out per range of starts."""
-    hasher = ByteHasher()
-
+    """The text around each wanted piece."""
     def rows():
         for batch in batches:
             for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
-                raw, sums = text.as_py(), None
+                raw = text.as_py()
                 for w in wanted:
-                    if not w["crowded"]:
-                        yield (w["piece"], w["piece"], w["content"], w["copies"], w["at"] - w["first"], 0,
-                               raw[w["first"] : w["last"] + LENGTH])
-                        continue
-                    if sums is None:
-                        sums = hasher.sums(np.frombuffer(raw, np.uint8))
-                    width = -(-(REACH + 1) // PARTS)
-                    for low in range(w["at"] - REACH, w["at"] + 1, width):
-                        a, b = max(low, w["first"]), min(low + width - 1, w["last"])
-                        if a <= b:
-                            # All strings that start in this range share the text between its last start and its first end.
-                            shared = (low + width - 1, low + LENGTH)
-                            if shared[1] <= len(raw):
-                                key = hasher.ranges(sums, np.array([shared[0]]), np.array([shared[1]]))
-                            else:
-                                key = np.array([w["piece"] + low - w["at"]])
-                            yield (int(key.view(np.int64)[0]), w["piece"], w["content"], w["copies"], w["at"] - a,
-                                   a - w["first"], raw[a : b + LENGTH])
+                    yield w["piece"], w["content"], w["copies"], w["at"] - w["first"], raw[w["first"] : w["last"] + LENGTH]
 
     return record_batches(rows(), _CUT, size=2_000)
 
 
+_STRING = pa.schema([("piece", pa.int64()), ("content", pa.int64()), ("low", pa.int32()), ("string", pa.int64()),
+                     ("other", pa.int64()), ("copies", pa.int64())])
+
+
+def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string assigned to a wanted piece, by two hashes: of the whole and of its second half."""
+    hasher = ByteHasher()
+    for batch in batches:
+        for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
+            sums = hasher.sums(np.frombuffer(text.as_py(), np.uint8))
+            for w in wanted:
+                start = np.arange(w["first"], w["last"] + 1)
+                n = len(start)
+                yield pa.record_batch([
+                    np.full(n, w["piece"]), np.full(n, w["content"]), (start - w["first"]).astype(np.int32),
+                    hasher.ranges(sums, start, start + LENGTH).view(np.int64),
+                    hasher.ranges(sums, start + LENGTH // 2, start + LENGTH).view(np.int64), np.full(n, w["copies"])], schema=_STRING)
+
+
 def repeated_columns(symbols: np.ndarray) -> np.ndarray:
     """Column-wise construction over aligned rows.
 
@@ -176,13 +176,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = flags[start : start + len(r["cut"]) - LENGTH + 1] | (r["copies"] > 1)
             edges = np.flatnonzero(np.diff(np.concatenate(([0], own.astype(np.int8), [0]))))
             for low, high in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                yield r["piece"], r["content"], r["skip"] + low, r["skip"] + high - 1 + LENGTH
+                yield r["piece"], r["content"], low, high - 1 + LENGTH
 
     def rows():
         block: list[dict] = []
         for batch in batches:
             for r in batch.to_pylist():
-                if len(block) >= BLOCK and r["part"] != block[-1]["part"]:
+                if len(block) >= BLOCK and r["piece"] != block[-1]["piece"]:
                     yield from solve(block)
                     block = []
                 block.append(r)
@@ -192,6 +192,25 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return record_batches(rows(), _FOUND)
 
 
+def _around(texts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Texts with the surroundings that are to be read from them: text, wanted."""
+    wanted = stored(kinds.groupBy(F.col("place.row_id").alias("wanted_id")).agg(F.collect_list(
+        F.struct("piece", "content", "copies", "place.first", "place.last", "place.at")).alias("wanted")), "wanted-cut-outs")
+    return texts.join(wanted, F.col("row_id") == F.col("wanted_id")).select("text", "wanted")
+
+
+def crowded_strings(texts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Repeated strings around pieces in very many surroundings: piece, content, low, high."""
+    strings = stored(_around(texts, kinds).mapInArrow(
+        _single_strings, "piece long, content long, low int, string long, other long, copies long"), "single-strings")
+    key = ["piece", "string", "other"]
+    repeated = stored(strings.groupBy(*key).agg(F.sum("copies").alias("n")).where("n > 1").select(*key), "counted-strings")
+    # Neighbouring starts make one range. A surrounding has at most REACH + 1 of them.
+    run = F.col("low") - F.row_number().over(Window.partitionBy("piece", "content").orderBy("low"))
+    return stored(strings.join(repeated, key, "left_semi").withColumn("run", run).groupBy("piece", "content", "run").agg(
+        F.min("low").alias("low"), (F.max("low") + LENGTH).alias("high")).drop("run"), "crowded-strings")
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """Byte ranges covered by repeated strings: row_id, start, end (may overlap).
 
@@ -206,17 +225,14 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     kinds = stored(places.groupBy("piece", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_id", "first", "last", "at")).alias("place")), "surroundings")
     crowded = stored(kinds.groupBy("piece").agg(F.count(F.lit(1)).alias("surroundings"))
-                     .where(F.col("surroundings") > GROUP).select("piece", F.lit(True).alias("crowded")), "crowded-pieces")
-    wanted = stored(
-        kinds.join(crowded, "piece", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
-        .groupBy(F.col("place.row_id").alias("wanted_id"))
-        .agg(F.collect_list(F.struct("piece", "content", "copies", "crowded", "place.first", "place.last",
-                                     "place.at")).alias("wanted")), "wanted-cut-outs")
-    cuts = texts.join(wanted, F.col("row_id") == F.col("wanted_id")).select("text", "wanted").mapInArrow(
-        _cut_out, "part long, piece long, content long, copies long, lead int, skip int, cut binary")
+                     .where(F.col("surroundings") > GROUP).select("piece"), "crowded-pieces")
+    columns = "piece long, content long, copies long, lead int, cut binary"
     found = stored(
-        cuts.repartition("part").sortWithinPartitions("part")
+        _around(texts, kinds.join(crowded, "piece", "left_anti")).mapInArrow(_cut_out, columns)
+        .repartition("piece").sortWithinPartitions("piece")
         .mapInArrow(_compare, "piece long, content long, low int, high int"), "repeated-strings")
+    if not crowded.isEmpty():
+        found = found.unionByName(crowded_strings(texts, kinds.join(crowded, "piece", "left_semi")))
     return places.join(found, ["piece", "content"]).select(
         "row_id", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high")).alias("end"))
 
@@ -259,6 +275,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
-    """``without_repeated_strings`` with the SHA-256 digest of the kept bytes in their place."""
+    """``without_repeated_strings`` with the SHA-256 digest and the number of the kept bytes in their place."""
     return without_repeated_strings(docs).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.length("kept").cast("long").alias("kept_bytes"))

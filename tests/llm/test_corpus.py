@@ -46,7 +46,7 @@ def test_repeated_strings_match_brute_force(spark, odd_texts):
             if seen[t[p : p + 400]] > 1:
                 gone[p : p + 400] = b"\1" * 400
         kept = bytes(c for c, g in zip(t, gone) if not g)
-        want.append((i, len(t), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), hashlib.sha256(kept).hexdigest()))
+        want.append((i, len(t), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), hashlib.sha256(kept).hexdigest(), len(kept)))
     got = repeated_strings.removal_report(corpus(spark, odd_texts))
     assert sorted(tuple(r) for r in got.collect()) == want
     # Rows that share an id, or have none, are still told apart.
