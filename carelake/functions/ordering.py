@@ -90,3 +90,12 @@ def running(ordered: DataFrame, measures: dict[str, tuple[Callable[[Column], Col
         joined = F.greatest(before, own) if fn is F.max else F.coalesce(before, F.lit(0)) + F.coalesce(own, F.lit(0))
         out = out.withColumn(name, joined).drop(f"_before_{name}")
     return out
+
+
+def last_seen(group: Sequence[str], found: Column, *values: str) -> tuple[Callable[[Column], Column], Column]:
+    """A measure for ``running``: the ``values`` of the latest row for which ``found`` holds.
+
+    ``group`` names the leading ascending columns of the order. They are part of
+    the result, which may stem from an earlier group where this one has no such row yet.
+    """
+    return F.max, F.when(found, F.struct(*group, _PART, _POS, *values))

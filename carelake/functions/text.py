@@ -49,3 +49,8 @@ def normalized_drug(name: str | Column) -> Column:
 def normalized_email(email: str | Column) -> Column:
     """E-mail compared loosely: surrounding spaces removed, lower case."""
     return F.lower(F.trim(F.col(email) if isinstance(email, str) else email))
+
+
+def normalized_label(value: str | Column) -> Column:
+    """Label compared loosely: surrounding spaces removed, lower case, spaces and hyphens read as underscores."""
+    return F.translate(F.lower(F.trim(F.col(value) if isinstance(value, str) else value)), " -", "__")

@@ -101,3 +101,45 @@ def chronic_care_recalls(patients: DataFrame, medical_records: DataFrame, appoin
     return overdue.join(planned, "patient_id", "left_anti").join(patients, "patient_id").select(
         "patient_id", full_name("first_name", "last_name").alias("full_name"), "email", "diagnosis_code", "last_visit",
         F.datediff(today, F.col("last_visit")).alias("days_since_visit"))
+
+
+def drug_spans(prescriptions: DataFrame, days_per_fill: int = DAYS_PER_FILL) -> DataFrame:
+    """Longest runs of days on which a patient has a drug: patient_id, drug, first_day, last_day."""
+    last = F.date_add("start_date", (days_per_fill * (1 + _refills()) - 1).cast("int"))
+    days = (
+        prescriptions.where("patient_id is not null and medication_name is not null and start_date is not null")
+        .groupBy("patient_id", normalized_drug("medication_name").alias("drug"), "start_date").agg(F.max(last).alias("last_day"))
+    )
+    return _joined_runs(days, ["patient_id", "drug"], "start_date", "last_day")
+
+
+def _joined_runs(ranges: DataFrame, group: list[str], first: str, last: str, *measures: Column) -> DataFrame:
+    """Ranges of days of a group that overlap or adjoin, as one range: the group, first_day, last_day and measures."""
+    in_order = Window.partitionBy(*group).orderBy(first)
+    before = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.datediff(first, before) > 1, F.lit(True)).cast("int")
+    return (
+        ranges.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order)).groupBy(*group, "run")
+        .agg(F.min(first).alias("first_day"), F.max(last).alias("last_day"), *measures).drop("run")
+    )
+
+
+def polypharmacy_periods(prescriptions: DataFrame, days_per_fill: int = DAYS_PER_FILL, min_drugs: int = 5) -> DataFrame:
+    """Periods in which a patient has at least ``min_drugs`` different drugs at once.
+
+    A running sum of drugs that begin and end gives the number on each day.
+    Orders are first joined to runs of days per drug, so what one patient brings
+    to a window depends on drugs and calendar, not on the number of orders.
+    """
+    spans = drug_spans(prescriptions, days_per_fill)
+    changes = spans.select("patient_id", F.explode(F.array(
+        F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("change")))).alias("x")).groupBy("patient_id", "x.day").agg(
+        F.sum("x.change").alias("change"))
+    by_day = Window.partitionBy("patient_id").orderBy("day")
+    level = changes.select("patient_id", "day", F.sum("change").over(by_day).alias("drugs"),
+                           F.date_sub(F.lead("day").over(by_day), 1).alias("until")).where(F.col("drugs") >= min_drugs)
+    periods = _joined_runs(level, ["patient_id"], "day", "until", F.max("drugs").cast("int").alias("most_drugs"))
+    held = spans.select("patient_id", "drug", F.col("first_day").alias("begins"), F.col("last_day").alias("ends"))
+    return periods.join(held, "patient_id").where("begins <= last_day and ends >= first_day").groupBy(
+        "patient_id", "first_day", "last_day", "most_drugs").agg(F.sort_array(F.collect_set("drug")).alias("medications"))

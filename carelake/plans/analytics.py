@@ -41,6 +41,9 @@ __all__ = [
     "monthly_refill_demand",
     "patient_retention_cohorts",
     "chronic_care_recalls",
+    "polypharmacy_periods",
+    "lost_visit_recovery",
+    "reassign_inactive_provider_bookings",
 ]
 
 
@@ -179,3 +182,20 @@ def chronic_care_recalls(spark: SparkSession, root: str) -> DataFrame:
     """Patients with a chronic diagnosis who were not seen lately and have no visit planned."""
     return followup.chronic_care_recalls(scan_table(spark, root, "patients"), scan_table(spark, root, "medical_records"),
                                          scan_table(spark, root, "appointments"), reporting_moment(spark))
+
+
+def polypharmacy_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a patient has many different drugs at once."""
+    return followup.polypharmacy_periods(scan_table(spark, root, "prescriptions"))
+
+
+def lost_visit_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Lost visits and the later ones that made up for them."""
+    return scheduling.lost_visit_recovery(scan_table(spark, root, "appointments"), scan_table(spark, root, "providers"),
+                                          reporting_moment(spark))
+
+
+def reassign_inactive_provider_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Upcoming bookings with clinicians who left, and a free colleague for each."""
+    return scheduling.reassign_inactive_provider_bookings(
+        scan_table(spark, root, "appointments"), scan_table(spark, root, "providers"), reporting_moment(spark))

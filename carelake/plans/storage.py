@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import integrity as I
+from ..operators import labels
 from ..operators import patients as P
 from ..operators import reports as R
 from ..sources import layouts
@@ -25,6 +26,7 @@ __all__ = [
     "publish_clinic_reports",
     "merge_duplicate_patients",
     "deidentify_clinic_tables",
+    "standardize_clinic_labels",
 ]
 
 
@@ -146,3 +148,14 @@ def deidentify_clinic_tables(spark: SparkSession, root: str, out_root: str | Non
     finish_run(spark, out)
     return spark.read.schema(copies["medical_records"].schema).parquet(folders["medical_records"]).select(
         "subject_id", "chart_id", "birth_year", "gender", "visit_year", "type_of_record", "diagnosis_code")
+
+
+def standardize_clinic_labels(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the clinic tables with one spelling per label; the values that changed and how many rows held them."""
+    out = new_run(out_root or output_root(spark, "standard-labels"))
+    tables = load_tables(spark, root, ("patients", "providers", "appointments", "medical_records", "prescriptions"))
+    found = labels.all_label_changes(tables)
+    changes = spark.read.schema(found.schema).parquet(write_table(found, f"{out}/label_changes"))
+    replace_tables(labels.standardized_tables(tables, changes), out)
+    finish_run(spark, out)
+    return changes

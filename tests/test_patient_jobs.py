@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from carelake import schema as S
+from carelake.operators.followup import polypharmacy_periods
+from carelake.operators.labels import LABEL_COLUMNS
 from carelake.operators.patients import deidentified_tables
 from carelake.operators.scheduling import offer_released_slots
 from carelake.plans import analytics, storage
@@ -157,3 +159,71 @@ def test_secret_stays_out_of_plans(spark, data_dir):
     for df in deidentified_tables(**tables, as_of=AS_OF, secret=b"made-up-secret").values():
         plan = df._jdf.queryExecution().toString()
         assert "made-up-secret" not in plan
+
+
+def polypharmacy_by_day(orders, min_drugs=5):
+    """Count the drugs of every patient on every day."""
+    days = defaultdict(lambda: defaultdict(set))
+    for o in orders:
+        if None not in (o.patient_id, o.medication_name, o.start_date):
+            for i in range(30 * (1 + max(o.refills_allowed or 0, 0))):
+                days[o.patient_id][o.start_date + dt.timedelta(i)].add(o.medication_name.strip(" ").lower())
+    out = []
+    for patient, held in days.items():
+        run = []
+        for day in sorted(d for d, drugs in held.items() if len(drugs) >= min_drugs) + [None]:
+            if run and (day is None or (day - run[-1]).days > 1):
+                out.append((patient, run[0], run[-1], max(len(held[d]) for d in run), sorted(set().union(*(held[d] for d in run)))))
+                run = []
+            run.append(day)
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_polypharmacy_matches_a_count_per_day(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    orders = scan_table(spark, root, "prescriptions")
+    for least in (2, 5):
+        got = polypharmacy_periods(orders, min_drugs=least)
+        assert sorted(map(tuple, got.collect())) == polypharmacy_by_day(orders.collect(), least)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_as_many_bookings_move_as_colleagues_are_free(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    bookings = [b for b in {b.appointment_id: b for b in scan_table(spark, root, "appointments").collect()}.values()
+                if b.appointment_date and b.appointment_date >= AS_OF]
+    staff = {p.provider_id: (p.is_active, p.specialty and p.specialty.strip(" ").lower()) for p in scan_table(spark, root, "providers").collect()}
+    busy = {(b.provider_id, b.appointment_date) for b in bookings if b.status != "canceled"}
+    waiting = defaultdict(list)
+    for b in bookings:
+        if b.status == "scheduled" and b.provider_id in staff and staff[b.provider_id][0] is False:
+            waiting[staff[b.provider_id][1], b.appointment_date].append(b.appointment_id)
+    want = {}
+    for (field, at), ids in waiting.items():
+        free = sum(active is True and own == field is not None and (i, at) not in busy for i, (active, own) in staff.items()) if field else 0
+        want |= {x: n < free for n, x in enumerate(sorted(ids))}
+    got = analytics.reassign_inactive_provider_bookings(spark, root).collect()
+    assert {r.appointment_id: r.moved for r in got} == want and len(got) == len(want) > 0
+    taken = [(r.new_provider_id, r.appointment_date) for r in got if r.moved]
+    assert len(taken) == len(set(taken)) and not busy.intersection(taken)
+    for r in got:
+        assert not r.moved or staff[r.new_provider_id] == (True, staff[r.old_provider_id][1])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_labels_get_one_spelling(spark, data_dir, scratch, folder):
+    root = f"{data_dir}/{folder}"
+    changes = storage.standardize_clinic_labels(spark, root, scratch).collect()
+    new = {(r.table_name, r.column_name, r.old_value): r.new_value for r in changes}
+    assert new["appointments", "status", "cancelled"] == "canceled" and new["appointments", "status", "COMPLETED"] == "completed"
+    assert new["patients", "gender", "M"] == "Male" and new["medical_records", "type_of_record", "Lab Result"] == "lab_result"
+    run = latest_run(spark, scratch)
+    for name in ("patients", "providers", "appointments", "medical_records", "prescriptions"):
+        source, written = scan_table(spark, root, name), scan_table(spark, run, name)
+        want = Counter(tuple(new.get((name, c, v), v) for c, v in r.asDict().items()) for r in source.collect())
+        assert Counter(map(tuple, written.collect())) == want
+    for name, column in LABEL_COLUMNS:
+        held = [r[0] for r in scan_table(spark, run, name).select(column).distinct().collect() if r[0] is not None]
+        assert len({re.sub("[ -]", "_", v.strip(" ").lower()) for v in held}) == len(held)
+    assert storage.standardize_clinic_labels(spark, run, scratch + "-again").count() == 0
