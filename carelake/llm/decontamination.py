@@ -15,14 +15,16 @@ word counts and the search cover every passage of every document. Large
 benchmarks are searched in blocks of ``ITEMS`` items.
 
 Defined results: case, punctuation and line breaks don't matter; null and empty
-texts match nothing; items of fewer than ``LEAST_WORDS`` words can't be told from
-chance and are not searched; each document and item give one row, repeated rows included.
+texts match nothing; items of fewer than ``LEAST_WORDS`` words have to stand in a
+document word for word, and those of one or two words can't be told from chance
+and are not searched; each document and item give one row, repeated rows included.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ OVERSAMPLE = 16
 ITEMS = 4_000
 FIT_DOCUMENTS = 2_000
 LEAST_WORDS = 6
+LEAST_PHRASE = 3
 # Low, because short items stand in passages that are mostly other text.
 MIN_COSINE = 0.2
 MIN_COMMON = 0.7
@@ -213,6 +216,32 @@ def _search(docs: DataFrame, items: list[dict], numbers: _Numbers, idf: np.ndarr
         run, "doc_id long, item_id long, common double, cosine double, first_word long")
 
 
+def _phrases(docs: DataFrame, items: list[dict]) -> DataFrame:
+    """Documents in which the words of an item stand in a row."""
+    by_first: dict[bytes, list[tuple[int, list[bytes]]]] = {}
+    for item in items:
+        by_first.setdefault(item["words"][0], []).append((item["item_id"], item["words"]))
+    firsts = set(by_first)
+
+    def leaks(words: list[bytes]):
+        found: dict[int, int] = {}
+        if firsts.isdisjoint(words):
+            return found
+        for i, w in enumerate(words):
+            for key, phrase in by_first.get(w, ()):
+                if key not in found and words[i : i + len(phrase)] == phrase:
+                    found[key] = i
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return record_batches(((doc_id, key, 1.0, 1.0, at) for batch in batches
+                               for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                               for key, at in leaks(words_of(text.as_py())).items()), _LEAK)
+
+    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(
+        run, "doc_id long, item_id long, common double, cosine double, first_word long")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, common, cosine, first_word.
 
@@ -221,15 +250,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", utf8("text").alias("text"), answer.alias("answer"))
-    sample = stored(docs.select(utf8("text").alias("text"), F.xxhash64("doc_id").alias("draw")).orderBy("draw")
-                    .limit(FIT_DOCUMENTS).select("text").repartition(6), "latent-sample")
     n_docs = docs.count()
+    # About FIT_DOCUMENTS documents, chosen where they are read.
+    sample = stored(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n_docs))) < FIT_DOCUMENTS)
+                    .select(utf8("text").alias("text")).repartition(6), "latent-sample")
     blocks = -(-items.count() // ITEMS)
-    found = None
+    found = []
     for block in range(blocks):
         rows = [r.asDict() for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
                 .orderBy("item_id", "text").collect()]
         rows = [r | {"words": words_of(bytes(r["text"]))} for r in rows]
+        short = [r for r in rows if LEAST_PHRASE <= len(r["words"]) < LEAST_WORDS]
+        if short:
+            found.append(_phrases(docs, short))
         rows = [r for r in rows if len(r["words"]) >= LEAST_WORDS]
         if not rows:
             continue
@@ -240,12 +273,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rare = sorted(set(r["words"]), key=lambda w: (-idf[numbers[w]], w))[: max(2, len(r["words"]) // 5)]
             r["answer"] = set(words_of(r["answer"].encode())) if r["answer"] else set(rare)
         space = latent_space(sample, [r["ids"] for r in rows], numbers, idf)
-        leaks = _search(docs, rows, numbers, idf, space)
-        found = leaks if found is None else found.unionByName(leaks)
-    if found is None:
+        found.append(_search(docs, rows, numbers, idf, space))
+    if not found:
         return docs.sparkSession.createDataFrame(
             [], "doc_id long, item_id long, common double, cosine double, first_word long")
-    return found
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from .common import stored
 
@@ -28,36 +27,40 @@ def _digest(text_col: str):
     return F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
 
 
-def _flagged(docs: DataFrame, id_col: str, text_col: str, carry: bool) -> tuple[DataFrame, DataFrame]:
-    """The rows of frequent texts and all others, each with group columns."""
-    digests = stored(docs.select(F.col(id_col).alias("doc_id"), _digest(text_col).alias("text_sha256")), "digests")
+def _groups(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """text_sha256, keep_id and group_size of frequent texts, few enough to broadcast, and of all others."""
     named = digests.freqItems(["text_sha256"], FREQUENT_SHARE).select(
         F.explode("text_sha256_freqItems").alias("text_sha256"))
-    winners = stored(
-        digests.join(F.broadcast(named), "text_sha256").groupBy("text_sha256")
-        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
-        "frequent-texts",
-    )
-    rows = digests
-    if carry:
-        rows = docs.select(F.col(id_col).alias("doc_id"), _digest(text_col).alias("text_sha256"),
-                           F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    same = Window.partitionBy("text_sha256")
-    frequent = rows.join(F.broadcast(winners), "text_sha256")
-    others = rows.join(F.broadcast(winners), "text_sha256", "left_anti").select(
-        "*", F.max("doc_id").over(same).alias("keep_id"), F.count(F.lit(1)).over(same).alias("group_size"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return frequent.withColumn("kept", kept), others.withColumn("kept", kept)
+    totals = (F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    frequent = stored(digests.join(F.broadcast(named), "text_sha256").groupBy("text_sha256").agg(*totals), "frequent-texts")
+    others = digests.join(F.broadcast(frequent), "text_sha256", "left_anti").groupBy("text_sha256").agg(*totals)
+    return frequent, stored(others, "other-texts")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256."""
-    frequent, others = _flagged(docs, id_col, text_col, carry=False)
-    return frequent.unionByName(others).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    digests = stored(docs.select(F.col(id_col).alias("doc_id"), _digest(text_col).alias("text_sha256")), "digests")
+    frequent, others = _groups(digests)
+    settled = digests.join(F.broadcast(frequent), "text_sha256").unionByName(
+        digests.join(F.broadcast(frequent), "text_sha256", "left_anti").join(others, "text_sha256"))
+    return settled.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text, all columns unchanged."""
-    frequent, others = _flagged(docs, id_col, text_col, carry=True)
-    once = [part.where("kept").dropDuplicates(["text_sha256"]).select("document.*") for part in (frequent, others)]
-    return once[0].unionAll(once[1])
+    """``docs`` with one row for each distinct text, all columns unchanged.
+
+    Copies of frequent texts go where they are read. The others meet the id that
+    stays, so documents are dealt out by id and text, never by text alone.
+    """
+    digests = stored(docs.select(F.col(id_col).alias("doc_id"), _digest(text_col).alias("text_sha256")), "digests")
+    frequent, others = _groups(digests)
+    rows = docs.select(F.col(id_col).alias("own_id"), _digest(text_col).alias("own_text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    winners = frequent.select(F.col("text_sha256").alias("frequent_text"), F.col("keep_id").alias("frequent_id"))
+    left = rows.join(F.broadcast(winners), F.col("own_text") == F.col("frequent_text"), "left").where(
+        F.col("frequent_text").isNull() | F.col("own_id").eqNullSafe(F.col("frequent_id"))).select(*rows.columns)
+    keepers = frequent.unionByName(others).select(F.col("keep_id"), "text_sha256")
+    return (
+        left.join(keepers, F.col("own_id").eqNullSafe(F.col("keep_id")) & (F.col("own_text") == F.col("text_sha256")))
+        .dropDuplicates(["own_id", "own_text"]).select("document.*")
+    )

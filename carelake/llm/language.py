@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from .common import record_batches, utf8
 
@@ -70,17 +69,11 @@ def cut_windows(text: bytes) -> np.ndarray:
     return np.frombuffer(text + bytes(-len(text) % WINDOW), np.uint8).reshape(-1, WINDOW)
 
 
-def train(texts: list[bytes], labels: list[str], epochs: int = 6, seed: int = 5) -> ByteNet:
-    """Fit a network by Adam on windows of the given texts."""
+def train(x: np.ndarray, labels: list[str], epochs: int = 6, seed: int = 5) -> ByteNet:
+    """Fit a network by Adam on the given windows."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    xs, ys = [], []
-    for text, label in zip(texts, labels):
-        w = cut_windows(text)
-        w = w[rng.permutation(len(w))[:FIT_WINDOWS]]
-        xs.append(w)
-        ys.append(np.full(len(w), languages.index(label)))
-    x, y = np.concatenate(xs), np.concatenate(ys)
+    y = np.array([languages.index(label) for label in labels])
     total, width = FILTERS * len(WIDTHS), max(WIDTHS)
     mask = np.zeros((width * EMBEDDED, total), np.float32)
     for i, w in enumerate(WIDTHS):
@@ -116,14 +109,35 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 6, seed: int = 5)
     return net
 
 
+_WINDOW = pa.schema([("lang", pa.string()), ("doc_id", pa.int64()), ("window", pa.binary())])
+
+
+def _some_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """At most ``FIT_WINDOWS`` windows of each text, the same in every run."""
+    def rows():
+        for batch in batches:
+            for lang, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                windows = cut_windows(text.as_py())
+                for i in np.random.default_rng(5).permutation(len(windows))[:FIT_WINDOWS]:
+                    yield lang, doc_id, windows[i].tobytes()
+
+    return record_batches(rows(), _WINDOW)
+
+
 def fit_language_net(docs: DataFrame, learn_from: Column) -> ByteNet | None:
-    """Train on at most ``FIT_DOCUMENTS`` documents per language among the rows where ``learn_from`` holds."""
+    """Train on about ``FIT_DOCUMENTS`` documents per language among the rows where ``learn_from`` holds.
+
+    The share of each language that is needed decides by a hash of the id, so
+    documents are chosen where they are read and only windows reach the driver.
+    """
     labelled = docs.where(learn_from & F.col("lang").isNotNull() & (F.length("text") > 0))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang", F.row_number().over(first).alias("nth")).where(F.col("nth") <= FIT_DOCUMENTS)
-    rows = (labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-            .select("lang", utf8("text").alias("text"), "doc_id").orderBy("doc_id").collect())
-    return train([bytes(r["text"]) for r in rows], [r["lang"] for r in rows]) if rows else None
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("n")) < FIT_DOCUMENTS)
+    rows = sorted(map(tuple, chosen.select("lang", F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(
+        _some_windows, "lang string, doc_id long, window binary").collect()), key=lambda r: (r[0], r[1] or 0, bytes(r[2])))
+    if not rows:
+        return None
+    return train(np.frombuffer(b"".join(bytes(r[2]) for r in rows), np.uint8).reshape(-1, WINDOW), [r[0] for r in rows])
 
 
 _SCORED = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])

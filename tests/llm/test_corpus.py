@@ -112,6 +112,12 @@ def test_leaks_are_found_when_reworded(spark):
     assert decontamination.common_words(b"a b c d".split(), b"x a c b d".split()) == 3
 
 
+def test_very_short_items_are_found_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "Blue whale songs travel"), (2, "Red deer, fast."), (3, "whale")], "item_id long, text string")
+    docs = corpus(spark, ["the blue  whale songs TRAVEL far", "blue whale songs rarely travel", "whale red deer fast", None])
+    assert {(r.doc_id, r.item_id, r.first_word) for r in decontamination.benchmark_leaks(docs, bench).collect()} == {(0, 1, 1), (2, 2, 1)}
+
+
 def test_short_and_reworded_leaks_are_found_among_unknown_words(spark):
     rng = random.Random(9)
     items = [words(rng, n) for n in (6, 7, 8, 20, 20, 20)]
