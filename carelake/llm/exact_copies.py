@@ -60,7 +60,7 @@ def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str
     left = rows.join(F.broadcast(winners), F.col("own_text") == F.col("frequent_text"), "left").where(
         F.col("frequent_text").isNull() | F.col("own_id").eqNullSafe(F.col("frequent_id"))).select(*rows.columns)
     keepers = frequent.unionByName(others).select(F.col("keep_id"), "text_sha256")
-    return (
-        left.join(keepers, F.col("own_id").eqNullSafe(F.col("keep_id")) & (F.col("own_text") == F.col("text_sha256")))
-        .dropDuplicates(["own_id", "own_text"]).select("document.*")
-    )
+    left = left.join(keepers, F.col("own_id").eqNullSafe(F.col("keep_id")) & (F.col("own_text") == F.col("text_sha256")))
+    if not digests.groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
+        left = left.dropDuplicates(["own_id", "own_text"])
+    return left.select("document.*")
