@@ -29,7 +29,7 @@ def off_label_prescriptions(medical_records: DataFrame, prescriptions: DataFrame
 
     A code's usual drug is the normalised name on the most distinct orders of
     that code, ties to the alphabetically first. The (code, drug) tally is
-    tiny, so it is broadcast after a size check and joined back to the orders.
+    tiny, so Spark broadcasts it to the orders.
     """
     charts = (
         medical_records.where(F.col("record_id").isNotNull() & F.col("diagnosis_code").isNotNull())

@@ -8,7 +8,7 @@ it was written for, a parameter gives the stated task. Constants of the source
 Plans aggregate before joining wherever the grouping key allows: counting
 bookings per provider or per patient first collapses hot keys in the
 map-side partial aggregate, so only one row per key is shuffled and joined.
-The provider dimension is broadcast only after a bounded size check.
+Spark chooses how to join the small provider table.
 """
 
 from __future__ import annotations

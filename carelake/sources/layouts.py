@@ -32,8 +32,8 @@ DATE_FOLDER = {"audit_logs": ("access_date", "accessed_at")}
 
 
 def write_clustered(df: DataFrame, root: str, name: str, max_records_per_file: int = 5_000_000) -> str:
-    """Write ``df`` as table ``name`` under ``root`` in its clustered layout, as a
-    new committed snapshot; returns the snapshot folder."""
+    """Write ``df`` as table ``name`` under ``root`` in its clustered layout, in a
+    new folder; returns that folder."""
     keys = [F.asc_nulls_first(k) for k in (*CLUSTER_KEYS[name], S.PRIMARY_KEYS[name])]
     data = conform(df, name)
     writer_cols = []

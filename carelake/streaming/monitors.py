@@ -232,7 +232,7 @@ def run_specialty_leakage(spark: SparkSession, source_dir: str, providers: DataF
     """Keep booked, completed and lost counts per specialty as bookings arrive.
 
     Bookings are deduplicated by appointment_id across the whole stream; the
-    provider table is fixed, size-checked and broadcast to each batch.
+    provider table is fixed and joined to each batch.
     """
     rows = KeyedStore(f"{sink_dir}/booking_rows", "appointment_id", S.APPOINTMENTS)
     deltas = DeltaStore(f"{sink_dir}/leakage_deltas", ["specialty"], LEAKAGE_SCHEMA)
