@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as A
 from ..operators import care as C
-from ..operators import followup, identity, risk, scheduling, sketches
+from ..operators import followup, identity, risk, scheduling, sketches, utilization
 from ..operators.patients import export_patient_records as nested_records
 from ..sources.tables import scan_table
-from .common import reporting_moment
+from .common import forecast_start, reporting_moment
 
 __all__ = [
     "audit_activity_by_user_action",
@@ -32,6 +32,7 @@ __all__ = [
     "approx_patient_age_quantiles",
     "patient_identity_clusters",
     "no_show_risk_scores",
+    "high_utilizer_risk",
     "slot_leakage",
     "provider_leakage_trend",
     "offer_released_slots",
@@ -136,6 +137,12 @@ def no_show_risk_scores(spark: SparkSession, root: str) -> DataFrame:
                                     reporting_moment(spark))
 
 
+def high_utilizer_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's risk of needing many visits in the coming half year."""
+    names = ("patients", "appointments", "medical_records")
+    return utilization.high_utilizer_risk(**{n: scan_table(spark, root, n) for n in names}, as_of=forecast_start(spark))
+
+
 def slot_leakage(spark: SparkSession, root: str) -> DataFrame:
     """Bookings and lost share per ISO weekday and clock hour of the slot."""
     return C.slot_leakage(scan_table(spark, root, "appointments"))

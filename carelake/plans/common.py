@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # before it and bookings run from two years before to one year after it.
 # Jobs that need "today" use it unless the session sets carelake.as_of.
 EXTRACT_CUTOFF = "2025-07-01"
+# The latest day whose following 180 days of charts are in the extracts, so that
+# a forecast from it can be held against what happened.
+FORECAST_START = "2025-01-02"
 
 
 def reporting_moment(spark: SparkSession) -> str:
@@ -15,6 +18,11 @@ def reporting_moment(spark: SparkSession) -> str:
     return spark.conf.get("carelake.as_of", None) or EXTRACT_CUTOFF
 
 
+def forecast_start(spark: SparkSession) -> str:
+    """The day forecasts begin: ``carelake.as_of`` or the latest one that the extracts can confirm."""
+    return spark.conf.get("carelake.as_of", None) or FORECAST_START
+
+
 def output_root(spark: SparkSession, job: str) -> str:
     """Where a job writes its tables: ``carelake.output_dir`` or a fresh folder
     under the shared checkpoint root."""
