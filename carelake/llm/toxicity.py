@@ -26,15 +26,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from .common import stored, utf8
+from .common import record_batches, stored, utf8
 from .language import in_fold
 
 RUN = 64
 HEADS = (4, 5, 6, 7, 8)
-# Bounds of the training sample, by label, and of the learned features.
+# Bounds of the training sample, by label, of the learned features and of the runs that reach the driver.
 FIT_TOXIC = 1_500
 FIT_CLEAN = 4_500
 MAX_FEATURES = 5_000
@@ -91,41 +91,67 @@ def marginals(emissions: np.ndarray, lengths: np.ndarray, moves: np.ndarray) ->
     return out.T, np.log(scale).sum(axis=0), expected
 
 
-def tied_features(toxic: list[list[bytes]], clean: list[list[bytes]]) -> list[tuple[int, bytes]]:
+_COUNTED = pa.schema([("width", pa.int32()), ("head", pa.binary()), ("toxic", pa.int64()), ("clean", pa.int64())])
+_HELD = pa.schema([("text_id", pa.int64()), ("features", pa.list_(pa.int32()))])
+_RUN = pa.schema([("text_id", pa.int64()), ("place", pa.int64()), ("toxic", pa.int32()), ("tokens", pa.int32()), ("grid", pa.binary())])
+
+
+def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[bytes]]]:
+    for batch in batches:
+        for text_id, toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            yield text_id, toxic, text.as_py().translate(_WORD_BYTES).split()
+
+
+def feature_counts(sample: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts each feature stands: width, head, toxic, clean."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter(), Counter()
+        for _, toxic, words in _sample_words(batches):
+            counts[toxic].update({f for w in set(words) for f in _features(w)})
+        return record_batches(((*f, counts[1][f], counts[0][f]) for f in counts[0].keys() | counts[1].keys()), _COUNTED)
+
+    return sample.mapInArrow(run, "width int, head binary, toxic long, clean long").groupBy("width", "head").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def tied_features(sample: DataFrame) -> list[tuple[int, bytes]]:
     """Features that explain the toxic texts better than chance allows, over all features tried.
 
     The strongest feature is taken first, and the texts it explains no longer
     speak for others. So the remaining words of a text that was copied many
     times don't look toxic by company.
     """
-    def cut(words: list[bytes], n: int) -> set[bytes]:
-        return {w[:n] for w in words if len(w) >= n} if n else set(words)
-
-    here: dict[tuple[int, bytes], int] = {}
-    there: Counter[tuple[int, bytes]] = Counter()
-    for n in (0, *HEADS):  # one length at a time, and only what recurs, to keep the driver's memory small
-        counts = Counter(f for words in toxic for f in cut(words, n))
-        counts = {f: k for f, k in counts.items() if k > 2}
-        here.update({(n, f): k for f, k in counts.items()})
-        there.update((n, f) for words in clean for f in counts.keys() & cut(words, n))
-    share = len(toxic) / (len(toxic) + len(clean))
-    bar = math.log(1 + len(here))
-
-    def evidence(feature: tuple[int, bytes], n: int) -> float:
-        rest = there[feature]
+    texts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(texts) < 2:
+        return []
+    share = texts[1] / (texts[0] + texts[1])
+    recurring = stored(feature_counts(sample).where("toxic > 2"), "toxicity-features")
+    bar = math.log(1 + recurring.count())
+
+    def evidence(n: int, rest: int) -> float:
         p = n / (n + rest) if n else 0.0
         if p < 0.75:
             return 0.0
         return n * math.log(p / share) + (rest * math.log((1 - p) / (1 - share)) if rest else 0.0)
 
-    places = {f: set() for f, n in here.items() if evidence(f, n) > bar}
-    for i, words in enumerate(toxic):
-        for f in {f for w in set(words) for f in _features(w)} & places.keys():
-            places[f].add(i)
+    strong = [((r["width"], bytes(r["head"])), r["clean"]) for r in recurring.where("toxic >= 3 * clean").collect()
+              if evidence(r["toxic"], r["clean"]) > bar]
+    clean = dict(strong)
+    number = {f: i for i, (f, _) in enumerate(strong)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return record_batches(((text_id, sorted({number[f] for w in set(words) for f in _features(w) if f in number}))
+                               for text_id, _, words in _sample_words(batches)), _HELD)
+
+    places: dict[tuple[int, bytes], set[int]] = {f: set() for f in number}
+    for r in sample.where("toxic = 1").mapInArrow(run, "text_id long, features array<int>").where("size(features) > 0").collect():
+        for i in r["features"]:
+            places[strong[i][0]].add(r["text_id"])
     found = []
     while places and len(found) < MAX_FEATURES:
-        best = max(places, key=lambda f: (evidence(f, len(places[f])), f))
-        if evidence(best, len(places[best])) <= bar:
+        best = max(places, key=lambda f: (evidence(len(places[f]), clean[f]), f))
+        if evidence(len(places[best]), clean[best]) <= bar:
             break
         explained = places.pop(best)
         found.append(best)
@@ -133,30 +159,41 @@ def tied_features(toxic: list[list[bytes]], clean: list[list[bytes]]) -> list[tu
     return found
 
 
-def train(toxic: list[bytes], clean: list[bytes], steps: int = 50) -> Chain | None:
-    """Fit a chain to whole texts labelled toxic and clean."""
-    words = [[t.translate(_WORD_BYTES).split() for t in group] for group in (toxic, clean)]
-    tied = tied_features(*words) if toxic and clean else []
-    if not tied:
-        return None
-    number = {f: i + 1 for i, f in enumerate(sorted(tied))}
-    starts = frozenset(f[: HEADS[0]] for _, f in tied)
-    runs, plain = [], []
-    for label, group in ((1, words[0]), (0, words[1])):
-        for text in group:
-            for i in range(0, len(text), RUN):
-                part = text[i : i + RUN]
-                ids = {t: found for t, w in enumerate(part) if w[: HEADS[0]] in starts
-                       and (found := [number[f] for f in _features(w) if f in number])}
-                (runs if ids else plain).append((label, len(part), ids))
-    keep = runs[:: max(1, len(runs) // MAX_RUNS)] + plain[:: max(1, 4 * len(plain) // MAX_RUNS)]
-    lengths = np.array([n for _, n, _ in keep])
-    grid = np.zeros((len(keep), RUN, 1 + len(HEADS)), np.int32)
-    truth = np.zeros((len(keep), RUN), np.int8)
-    for r, (label, _, run) in enumerate(keep):
-        for t, ids in run.items():
-            grid[r, t, : len(ids)] = ids
-            truth[r, t] = label
+def training_runs(sample: DataFrame, number: dict[tuple[int, bytes], int]) -> list[Row]:
+    """Up to ``MAX_RUNS`` runs with learned features and a quarter as many without, chosen by hash.
+
+    ``grid`` holds the numbers of each token's features; runs without any have none.
+    """
+    starts = frozenset(f[: HEADS[0]] for _, f in number)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows():
+            for text_id, toxic, words in _sample_words(batches):
+                for i in range(0, len(words), RUN):
+                    part = words[i : i + RUN]
+                    grid = np.zeros((RUN, 1 + len(HEADS)), np.int32)
+                    for t, w in enumerate(part):
+                        if w[: HEADS[0]] in starts:
+                            ids = [number[f] for f in _features(w) if f in number]
+                            grid[t, : len(ids)] = ids
+                    yield text_id, i, toxic, len(part), grid.tobytes() if grid.any() else None
+
+        return record_batches(rows(), _RUN, 1_000)
+
+    runs = sample.mapInArrow(run, "text_id long, place long, toxic int, tokens int, grid binary")
+    order = [F.xxhash64("text_id", "place"), F.col("text_id"), F.col("place")]
+    return [r for kind, n in (("grid is not null", MAX_RUNS), ("grid is null", MAX_RUNS // 4))
+            for r in runs.where(kind).orderBy(*order).limit(n).collect()]
+
+
+def train(runs: list[Row], number: dict[tuple[int, bytes], int], steps: int = 50) -> Chain:
+    """Fit a chain to runs of tokens, whose features count as toxic in toxic texts."""
+    lengths = np.array([r["tokens"] for r in runs])
+    grid = np.zeros((len(runs), RUN, 1 + len(HEADS)), np.int32)
+    for i, r in enumerate(runs):
+        if r["grid"] is not None:
+            grid[i] = np.frombuffer(r["grid"], np.int32).reshape(grid.shape[1:])
+    truth = (grid.any(axis=2) & (np.array([r["toxic"] for r in runs]) == 1)[:, None]).astype(np.int8)
     live = np.arange(RUN) < lengths[:, None]
     follows = live[:, 1:]
     observed = np.array([[((truth[:, :-1] == a) & (truth[:, 1:] == b) & follows).sum() for b in (0, 1)] for a in (0, 1)])
@@ -172,23 +209,28 @@ def train(toxic: list[bytes], clean: list[bytes], steps: int = 50) -> Chain | No
         slope[0] = 0.0
         slope[-5] = gap.sum()
         slope[-4:] = (expected - observed).ravel()
-        slope = slope / len(keep) + 1e-5 * theta
+        slope = slope / len(runs) + 1e-5 * theta
         first += 0.1 * (slope - first)
         second += 0.01 * (slope * slope - second)
         theta -= 0.2 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     weights = {f: float(theta[i]) for f, i in number.items()}
-    return Chain(weights, float(theta[-5]), theta[-4:].reshape(2, 2), starts)
+    return Chain(weights, float(theta[-5]), theta[-4:].reshape(2, 2), frozenset(f[: HEADS[0]] for _, f in number))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Chain | None:
-    """Train on a bounded sample of the labelled documents where ``learn_from`` holds."""
+    """Train on a bounded sample of the labelled documents where ``learn_from`` holds.
+
+    The texts of the sample stay with the executors. The driver gets the
+    features tied to toxic texts and a bounded number of short runs.
+    """
     marks = labels.where(F.col("toxic").isNotNull() & learn_from).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = stored(marks.where("toxic = 1").orderBy(*order).limit(FIT_TOXIC).unionByName(
         marks.where("toxic = 0").orderBy(*order).limit(FIT_CLEAN)), "toxicity-sample")
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("toxic", utf8("text").alias("text"), "doc_id").orderBy("doc_id").collect()
-    split = [[bytes(r["text"]) for r in rows if r["toxic"] == label] for label in (1, 0)]
-    return train(*split)
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        F.col("doc_id").alias("text_id"), F.col("toxic").cast("int").alias("toxic"), utf8("text").alias("text")), "toxicity-texts")
+    number = {f: i + 1 for i, f in enumerate(sorted(tied_features(sample)))}
+    return train(training_runs(sample, number), number) if number else None
 
 
 _SCORED = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()),
