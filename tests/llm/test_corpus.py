@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,25 @@ def test_leaks_are_found_when_reworded(spark):
     assert decontamination.common_words(b"a b c d".split(), b"x a c b d".split()) == 3
 
 
+def test_latent_space_rests_on_the_passages_of_all_documents(spark):
+    rng = random.Random(21)
+    texts = [words(rng, rng.choice((3, 12, 30)), stock=40) for _ in range(2500)]
+    numbers = decontamination._Numbers({b"w%d" % n: n for n in range(25)})
+    pairs, holders = collections.Counter(), collections.Counter()
+    for text in texts:
+        ids = [numbers[w.encode()] for w in text.split()]
+        holders.update({n for n in ids if n >= 0})
+        for at in sorted({*range(0, len(ids) - 11, 12), max(0, len(ids) - 12)}):
+            known = [n for n in ids[at : at + 12] if n >= 0]
+            pairs.update((a, b) for a in known for b in known)
+    counts = decontamination.word_counts(corpus(spark, texts), numbers)
+    assert {(r.word, r.other): r.n for r in counts.collect()} == {**pairs, **{(w, -1): n for w, n in holders.items()}}
+    # With as many dimensions as words, the space keeps the products of the words' TF-IDF columns.
+    idf, item = np.linspace(1, 2, 25), np.arange(25, dtype=np.int32)
+    space = decontamination.latent_space(counts, [item], idf, 0)
+    assert np.allclose(space[:-1] @ space[:-1].T, np.diag(idf**2), atol=1e-4) and not space[-1].any()
+
+
 def test_very_short_items_are_found_word_for_word(spark):
     bench = spark.createDataFrame([(1, "Blue whale songs travel"), (2, "Red deer, fast."), (3, "whale")], "item_id long, text string")
     docs = corpus(spark, ["the blue  whale songs TRAVEL far", "blue whale songs rarely travel", "whale red deer fast", None])
