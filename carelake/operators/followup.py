@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, timestamp_lit
+from ..functions.partitions import spread
 from ..functions.text import contains_any, full_name, normalized_code, normalized_drug
 
 DAYS_PER_FILL = 30
@@ -24,16 +25,20 @@ def prescription_refill_gaps(prescriptions: DataFrame, keyword: str = "daily", r
 
     Orders are first reduced to one row per patient, drug and day, so a window
     over one patient and drug stays as short as the calendar, however many
-    orders or copies there are.
+    orders or copies there are. Orders are dealt by patient and drug: there are
+    too few drugs to divide the work by drug alone.
     """
     drug = normalized_drug("medication_name").alias("medication_name")
     maintained = prescriptions.where(
         contains_any("frequency", [keyword], ignore_case=True) & (F.col("refills_allowed") > refills_over)).select(drug).distinct()
     runs_out = F.date_add("start_date", (days_per_fill * (1 + _refills())).cast("int"))
-    days = (
+    orders = (
         prescriptions.where("patient_id is not null and medication_name is not null and start_date is not null")
         .select("patient_id", drug, "start_date", runs_out.alias("runs_out"))
         .join(maintained, "medication_name", "left_semi")
+    )
+    days = (
+        spread(orders, prescriptions.count(), "patient_id", "medication_name")
         .groupBy("patient_id", "medication_name", "start_date").agg(F.max("runs_out").alias("runs_out"))
     )
     earlier = Window.partitionBy("patient_id", "medication_name").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)

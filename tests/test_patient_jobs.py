@@ -6,9 +6,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake import schema as S
-from carelake.operators.followup import polypharmacy_periods
+from carelake.operators.followup import polypharmacy_periods, prescription_refill_gaps
 from carelake.operators.labels import LABEL_COLUMNS
 from carelake.operators.patients import deidentified_tables
 from carelake.operators.scheduling import offer_released_slots
@@ -227,3 +228,20 @@ def test_labels_get_one_spelling(spark, data_dir, scratch, folder):
         held = [r[0] for r in scan_table(spark, run, name).select(column).distinct().collect() if r[0] is not None]
         assert len({re.sub("[ -]", "_", v.strip(" ").lower()) for v in held}) == len(held)
     assert storage.standardize_clinic_labels(spark, run, scratch + "-again").count() == 0
+
+
+def test_refill_gaps_are_dealt_by_patient_and_drug(spark):
+    """One drug of very many patients must not land in one partition."""
+    day = dt.date(2024, 1, 1)
+    rows = [(n, n // 2, "Aspirin", "once daily", 3, day + dt.timedelta(days=400 * (n % 2))) for n in range(4000)]
+    orders = spark.createDataFrame(rows, "prescription_id long, patient_id long, medication_name string, frequency string, "
+                                         "refills_allowed int, start_date date")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        sizes = prescription_refill_gaps(orders).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in sizes) == 2000 and max(r["count"] for r in sizes) < 500
