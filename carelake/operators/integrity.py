@@ -6,10 +6,11 @@ Every ``check_*`` returns violations in one shared layout:
 
     table_name, rule, column_name, row_key (the offending row's key), value
 
-Each check scans a table once and shuffles at most once per rule. Checks that
-group on a value (repeated keys, shared e-mails) count with map-side partial
-aggregation, so a value held by millions of rows costs one row per task
-before the shuffle; none collects a group's members into one row.
+Each check scans a table once and shuffles at most once per rule. Shared e-mails
+are found with map-side partial aggregation, so a value held by millions of rows
+costs one row per task before the shuffle. Primary keys are nearly all distinct:
+they are dealt in parts of bounded size instead, where copies of a key only add
+to its count. No check collects a group's members into one row.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.dates import timestamp_lit
 from ..functions.ordering import global_rank
+from ..functions.partitions import spread
 from ..session import checkpoint_root
+from ..sources.tables import count_rows
+
 
 def _violation(df: DataFrame, table: str, rule: str, column: str | Column, key: Column, value: Column) -> DataFrame:
     col = F.lit(column) if isinstance(column, str) else column
@@ -49,9 +53,10 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     rules come out of the same pass.
     """
     parts = []
+    rows = {r["table_name"]: r["rows"] for r in count_rows(tables).collect()}
     for name, df in tables.items():
         key = S.PRIMARY_KEYS[name]
-        counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        counted = spread(df.select(key), rows[name], key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         bad = counted.where(F.col(key).isNull() | (F.col("n") >= 2))
         parts.append(
             _violation(
