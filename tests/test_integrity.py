@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carelake import schema as S
+from carelake.functions import partitions
 from carelake.operators import integrity as I
 
 
@@ -180,3 +181,13 @@ def test_delete_job_reports_each_table(spark, scratch):
     assert got["appointments"] == (before["appointments"], before["appointments"], False)
     kept = spark.createDataFrame([(1,)], "patient_id long")
     assert all(r.blocked and r.rows_before == r.rows_after for r in delete_patients(spark, src, kept, f"{scratch}/b").collect())
+
+
+def test_many_keys_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    """However well keys compress, Spark must not join them into a few large partitions."""
+    monkeypatch.setattr(partitions, "ROWS_PER_PART", 100)
+    keys = spark.range(3000).selectExpr("if(id = 7, 8, if(id < 3, null, id)) as log_id")
+    found = I.check_primary_keys({"audit_logs": keys})
+    assert {(r.rule, r.row_key, r.value) for r in found.collect()} == {("repeated_key", 8, "2"), ("null_key", None, "3")}
+    sizes = partitions.spread(keys, 3000, "log_id").groupBy(F.spark_partition_id()).count().collect()
+    assert found.rdd.getNumPartitions() == 30 and max(r["count"] for r in sizes) < 200
