merge_duplicate_patients: follow only links that several registrations share

Symptom: The merge shuffled 439 MB for 0.06 GB of input, far more than it reads.
Evidence: Every e-mail and every name with birth date went through each round of the search for groups, although most belong to one registration and link nothing. Patients were shuffled once to look up their group and again to merge.
Fix: Links of a single registration are left out before the rounds start. Only ids that change are looked up, from a stored table whose size Spark knows, and registrations are counted from it.
Effect: at 1 GB of input CPU 787 -> 692 s, shuffle 4.65 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3975 -> 2544 s, shuffle 33.19 -> 16.86 GB, spill 4.18 -> 4.18 GB, read 6.02 -> 6.03 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1004 -> 698 s, shuffle 6.33 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,7 +9,9 @@ with at most two edges per registration. Components are found by min-label
 propagation: every value takes the least label among its registrations, and
 every registration the least label among its values, until nothing changes.
 No pair of registrations is ever materialised, so a value shared by a third
-of all rows costs one grouped row, not a quadratic blow-up. Each round is
+of all rows costs one grouped row, not a quadratic blow-up. Most values belong
+to a single registration and link nothing: they are left out first, so the
+rounds only handle registrations that share a value. Each round is
 written to the shared checkpoint folder to cut the lineage, so a lost
 executor costs at most one round.
 """
@@ -41,7 +43,19 @@ def link_edges(patients: DataFrame) -> DataFrame:
             F.col("date_of_birth").cast("string"),
         ).alias("link"),
     )
-    return email.unionByName(named).distinct()
+    return email.unionByName(named)
+
+
+def shared_links(edges: DataFrame) -> DataFrame:
+    """The edges whose link belongs to several registrations; no other edge connects anything."""
+    shared = (
+        edges.groupBy("link")
+        .agg(F.min("patient_id").alias("lo"), F.max("patient_id").alias("hi"))
+        .where(F.col("lo") != F.col("hi"))
+        .select("link")
+        .checkpoint()  # else a link on very many registrations could not be split in the join
+    )
+    return edges.join(shared, "link", "left_semi").distinct()
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,8 +65,8 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     usually far fewer thanks to pointer jumping.
     """
     checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("patient_id", F.col("patient_id").alias("label")).distinct().checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
+    edges = shared_links(edges.checkpoint()).checkpoint()
+    labels = edges.select("patient_id", F.col("patient_id").alias("label")).distinct().checkpoint(eager=True)
     while True:
         link_label = edges.join(labels, "patient_id").groupBy("link").agg(F.min("label").alias("label")).checkpoint()
         offered = edges.join(link_label, "link").select("patient_id", "label")
@@ -73,7 +87,9 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         labels = new
         if changed == 0:
-            return labels
+            break
+    return nodes.select("patient_id").distinct().join(labels, "patient_id", "left").select(
+        "patient_id", F.coalesce("label", "patient_id").alias("label")).checkpoint()
 
 
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:

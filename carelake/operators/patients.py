@@ -9,24 +9,30 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import completed_years, date_lit
 from ..functions.pseudonyms import stand_in
+from ..session import scratch_path
+from ..sources.runs import write_table
 from .identity import connected_labels, link_edges
 
 CHILD_TABLES = {"appointments": "appointment_id", "medical_records": "record_id", "prescriptions": "prescription_id"}
 
 
-def merged_patients(patients: DataFrame, groups: DataFrame) -> DataFrame:
+def merged_patients(patients: DataFrame, moved: DataFrame) -> DataFrame:
     """One row per group of registrations, with ``registrations``, the number of them.
 
-    ``groups`` has patient_id and label, the group's smallest id. Every other
-    column takes the group's first non-NULL value by ascending id, by itself.
+    ``moved`` has patient_id and kept_id, the group's smallest id, for the ids
+    that change. Every other column takes the group's first non-NULL value by
+    ascending id, by itself.
     """
     def first_value(name: str) -> Column:
         return F.min(F.when(F.col(name).isNotNull(), F.struct("patient_id", name)))[name].alias(name)
 
     others = [c for c in patients.columns if c != "patient_id"]
-    return patients.join(groups, "patient_id").groupBy("label").agg(
-        *[first_value(c) for c in others], F.count_distinct("patient_id").alias("registrations")
-    ).select(F.col("label").alias("patient_id"), *others, "registrations")
+    joined = moved.groupBy(F.col("kept_id").alias("label")).agg(F.count("patient_id").alias("joined"))
+    kept = patients.where("patient_id is not null").join(moved, "patient_id", "left")
+    return kept.groupBy(F.coalesce("kept_id", "patient_id").alias("label")).agg(
+        *[first_value(c) for c in others]
+    ).join(joined, "label", "left").select(
+        F.col("label").alias("patient_id"), *others, (F.coalesce("joined", F.lit(0)) + 1).alias("registrations"))
 
 
 def merge_duplicate_patients(patients: DataFrame, appointments: DataFrame, medical_records: DataFrame,
@@ -34,12 +40,15 @@ def merge_duplicate_patients(patients: DataFrame, appointments: DataFrame, medic
     """The four tables after repeated registrations of a person became one patient.
 
     Registrations are linked by e-mail, or by names and birth date, to any
-    depth. Only ids that change are looked up in the other tables, whose copies
-    collapse to one row; NULL and unknown patient ids stay.
+    depth. Only ids that change are looked up in the tables. They are stored
+    first, so Spark knows their size and spares the tables a shuffle while they
+    are few. Copies collapse to one row; NULL and unknown patient ids stay.
     """
     groups = connected_labels(patients.where("patient_id is not null").select("patient_id"), link_edges(patients))
     moved = groups.where("patient_id != label").select("patient_id", F.col("label").alias("kept_id"))
-    out = {"patients": merged_patients(patients, groups)}
+    moved = patients.sparkSession.read.schema(moved.schema).parquet(
+        write_table(moved, scratch_path(patients.sparkSession, "moved-patients")))
+    out = {"patients": merged_patients(patients, moved)}
     children = {"appointments": appointments, "medical_records": medical_records, "prescriptions": prescriptions}
     for name, df in children.items():
         out[name] = df.dropDuplicates([CHILD_TABLES[name]]).join(moved, "patient_id", "left").withColumn(

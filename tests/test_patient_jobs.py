@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from carelake import schema as S
 from carelake.operators.followup import polypharmacy_periods, prescription_refill_gaps
+from carelake.operators.identity import link_edges, shared_links
 from carelake.operators.labels import LABEL_COLUMNS
-from carelake.operators.patients import deidentified_tables
+from carelake.operators.patients import deidentified_tables, merge_duplicate_patients
 from carelake.operators.scheduling import offer_released_slots
 from carelake.plans import analytics, storage
+from carelake.session import checkpoint_root
 from carelake.sources.runs import latest_run
 from carelake.sources.tables import load_tables, scan_table
 
@@ -110,6 +112,30 @@ def test_merged_patients_match_hand_merge(spark, data_dir, scratch, folder):
     assert len(emails) == len(set(emails))
 
 
+# Made-up registrations: 1, 2 and 5 are one person, 3 is listed twice, 4 has neither e-mail nor name, one has no id.
+REGISTRATIONS = [(5, None, None, None, None, "b@x.org", "A+", None), (1, "Al", "Ox", dt.date(1980, 1, 1), None, "a@x.org", None, None),
+                 (2, "al ", "OX", dt.date(1980, 1, 1), "Male", "B@x.org", None, None), (4, *[None] * 7), (None, "No", "Id", None, None, "a@x.org", None, None),
+                 *[(3, "Bo", "Ox", dt.date(1980, 1, 1), None, "c@x.org", None, None)] * 2]
+
+
+def test_only_links_of_several_registrations_are_followed(spark):
+    edges = link_edges(spark.createDataFrame(REGISTRATIONS, S.PATIENTS))
+    checkpoint_root(spark)
+    assert sorted((r.patient_id, r.link[:2]) for r in shared_links(edges).collect()) == [(1, "n:"), (2, "e:"), (2, "n:"), (5, "e:")]
+
+
+def test_merge_with_repeated_missing_and_unlinked_ids(spark):
+    none = {n: spark.createDataFrame([], S.schema_of(n)) for n in ("medical_records", "prescriptions")}
+    bookings = [(i, patient, None, None, None, None) for i, patient in enumerate([5, 5, 3, None, 77])]
+    merged = merge_duplicate_patients(spark.createDataFrame(REGISTRATIONS, S.PATIENTS),
+                                      spark.createDataFrame(bookings + bookings, S.APPOINTMENTS), **none)
+    got = {r.patient_id: (r.registrations, r.first_name, r.gender, r.email, r.blood_type) for r in merged["patients"].collect()}
+    assert got == {1: (3, "Al", "Male", "a@x.org", "A+"), 3: (1, "Bo", None, "c@x.org", None), 4: (1, None, None, None, None)}
+    assert {r.appointment_id: r.patient_id for r in merged["appointments"].collect()} == {0: 1, 1: 1, 2: 3, 3: None, 4: 77}
+    alone = merge_duplicate_patients(spark.createDataFrame(REGISTRATIONS[3:4], S.PATIENTS), spark.createDataFrame(bookings, S.APPOINTMENTS), **none)
+    assert [(r.patient_id, r.registrations) for r in alone["patients"].collect()] == [(4, 1)] and alone["appointments"].count() == 5
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_nested_records_hold_every_row_once(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
