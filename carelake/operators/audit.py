@@ -10,6 +10,7 @@ the per-account aggregation that follows is combined map-side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from ..session import checkpoint_root
 
 AUDIT_COLUMNS = ("log_id", "user_id", "action", "table_name", "record_id", "accessed_at")
 WEEKEND = (6, 7)
+# Tables whose rows belong to a patient, with their keys.
+PATIENT_DATA = {"patients": "patient_id", "appointments": "appointment_id", "medical_records": "record_id",
+                "prescriptions": "prescription_id"}
 
 
 def distinct_log_rows(audit_logs: DataFrame, columns: Sequence[str] = AUDIT_COLUMNS) -> DataFrame:
@@ -80,27 +84,19 @@ def audit_access_bursts(audit_logs: DataFrame, min_accesses: int = 50) -> DataFr
 
 def access_targets(patients: DataFrame, appointments: DataFrame, medical_records: DataFrame,
                    prescriptions: DataFrame) -> DataFrame:
-    """(table_name, record_id, patients) for every row an audit entry can point at.
+    """(table_number, record_id, patient_id) for every row an audit entry can point at.
 
-    Grouping on the join key collapses re-delivered copies map-side and
-    leaves this side partitioned for the join, so copies of one row cannot
-    multiply the join output and no separate deduplication pass is needed.
-    ``patients`` is the set of patient ids on rows with that key (one id
-    unless keys are reused).
+    Tables are numbered from 1 in the order of ``PATIENT_DATA``. Re-delivered
+    copies of a row collapse map-side, so they cannot multiply the join output.
+    A reused key keeps one row for each of its patients.
     """
-    def part(df: DataFrame, table: str, key: str) -> DataFrame:
-        return df.where(F.col(key).isNotNull() & F.col("patient_id").isNotNull()).select(
-            F.lit(table).alias("table_name"), F.col(key).alias("record_id"), "patient_id"
-        )
-
-    return (
-        part(patients, "patients", "patient_id")
-        .unionByName(part(appointments, "appointments", "appointment_id"))
-        .unionByName(part(medical_records, "medical_records", "record_id"))
-        .unionByName(part(prescriptions, "prescriptions", "prescription_id"))
-        .groupBy("table_name", "record_id")
-        .agg(F.collect_set("patient_id").alias("patients"))
-    )
+    tables = (patients, appointments, medical_records, prescriptions)
+    parts = [
+        df.where(F.col(key).isNotNull() & F.col("patient_id").isNotNull()).select(
+            F.lit(number).alias("table_number"), F.col(key).alias("record_id"), "patient_id")
+        for number, (df, key) in enumerate(zip(tables, PATIENT_DATA.values()), 1)
+    ]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def patient_access_trail(audit_logs: DataFrame, patients: DataFrame, appointments: DataFrame,
@@ -108,20 +104,20 @@ def patient_access_trail(audit_logs: DataFrame, patients: DataFrame, appointment
     """Resolve each audit entry to the patient whose row it touched; ``keep_record`` adds that row's record_id.
 
     Audit rows are first reduced to one per log_id (copies arrive again), then
-    joined on (table_name, record_id) to the grouped targets. These are
-    checkpointed first, so that both sides are shuffled for the join and adaptive
-    execution splits the partition of a record that is read very often.
+    joined on table and record_id to the distinct targets. Neither side is
+    grouped on just these two columns, so both are shuffled for the join and
+    adaptive execution splits the partition of a record that is read very often.
+    The shuffled rows carry the number of their table instead of its name.
     """
-    checkpoint_root(audit_logs.sparkSession)
-    targets = access_targets(patients, appointments, medical_records, prescriptions).checkpoint()
+    targets = access_targets(patients, appointments, medical_records, prescriptions)
+    names = F.array(*map(F.lit, PATIENT_DATA))
     entries = distinct_log_rows(
-        audit_logs.where(
-            F.col("record_id").isNotNull()
-            & F.col("table_name").isin("patients", "appointments", "medical_records", "prescriptions")
-        )
+        audit_logs.where(F.col("record_id").isNotNull() & F.col("table_name").isin(*PATIENT_DATA))
+        .withColumn("table_number", F.array_position(names, F.col("table_name")).cast("int")),
+        ("user_id", "action", "table_number", "record_id", "accessed_at"),
     )
-    return entries.join(targets, ["table_name", "record_id"]).select(
-        F.explode("patients").alias("patient_id"), "log_id", "user_id", "action", "table_name",
+    return entries.join(targets, ["table_number", "record_id"]).select(
+        "patient_id", "log_id", "user_id", "action", F.element_at(names, F.col("table_number")).alias("table_name"),
         *["record_id"] * keep_record, "accessed_at"
     )
 

@@ -49,3 +49,11 @@ def test_capacity_leakage_aggregates_before_joining(spark, data_dir):
 def test_age_cohort_pushes_a_birth_date_bound(spark, data_dir):
     plan = _plan(reports.age_cohort(spark, f"{data_dir}/sf0.01"))
     assert "LessThanOrEqual(date_of_birth,1975-07-01)" in plan
+
+
+def test_access_trail_shuffles_numbers_instead_of_table_names(spark, data_dir):
+    """The targets are joined as they are read, not stored first."""
+    plan = _plan(analytics.patient_access_trail(spark, f"{data_dir}/sf0.01"))
+    assert "ExistingRDD" not in plan
+    shuffles = [part for part in plan.split("\n\n") if ") Exchange\n" in part]
+    assert shuffles and not any("table_name" in part for part in shuffles)

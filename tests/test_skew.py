@@ -97,3 +97,19 @@ def test_access_trail_with_a_hot_record(spark, skewed):
                                        spark.createDataFrame([], S.PRESCRIPTIONS))
     assert trail.count() == N
     assert trail.where("log_id % 3 = 1").select("patient_id").distinct().collect()[0].patient_id == 1
+
+
+def test_access_trail_with_copies_reused_keys_and_missing_values(spark):
+    """Made-up rows: booking 1 arrives twice, booking 2 is held by two patients, booking 3 by none."""
+    at = dt.datetime(2024, 1, 1)
+    bookings = [(key, patient, 1, at, "completed", "x") for key, patient in ((1, 10), (1, 10), (2, 10), (2, 11), (3, None), (None, 12))]
+    targets = [("appointments", 1), ("appointments", 1), ("appointments", 2), ("appointments", 3), ("appointments", None),
+               ("Appointments", 1), (None, 1), ("providers", 1), ("patients", 10), ("patients", 99), ("prescriptions", 1)]
+    logs = [(i, None, "SELECT", table, key, at) for i, (table, key) in enumerate(targets)]
+    trail = audit.patient_access_trail(
+        spark.createDataFrame(logs + logs, S.AUDIT_LOGS),
+        spark.createDataFrame([(10, *[None] * 7)], S.PATIENTS), spark.createDataFrame(bookings, S.APPOINTMENTS),
+        spark.createDataFrame([], S.MEDICAL_RECORDS), spark.createDataFrame([], S.PRESCRIPTIONS))
+    assert trail.columns == ["patient_id", "log_id", "user_id", "action", "table_name", "accessed_at"]
+    assert sorted((r.log_id, r.patient_id, r.table_name) for r in trail.collect()) == [
+        (0, 10, "appointments"), (1, 10, "appointments"), (2, 10, "appointments"), (2, 11, "appointments"), (8, 10, "patients")]
