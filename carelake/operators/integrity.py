@@ -16,6 +16,8 @@ to its count. No check collects a group's members into one row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,26 +142,24 @@ def check_enum_labels(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_text_lengths(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Strings longer than their declared length, trailing spaces not counted.
 
-    All limited columns of a table are tested in one pass: each row yields an
-    array of (column, value) for its violations, which is exploded.
+    All limited columns of a table are tested in one pass. Only rows with a
+    violation yield an array of their (column, value) pairs, which is exploded.
     """
     parts = []
     for name, limits in S.TEXT_LIMITS.items():
         if name not in tables:
             continue
         key = S.PRIMARY_KEYS[name]
+        too_long = {c: F.length(F.rtrim(F.col(c))) > n for c, n in limits.items()}
         hits = F.filter(
             F.array(*[
-                F.when(
-                    F.length(F.rtrim(F.col(c))) > n,
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")),
-                )
-                for c, n in limits.items()
+                F.when(long, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+                for c, long in too_long.items()
             ]),
             lambda x: x.isNotNull(),
         )
         found = (
-            tables[name].select(key, F.explode(hits).alias("v"))
+            tables[name].where(reduce(or_, too_long.values())).select(key, F.explode(hits).alias("v"))
             .select(key, "v.column_name", "v.value")
             .distinct()
         )

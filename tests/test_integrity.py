@@ -191,3 +191,14 @@ def test_many_keys_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
     assert {(r.rule, r.row_key, r.value) for r in found.collect()} == {("repeated_key", 8, "2"), ("null_key", None, "3")}
     sizes = partitions.spread(keys, 3000, "log_id").groupBy(F.spark_partition_id()).count().collect()
     assert found.rdd.getNumPartitions() == 30 and max(r["count"] for r in sizes) < 200
+
+
+def test_only_rows_with_a_long_text_are_unpacked(spark):
+    """Made-up patients: missing texts and trailing spaces are fine, one row breaks two limits."""
+    rows = [(1, None, "x" * 50 + "  ", None, None, None, None, None), (2, "x" * 51, None, None, None, None, "y" * 6, None),
+            (3, *[None] * 7), (None, "x" * 51, *[None] * 6)]
+    found = I.check_text_lengths({"patients": spark.createDataFrame(rows + rows, S.PATIENTS)})
+    assert sorted((r.row_key or 0, r.column_name) for r in found.collect()) == [(0, "first_name"), (2, "blood_type"), (2, "first_name")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter (" in line]
+    assert filters and all(line.split("size(")[0].count("length(rtrim(") == len(S.TEXT_LIMITS["patients"]) for line in filters)
